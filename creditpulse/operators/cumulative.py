@@ -50,3 +50,23 @@ def cumulative_at(events: DataFrame, probes: DataFrame, key: str, time_col: str,
     joined = local.filter(F.col("_probe")).join(offsets, [key, "_bucket"], "left")
     return joined.select(key, time_col, *tags,
                          *[(F.col(m) + F.coalesce(F.col(f"_off_{m}"), F.lit(0))).alias(m) for m in measures])
+
+
+def running_sum(rows: DataFrame, key: str, bucket: str, order: list[str], measures: list[str]) -> DataFrame:
+    """Running totals per key in a strict order, as a prefix sum split by ``bucket``.
+
+    ``bucket`` must be non-decreasing along ``order`` within a key (a time
+    bucket of the leading order column).  Each row gets, per measure, the
+    sum over the key's rows up to and including itself.
+    """
+    local_w = (Window.partitionBy(key, bucket).orderBy(*order)
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = rows.select("*", *[F.sum(m).over(local_w).alias(f"_run_{m}") for m in measures])
+    totals = rows.groupBy(key, bucket).agg(*[F.sum(m).alias(m) for m in measures])
+    before_w = Window.partitionBy(key).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(key, bucket, *[F.coalesce(F.sum(m).over(before_w), F.lit(0)).alias(f"_off_{m}")
+                                           for m in measures])
+    joined = local.join(offsets, [key, bucket], "left")
+    return joined.select(*rows.columns,
+                         *[(F.col(f"_run_{m}") + F.coalesce(F.col(f"_off_{m}"), F.lit(0))).alias(f"running_{m}")
+                           for m in measures])

@@ -11,6 +11,7 @@ from creditpulse.config import ROLLING, SCORE, RollingSpec, ScoreRules
 from creditpulse.functions import scoring as S
 from creditpulse.functions.timecols import ts_literal
 from creditpulse.operators.rolling import feature_snapshot
+from creditpulse.schemas import FEATURE_VECTOR_COLUMNS
 
 
 def with_scores(df: DataFrame, rules: ScoreRules = SCORE, risk: str = "weighted_lending_risk_7d",
@@ -28,8 +29,7 @@ def risk_tier_as_of(flagged: DataFrame, customers: DataFrame, as_of: dt.datetime
     """Each customer's score at one date, from the 7-day snapshot and the salary calendar."""
     snap = feature_snapshot(flagged, customers, as_of, spec, extra=("expected_salary_day",) + extra)
     delay = S.salary_delay_days(F.lit(as_of.day), "expected_salary_day").alias("salary_delay_days")
-    base = snap.select("customer_id", "weighted_lending_risk_7d", "atm_withdrawals_count_7d",
-                       "failed_autodebits_count_7d", delay, *extra)
+    base = snap.select("customer_id", *FEATURE_VECTOR_COLUMNS, delay, *extra)
     return with_scores(base, rules)
 
 

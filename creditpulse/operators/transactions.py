@@ -148,3 +148,47 @@ def keyed_json_messages(transactions: DataFrame, topic: str = "transactions") ->
                                  for c in TRANSACTION_COLUMNS]))
     return transactions.select(F.lit(topic).alias("topic"), F.col("customer_id").alias("key"),
                                value.alias("value"))
+
+
+def late_transactions(kept: DataFrame, delay_ms: int = 60_000, bucket_ms: int = 60_000) -> DataFrame:
+    """Accepted transactions that an event-time watermark of ``delay_ms`` would have dropped.
+
+    ``kept`` is one row per txn_id with its winning record's position.  In
+    topic order, m is the greatest txn_timestamp of all earlier kept records;
+    a record is late when its txn_timestamp < m - delay.  The running maximum
+    is a prefix maximum split by msg_timestamp bucket: a running max inside
+    each bucket plus the maximum of all earlier buckets (one row per bucket).
+    """
+    from pyspark.sql import Window
+    rows = kept.select("txn_id", "customer_id", "txn_timestamp", *MESSAGE_ORDER,
+                       F.floor(F.unix_millis("msg_timestamp") / F.lit(bucket_ms)).cast("long").alias("_bucket"))
+    inside = (Window.partitionBy("_bucket").orderBy(*MESSAGE_ORDER)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    local = rows.select("*", F.max("txn_timestamp").over(inside).alias("_local"))
+    per_bucket = rows.groupBy("_bucket").agg(F.max("txn_timestamp").alias("_bmax"))
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select("_bucket", F.max("_bmax").over(earlier).alias("_before"))
+    joined = local.join(offsets, "_bucket", "left")
+    m = F.greatest(F.col("_local"), F.col("_before"))
+    late = joined.select("*", m.alias("_m")).filter(
+        F.col("_m").isNotNull()
+        & (F.unix_micros("txn_timestamp") < F.unix_micros("_m") - F.lit(delay_ms * 1000)))
+    lateness = F.floor((F.unix_micros("_m") - F.unix_micros("txn_timestamp")) / F.lit(1000)).cast("long")
+    return late.select("txn_id", "customer_id", "txn_timestamp", "msg_timestamp", lateness.alias("lateness_ms"))
+
+
+def json_object_records(messages: DataFrame) -> DataFrame:
+    """Every record whose value is a JSON object (copies included), with its raw field values.
+
+    amount and txn_timestamp are reported as present or not: a field is
+    missing when it is absent or JSON null.
+    """
+    wire = F.from_json("msg_value", TXN_WIRE, {"columnNameOfCorruptRecord": "_corrupt_record"})
+    w = messages.select(wire.alias("w")).filter(F.col("w").isNotNull() & F.col("w._corrupt_record").isNull())
+
+    def present(c: str) -> Column:
+        v = F.col(f"w.{c}")
+        return v.isNotNull() & ~F.coalesce(F.is_variant_null(v), F.lit(False))
+
+    return w.select(*[F.col(f"w.{c}").alias(c) for c in TRANSACTION_COLUMNS if c not in ("amount", "txn_timestamp")],
+                    present("amount").alias("amount_present"), present("txn_timestamp").alias("timestamp_present"))
