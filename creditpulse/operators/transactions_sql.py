@@ -147,8 +147,7 @@ measures AS (
 )
 """
 
-ROLLING_FEATURES_SQL = f"""
-WITH {MEASURES_CTE},
+ROLLING_CTE = MEASURES_CTE + r""",
 win AS (
   SELECT customer_id, txn_id, timestamp_ms,
     sum(spend_c) OVER w AS spend, sum(atm_c) OVER w AS atm_n, sum(lending_c) OVER w AS lending_n,
@@ -157,6 +156,10 @@ win AS (
   FROM measures
   WINDOW w AS (PARTITION BY customer_id ORDER BY timestamp_ms RANGE BETWEEN 604800000 PRECEDING AND CURRENT ROW)
 )
+"""
+
+ROLLING_FEATURES_SQL = f"""
+WITH {ROLLING_CTE}
 SELECT customer_id, txn_id, timestamp_ms, {VECTOR_SELECT} FROM win
 """
 
@@ -219,3 +222,141 @@ SELECT customer_id, weighted_lending_risk_7d, atm_withdrawals_count_7d, failed_a
             ELSE 'stable' END AS risk_tier
 FROM q
 """
+
+
+def _ts_sql(ms: int) -> str:
+    return f"(to_timestamp(0) + to_milliseconds(CAST({ms} AS BIGINT)))"
+
+
+def daily_panel_sql(first_day: str = "2024-01-08", last_day: str = "2024-04-01") -> str:
+    """Snapshot of every customer at every midnight of the period."""
+    return f"""
+WITH {MEASURES_CTE},
+days AS (
+  SELECT CAST(d AS DATE) AS snapshot_date, epoch_us(CAST(d AS TIMESTAMP)) // 1000 AS day_ms
+  FROM (SELECT unnest(generate_series(TIMESTAMP '{first_day}', TIMESTAMP '{last_day}', INTERVAL 1 DAY)) AS d)
+),
+win AS (
+  SELECT c.customer_id, d.snapshot_date,
+    coalesce(sum(spend_c), 0) AS spend, coalesce(sum(atm_c), 0) AS atm_n, coalesce(sum(lending_c), 0) AS lending_n,
+    coalesce(sum(risk_c), 0) AS risk, coalesce(sum(failed_c), 0) AS failed_n, count(m.txn_id) AS total_n,
+    coalesce(sum(cents_c), 0) AS amount_cents
+  FROM customers c CROSS JOIN days d
+  LEFT JOIN measures m
+    ON m.customer_id = c.customer_id AND m.timestamp_ms BETWEEN d.day_ms - 604800000 AND d.day_ms
+  GROUP BY c.customer_id, d.snapshot_date
+)
+SELECT customer_id, snapshot_date, {VECTOR_SELECT} FROM win
+"""
+
+
+def latest_features_sql(as_of_ms: int) -> str:
+    """Newest event or expiry vector per customer at as_of; expiry wins ties."""
+    return f"""
+WITH r AS (WITH {ROLLING_CTE} SELECT customer_id, timestamp_ms, 0 AS kind, {VECTOR_SELECT} FROM win),
+e AS ({EXPIRY_FEATURES_SQL}),
+cand AS (
+  SELECT * FROM r WHERE timestamp_ms <= {as_of_ms}
+  UNION ALL
+  SELECT customer_id, timestamp_ms, 1 AS kind, discretionary_spend_7d, atm_withdrawals_count_7d,
+         lending_app_txn_count_7d, weighted_lending_risk_7d, failed_autodebits_count_7d, total_txn_count_7d,
+         avg_txn_amount_7d
+  FROM e WHERE timestamp_ms <= {as_of_ms}
+)
+SELECT customer_id, timestamp_ms, discretionary_spend_7d, atm_withdrawals_count_7d, lending_app_txn_count_7d,
+       weighted_lending_risk_7d, failed_autodebits_count_7d, total_txn_count_7d, avg_txn_amount_7d
+FROM cand
+QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY timestamp_ms DESC, kind DESC) = 1
+"""
+
+
+def online_hashes_sql(as_of_ms: int) -> str:
+    return f"""
+WITH l AS ({latest_features_sql(as_of_ms)})
+SELECT 'customer_features:' || customer_id AS key,
+  MAP {{'customer_id': customer_id,
+       'timestamp_ms': CAST(timestamp_ms AS VARCHAR),
+       'discretionary_spend_7d': CAST(discretionary_spend_7d AS VARCHAR),
+       'atm_withdrawals_count_7d': CAST(atm_withdrawals_count_7d AS VARCHAR),
+       'lending_app_txn_count_7d': CAST(lending_app_txn_count_7d AS VARCHAR),
+       'weighted_lending_risk_7d': CAST(weighted_lending_risk_7d AS VARCHAR),
+       'failed_autodebits_count_7d': CAST(failed_autodebits_count_7d AS VARCHAR),
+       'total_txn_count_7d': CAST(total_txn_count_7d AS VARCHAR),
+       'avg_txn_amount_7d': CAST(avg_txn_amount_7d AS VARCHAR)}} AS fields
+FROM l
+"""
+
+
+def backfill_sql(start_ms: int, end_ms: int) -> str:
+    return f"""
+WITH r AS ({ROLLING_FEATURES_SQL})
+SELECT customer_id, {_ts_sql("timestamp_ms")} AS feature_timestamp,
+  discretionary_spend_7d, CAST(atm_withdrawals_count_7d AS INTEGER) AS atm_withdrawals_count_7d,
+  CAST(lending_app_txn_count_7d AS INTEGER) AS lending_app_txn_count_7d, weighted_lending_risk_7d,
+  CAST(0 AS DECIMAL(15, 2)) AS savings_balance_pct_change_7d,
+  CAST(failed_autodebits_count_7d AS INTEGER) AS failed_autodebits_count_7d,
+  CAST(total_txn_count_7d AS INTEGER) AS total_txn_count_7d, avg_txn_amount_7d,
+  CAST(NULL AS INTEGER) AS salary_delay_days, CAST(NULL AS DECIMAL(5, 1)) AS utility_payment_avg_delay_days,
+  CAST(NULL AS DECIMAL(15, 2)) AS discretionary_spend_trend
+FROM r WHERE timestamp_ms >= {start_ms} AND timestamp_ms < {end_ms}
+"""
+
+
+def tier_counts_sql(as_of_ms: int, as_of_day: int) -> str:
+    return f"""
+WITH t AS ({risk_tier_sql(as_of_ms, as_of_day)})
+SELECT c.region, t.risk_tier, count(*) AS customers, avg(t.risk_probability) AS avg_risk_probability
+FROM t JOIN customers c USING (customer_id)
+GROUP BY c.region, t.risk_tier
+"""
+
+
+def tier_transitions_sql(from_ms: int, from_day: int, to_ms: int, to_day: int) -> str:
+    return f"""
+WITH a AS ({risk_tier_sql(from_ms, from_day)}), b AS ({risk_tier_sql(to_ms, to_day)})
+SELECT a.risk_tier AS from_tier, b.risk_tier AS to_tier, count(*) AS customers
+FROM a JOIN b USING (customer_id) GROUP BY 1, 2
+"""
+
+
+def top_risk_sql(as_of_ms: int, as_of_day: int, k: int = 100) -> str:
+    return f"""
+WITH t AS ({risk_tier_sql(as_of_ms, as_of_day)})
+SELECT CAST(row_number() OVER (ORDER BY risk_probability DESC, customer_id ASC) AS INTEGER) AS rank,
+       customer_id, risk_probability, credit_score, risk_tier
+FROM t ORDER BY risk_probability DESC, customer_id ASC LIMIT {k}
+"""
+
+
+DAILY_CATEGORY_SPEND_SQL = f"""
+WITH {ENRICHED_CTE}
+SELECT CAST(txn_timestamp AT TIME ZONE 'UTC' AS DATE) AS txn_date, merchant_risk_category,
+       count(*) AS txn_count, CAST(sum(amount) AS DECIMAL(25, 2)) AS spend, count(DISTINCT customer_id) AS customers
+FROM flagged WHERE settled_debit GROUP BY 1, 2
+"""
+
+LATE_TRANSACTIONS_SQL = f"""
+WITH {PARSED_TRANSACTIONS_CTE},
+m AS (
+  SELECT *, max(txn_timestamp) OVER (ORDER BY msg_timestamp, msg_partition, msg_offset
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m
+  FROM parsed
+)
+SELECT txn_id, customer_id, txn_timestamp, msg_timestamp,
+       CAST((epoch_us(m) - epoch_us(txn_timestamp)) // 1000 AS BIGINT) AS lateness_ms
+FROM m WHERE epoch_us(txn_timestamp) < epoch_us(m) - 60000000
+"""
+
+
+def customer_profile_sql(as_of_ms: int, as_of_day: int) -> str:
+    return f"""
+WITH t AS ({risk_tier_sql(as_of_ms, as_of_day)}),
+s AS ({snapshot_sql(as_of_ms)}),
+a AS (
+  SELECT c.customer_id, count(*) AS n, CAST(sum(a.balance) AS DECIMAL(25, 2)) AS total_balance
+  FROM customers c JOIN accounts a USING (customer_id) GROUP BY 1
+)
+SELECT c.customer_id, c.region, c.credit_bureau_score, CAST(coalesce(a.n, 0) AS BIGINT) AS accounts,
+       a.total_balance, s.total_txn_count_7d, s.discretionary_spend_7d, t.risk_probability, t.risk_tier
+FROM customers c JOIN t USING (customer_id) JOIN s USING (customer_id) LEFT JOIN a USING (customer_id)
+"""
