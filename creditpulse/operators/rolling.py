@@ -144,8 +144,44 @@ def daily_feature_panel(flagged: DataFrame, customers: DataFrame, first_day: dt.
                          *vector_columns(*filled))
 
 
+def latest_features_at(flagged: DataFrame, as_of: dt.datetime, spec: RollingSpec = ROLLING) -> DataFrame:
+    """Each customer's newest event or expiry vector at or before as_of, computed directly.
+
+    The newest candidate time per customer is L = max(last event <= as_of,
+    (last event <= as_of - W) + W), an expiry winning a tie.  Its window is
+    [L - W, L] for an event and (L - W, L] for an expiry; both lie inside
+    (as_of - 2W, as_of], so only those two weeks of transactions are joined
+    to the one-row-per-customer table of L, and the window totals are a
+    combining aggregate.  Equal to ``latest_features`` over the full event
+    and expiry series.
+    """
+    as_of_ms = to_millis(as_of)
+    w = spec.window_ms
+    m = event_measures(flagged).filter(F.col("timestamp_ms") <= F.lit(as_of_ms))
+    last = m.groupBy("customer_id").agg(
+        F.max("timestamp_ms").alias("_last"),
+        F.max(F.when(F.col("timestamp_ms") <= F.lit(as_of_ms - w), F.col("timestamp_ms"))).alias("_old"))
+    expiry_at = F.col("_old") + F.lit(w)
+    is_expiry = expiry_at.isNotNull() & (expiry_at >= F.col("_last"))
+    ends = last.select("customer_id", F.when(is_expiry, expiry_at).otherwise(F.col("_last")).alias("_at"),
+                       F.coalesce(is_expiry, F.lit(False)).alias("_expiry"))
+    recent = m.filter(F.col("timestamp_ms") > F.lit(as_of_ms - 2 * w))
+    inside = (F.col("timestamp_ms") <= F.col("_at")) & F.when(
+        F.col("_expiry"), F.col("timestamp_ms") > F.col("_at") - F.lit(w)).otherwise(
+        F.col("timestamp_ms") >= F.col("_at") - F.lit(w))
+    totals = (recent.join(ends, "customer_id").filter(inside)
+              .groupBy("customer_id").agg(*_window_aggregate(recent)))
+    joined = ends.join(totals, "customer_id", "left")
+    filled = [F.coalesce(F.col(c), F.lit(0)) for c in MEASURES]
+    return joined.select("customer_id", F.col("_at").alias("timestamp_ms"), *vector_columns(*filled))
+
+
 def latest_features(rolling: DataFrame, expiry: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Each customer's newest vector at or before as_of; at equal times expiry beats event."""
+    """Each customer's newest vector at or before as_of; at equal times expiry beats event.
+
+    The definition over the full event and expiry series; the store's net
+    content after any arrival order.
+    """
     as_of_ms = to_millis(as_of)
     cand = (rolling.select("customer_id", "timestamp_ms", *FEATURE_VECTOR_COLUMNS, F.lit(0).alias("_kind"))
             .unionByName(expiry.select("customer_id", "timestamp_ms", *FEATURE_VECTOR_COLUMNS,

@@ -63,8 +63,7 @@ def daily_feature_panel(spark: SparkSession, base_dir: str, first_day: dt.date =
 
 
 def latest_features(spark: SparkSession, base_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    f = flagged(spark, base_dir)
-    return R.latest_features(R.rolling_features(f), R.expiry_features(f), as_of)
+    return R.latest_features_at(flagged(spark, base_dir), as_of)
 
 
 def online_feature_hashes(spark: SparkSession, base_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
