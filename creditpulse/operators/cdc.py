@@ -24,21 +24,25 @@ def _image(c: str) -> Column:
         F.col(f"{c}.updated_at").try_cast("timestamp").alias("updated_at"))
 
 
-def changes(messages: DataFrame) -> DataFrame:
-    """One row per distinct lsn: op and typed before/after images (first copy by partition, offset)."""
+def change_records(messages: DataFrame) -> DataFrame:
+    """Every record that counts, row by row: position, lsn, op and typed before/after images."""
     wire = F.from_json("msg_value", CDC_WIRE, {"columnNameOfCorruptRecord": "_corrupt_record"})
     env = messages.select("msg_partition", "msg_offset", wire.alias("e"))
     lsn = F.try_variant_get(F.col("e.source.lsn"), "$", "bigint")
     ok = (F.col("e").isNotNull() & F.col("e._corrupt_record").isNull() & F.col("e.op").isin(*OPS) & lsn.isNotNull())
-    valid = env.filter(ok).select("msg_partition", "msg_offset", lsn.alias("lsn"), F.col("e.op").alias("op"),
-                                  _image("e.before").alias("before"), _image("e.after").alias("after"))
+    return env.filter(ok).select("msg_partition", "msg_offset", lsn.alias("lsn"), F.col("e.op").alias("op"),
+                                 _image("e.before").alias("before"), _image("e.after").alias("after"))
+
+
+def changes(messages: DataFrame) -> DataFrame:
+    """One row per distinct lsn: op and typed before/after images (first copy by partition, offset)."""
     first = F.min_by(F.struct("op", "before", "after"), F.struct("msg_partition", "msg_offset"))
-    return valid.groupBy("lsn").agg(first.alias("_c")).select("lsn", "_c.op", "_c.before", "_c.after")
+    return (change_records(messages).groupBy("lsn").agg(first.alias("_c"))
+            .select("lsn", "_c.op", "_c.before", "_c.after"))
 
 
-def decode_cdc(messages: DataFrame) -> DataFrame:
-    """Signed row images: (lsn, op, sign, image fields)."""
-    ch = changes(messages)
+def signed_rows(ch: DataFrame) -> DataFrame:
+    """Changes as signed row images: c and r give +after, d gives -before, u gives both."""
     minus = F.when(F.col("op").isin("d", "u"), F.struct(F.lit(-1).alias("sign"), F.col("before").alias("img")))
     plus = F.when(F.col("op").isin("c", "r", "u"), F.struct(F.lit(1).alias("sign"), F.col("after").alias("img")))
     rows = ch.select("lsn", "op", F.explode(F.filter(F.array(minus, plus), lambda x: x.isNotNull())).alias("_r"))
@@ -46,6 +50,11 @@ def decode_cdc(messages: DataFrame) -> DataFrame:
                                                                     for c in IMAGE_FIELDS])
 
 
+def decode_cdc(messages: DataFrame) -> DataFrame:
+    """Signed row images (lsn, op, sign, image fields), each change once."""
+    return signed_rows(changes(messages))
+
+
 def cdc_current_state(messages: DataFrame) -> DataFrame:
     """The table the change log describes: per id the greatest-lsn change, deletes removed."""
     ch = changes(messages)

@@ -1,0 +1,54 @@
+"""Per-account running balance state for the streaming balance job (the group-state function).
+
+State: the settled total so far (cents), the last transaction by
+(txn_timestamp, txn_id), an emission counter, and the txn_ids still inside
+the watermark so redelivered copies count once.  Rows behind the watermark
+are dropped by Spark before they reach the function.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+
+STATE_SCHEMA = ("total_c bigint, last_ts_us bigint, last_txn string, seq bigint, "
+                "seen_ids array<string>, seen_ts array<bigint>")
+OUTPUT_SCHEMA = ("account_id string, owner string, account_type string, txn_id string, ts_us bigint, "
+                 "balance_c bigint, seq bigint, state_balance_c bigint, state_ts_us bigint")
+
+
+def balance_function(key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    frames = [p for p in pdfs]
+    if not frames:
+        return
+    new = pd.concat(frames, ignore_index=True)
+    total, last_ts, last_txn, seq, seen_ids, seen_ts = (state.get if state.exists
+                                                        else (0, -1, "", 0, [], []))
+    wm_us = max(state.getCurrentWatermarkMs(), 0) * 1000
+    new = new.sort_values(["msg_us", "msg_partition", "msg_offset"]).drop_duplicates("txn_id", keep="first")
+    new = new[~new["txn_id"].isin(set(seen_ids))].sort_values(["ts_us", "txn_id"])
+    if new.empty:
+        return
+    deltas = new["delta_c"].to_numpy(np.int64)
+    running = total + np.cumsum(deltas)
+    total = int(running[-1])
+    for ts, txn in zip(new["ts_us"].tolist(), new["txn_id"].tolist()):
+        if (ts, txn) > (last_ts, last_txn):
+            last_ts, last_txn = int(ts), txn
+    opening = new["opening_c"].iloc[0]
+    has_opening = opening is not None and not pd.isna(opening)
+    base = int(opening) if has_opening else 0
+    keep = [(i, t) for i, t in zip(seen_ids, seen_ts) if t >= wm_us]
+    keep += [(i, int(t)) for i, t in zip(new["txn_id"].tolist(), new["ts_us"].tolist()) if t >= wm_us]
+    n = len(new)
+    out = pd.DataFrame({
+        "account_id": [key[0]] * n, "owner": new["owner"].tolist(), "account_type": new["account_type"].tolist(),
+        "txn_id": new["txn_id"].tolist(), "ts_us": new["ts_us"].to_numpy(np.int64),
+        "balance_c": (base + running) if has_opening else [None] * n,
+        "seq": np.arange(seq, seq + n, dtype=np.int64),
+        "state_balance_c": [base + total if has_opening else None] * n, "state_ts_us": [last_ts] * n,
+    })
+    state.update((total, last_ts, last_txn, seq + n, [i for i, _ in keep], [t for _, t in keep]))
+    yield out

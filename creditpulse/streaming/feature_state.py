@@ -1,0 +1,167 @@
+"""Per-customer 7-day state for the streaming features (the group-state function).
+
+State keeps the customer's recent transactions as sorted arrays of epoch ms,
+txn_id and integer measures (cents, counts, score hundredths).  Every call:
+
+1. merges the new rows, skipping txn_ids already held (first delivery wins);
+2. emits an ``event`` vector for each new row and re-emits held rows whose
+   window a new row entered, so upserting by txn_id converges to batch;
+3. emits ``expiry`` vectors at t + W for event times t once the watermark
+   reaches them, and one ``final`` vector for the newest event the watermark
+   has passed (the online store takes only settled vectors);
+4. evicts rows older than watermark - W, which no future vector can need,
+   and sets the event-time timeout to the next pending vector.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+
+MEASURE_NAMES = ("spend_c", "atm", "lending", "risk_h", "failed", "amount_c")
+STATE_SCHEMA = ("ts array<bigint>, ids array<string>, spend_c array<bigint>, atm array<bigint>, "
+                "lending array<bigint>, risk_h array<bigint>, failed array<bigint>, amount_c array<bigint>, "
+                "expired_upto bigint, final_upto bigint, seq bigint")
+OUTPUT_SCHEMA = ("customer_id string, kind string, txn_id string, timestamp_ms bigint, seq bigint, "
+                 "spend_c bigint, atm bigint, lending bigint, risk_h bigint, failed bigint, total bigint, "
+                 "avg_c bigint")
+OUTPUT_COLUMNS = [f.split()[0] for f in OUTPUT_SCHEMA.split(", ")]
+
+
+def half_up_div(num: np.ndarray, den: np.ndarray) -> np.ndarray:
+    """Integer num / den rounded half away from zero; 0 where den is 0."""
+    den_safe = np.where(den == 0, 1, den)
+    q = (2 * np.abs(num) + den_safe) // (2 * den_safe)
+    return np.where(den == 0, 0, np.sign(num) * q)
+
+
+def window_vectors(ts: np.ndarray, cums: dict[str, np.ndarray], lo: np.ndarray, hi: np.ndarray,
+                   lo_inclusive: bool) -> dict[str, np.ndarray]:
+    """Totals over [lo, hi] (or (lo, hi]) for each probe, from prefix sums over sorted times."""
+    i = np.searchsorted(ts, lo, side="left" if lo_inclusive else "right")
+    j = np.searchsorted(ts, hi, side="right")
+    out = {m: cums[m][j] - cums[m][i] for m in MEASURE_NAMES}
+    out["total"] = j - i
+    out["avg_c"] = half_up_div(out["amount_c"], out["total"])
+    return out
+
+
+class FeatureState:
+    """Sorted per-customer arrays and the bookkeeping of emitted vectors."""
+
+    def __init__(self, stored: tuple | None):
+        if stored is None:
+            self.ts = np.zeros(0, dtype=np.int64)
+            self.ids = np.zeros(0, dtype=object)
+            self.m = {k: np.zeros(0, dtype=np.int64) for k in MEASURE_NAMES}
+            self.expired_upto, self.final_upto, self.seq = -1, -1, 0
+        else:
+            self.ts = np.asarray(stored[0], dtype=np.int64)
+            self.ids = np.asarray(stored[1], dtype=object)
+            self.m = {k: np.asarray(stored[2 + n], dtype=np.int64) for n, k in enumerate(MEASURE_NAMES)}
+            self.expired_upto, self.final_upto, self.seq = int(stored[8]), int(stored[9]), int(stored[10])
+
+    def to_tuple(self) -> tuple:
+        return (self.ts.tolist(), self.ids.tolist(), *[self.m[k].tolist() for k in MEASURE_NAMES],
+                self.expired_upto, self.final_upto, self.seq)
+
+    def merge(self, new: pd.DataFrame) -> pd.DataFrame:
+        """Add new rows (first copy per txn_id by message position; held ids skipped)."""
+        if new.empty:
+            return new
+        new = new.sort_values(["msg_us", "msg_partition", "msg_offset"]).drop_duplicates("txn_id", keep="first")
+        if len(self.ids):
+            new = new[~new["txn_id"].isin(set(self.ids.tolist()))]
+        if new.empty:
+            return new
+        ts = np.concatenate([self.ts, new["timestamp_ms"].to_numpy(np.int64)])
+        ids = np.concatenate([self.ids, new["txn_id"].to_numpy(object)])
+        order = np.lexsort((ids.astype(str), ts))
+        self.ts, self.ids = ts[order], ids[order]
+        for k in MEASURE_NAMES:
+            self.m[k] = np.concatenate([self.m[k], new[k].to_numpy(np.int64)])[order]
+        return new
+
+    def cums(self) -> dict[str, np.ndarray]:
+        return {k: np.concatenate([[0], np.cumsum(self.m[k])]) for k in MEASURE_NAMES}
+
+    def evict(self, before_ms: int) -> None:
+        keep = self.ts >= before_ms
+        self.ts, self.ids = self.ts[keep], self.ids[keep]
+        for k in MEASURE_NAMES:
+            self.m[k] = self.m[k][keep]
+
+
+def _frame(customer: str, kind: str, ids, at: np.ndarray, seq0: int, v: dict) -> pd.DataFrame:
+    n = len(at)
+    return pd.DataFrame({
+        "customer_id": [customer] * n, "kind": [kind] * n,
+        "txn_id": list(ids) if ids is not None else [None] * n,
+        "timestamp_ms": at.astype(np.int64), "seq": np.arange(seq0, seq0 + n, dtype=np.int64),
+        **{k: np.asarray(v[k], dtype=np.int64) for k in MEASURE_NAMES if k != "amount_c"},
+        "total": np.asarray(v["total"], dtype=np.int64), "avg_c": np.asarray(v["avg_c"], dtype=np.int64),
+    })[OUTPUT_COLUMNS]
+
+
+def step(customer: str, new: pd.DataFrame, stored: tuple | None, watermark_ms: int, window_ms: int
+         ) -> tuple[list[pd.DataFrame], tuple | None, int | None]:
+    """One call of the state function: (output frames, new state or None to remove, next timeout or None)."""
+    st = FeatureState(stored)
+    added = st.merge(new)
+    out: list[pd.DataFrame] = []
+    cums = st.cums()
+    if len(added):
+        lo, hi = int(added["timestamp_ms"].min()), int(added["timestamp_ms"].max()) + window_ms
+        pick = (st.ts >= lo) & (st.ts <= hi)
+        at = st.ts[pick]
+        v = window_vectors(st.ts, cums, at - window_ms, at, lo_inclusive=True)
+        out.append(_frame(customer, "event", st.ids[pick], at, st.seq, v))
+        st.seq += len(at)
+    if watermark_ms > 0 and len(st.ts):
+        times = np.unique(st.ts)
+        due = times[(times + window_ms > st.expired_upto) & (times + window_ms <= watermark_ms)] + window_ms
+        if len(due):
+            v = window_vectors(st.ts, cums, due - window_ms, due, lo_inclusive=False)
+            out.append(_frame(customer, "expiry", None, due, st.seq, v))
+            st.seq += len(due)
+            st.expired_upto = int(due.max())
+        settled = times[(times > st.final_upto) & (times <= watermark_ms)]
+        if len(settled):
+            t = settled[-1:]
+            v = window_vectors(st.ts, cums, t - window_ms, t, lo_inclusive=True)
+            out.append(_frame(customer, "final", None, t, st.seq, v))
+            st.seq += 1
+            st.final_upto = int(t[0])
+        st.evict(watermark_ms - window_ms)
+    if not len(st.ts):
+        return out, None, None
+    times = np.unique(st.ts)
+    pending = [int(t) + window_ms for t in times if t + window_ms > st.expired_upto]
+    pending += [int(t) for t in times[times > st.final_upto]][:1]
+    nxt = min(pending) if pending else None
+    return out, st.to_tuple(), nxt
+
+
+def make_state_function(window_ms: int):
+    """The function given to ``applyInPandasWithState``."""
+    def fn(key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        customer = key[0]
+        frames = [] if state.hasTimedOut else [p for p in pdfs]
+        new = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame(
+            columns=["txn_id", "timestamp_ms", "msg_us", "msg_partition", "msg_offset", *MEASURE_NAMES])
+        stored = state.get if state.exists else None
+        wm = state.getCurrentWatermarkMs()
+        out, new_state, nxt = step(customer, new, stored, wm, window_ms)
+        if new_state is None:
+            if state.exists:
+                state.remove()
+        else:
+            state.update(new_state)
+            if nxt is not None:
+                state.setTimeoutTimestamp(max(nxt - 1, wm if wm > 0 else 1))
+        for f in out:
+            if len(f):
+                yield f
+    return fn
