@@ -102,3 +102,10 @@ def append_risk_scores(spark: SparkSession, base_dir: str, as_of: dt.datetime =
                        model_version: str = "rule-v1") -> DataFrame:
     """The score-history rows of one scoring run."""
     return SC.risk_score_rows(score_all_customers(spark, base_dir, as_of), as_of, model_version)
+
+
+def risk_model_training(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fit the learned early-warning score on point-in-time history and score every customer."""
+    from creditpulse.operators.model import risk_model_scores
+    scores, _ = risk_model_scores(point_in_time_features(spark, base_dir))
+    return scores

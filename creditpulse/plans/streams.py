@@ -8,7 +8,6 @@ under the session's checkpoint folder.  On a live topic the same jobs take
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from creditpulse.streaming import jobs as SJ
 from creditpulse.streaming.common import table_stream, work_dir
