@@ -17,31 +17,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditpulse.operators.common import reusable
 
-def cumulative_at(events: DataFrame, probes: DataFrame, key: str, time_col: str,
-                  measures: list[str], bucket_ms: int) -> DataFrame:
-    """Cumulative event totals at each probe.
 
-    events: ``key, time_col`` (epoch ms) and the measure columns.
-    probes: ``key, time_col`` and any tag columns (no measure columns).
-    Returns the probes with one column per measure: the sum over the key's
-    events whose time is <= the probe's time (0 when there are none).
+def cumulative_at(rows: DataFrame, key: str, time_col: str, measures: list[str], bucket_ms: int) -> DataFrame:
+    """Cumulative event totals at each probe row.
+
+    ``rows`` holds events and probes together: ``key``, ``time_col`` (epoch
+    ms), ``_probe`` (true for probes), the measure columns (0 on probes) and
+    any tag columns.  Returns the probe rows with, per measure, the sum over
+    the key's events whose time is <= the probe's time.
+
+    Built from one input, so the plan reads its source once: a window per
+    (key, bucket) gives local running totals (a range frame, so events at
+    the probe's time count), and a combining aggregate gives bucket totals
+    whose exclusive prefix per key is added back.
     """
-    tags = [c for c in probes.columns if c not in (key, time_col)]
-    ev = events.select(
-        key, time_col, *[F.col(m) for m in measures],
-        F.lit(False).alias("_probe"), *[F.lit(None).cast(probes.schema[t].dataType).alias(t) for t in tags])
-    pr = probes.select(
-        key, time_col, *[F.lit(0).cast(events.schema[m].dataType).alias(m) for m in measures],
-        F.lit(True).alias("_probe"), *tags)
-    rows = ev.unionByName(pr).withColumn("_bucket", F.floor(F.col(time_col) / F.lit(bucket_ms)).cast("long"))
+    tags = [c for c in rows.columns if c not in (key, time_col, "_probe", *measures)]
+    bucketed = reusable(rows.withColumn("_bucket", F.floor(F.col(time_col) / F.lit(bucket_ms)).cast("long")))
 
     local_w = (Window.partitionBy(key, "_bucket").orderBy(time_col)
                .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    local = rows.select(key, "_bucket", time_col, "_probe", *tags,
-                        *[F.sum(m).over(local_w).alias(m) for m in measures])
+    local = bucketed.select(key, "_bucket", time_col, "_probe", *tags,
+                            *[F.sum(m).over(local_w).alias(m) for m in measures])
 
-    totals = rows.groupBy(key, "_bucket").agg(*[F.sum(m).alias(m) for m in measures])
+    totals = bucketed.groupBy(key, "_bucket").agg(*[F.sum(m).alias(m) for m in measures])
     before_w = (Window.partitionBy(key).orderBy("_bucket")
                 .rowsBetween(Window.unboundedPreceding, -1))
     offsets = totals.select(key, "_bucket", *[F.coalesce(F.sum(m).over(before_w), F.lit(0)).alias(f"_off_{m}")
@@ -59,6 +59,7 @@ def running_sum(rows: DataFrame, key: str, bucket: str, order: list[str], measur
     bucket of the leading order column).  Each row gets, per measure, the
     sum over the key's rows up to and including itself.
     """
+    rows = reusable(rows)
     local_w = (Window.partitionBy(key, bucket).orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = rows.select("*", *[F.sum(m).over(local_w).alias(f"_run_{m}") for m in measures])

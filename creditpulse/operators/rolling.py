@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from creditpulse.config import DAY_MS, ROLLING, RollingSpec
 from creditpulse.functions.timecols import to_millis
+from creditpulse.operators.common import reusable
 from creditpulse.operators.cumulative import cumulative_at
 from creditpulse.schemas import FEATURE_VECTOR_COLUMNS, MONEY
 
@@ -56,36 +57,50 @@ def vector_columns(spend: Column, atm: Column, lending: Column, risk: Column, fa
     ]
 
 
-def _window_difference(measures: DataFrame, probes: DataFrame, group: list[str], time_out: Column,
-                       spec: RollingSpec) -> DataFrame:
-    """probes carry ``_side`` +1 (upper end) / -1 (lower end); group them back into vectors."""
-    at = cumulative_at(measures.select("customer_id", "timestamp_ms", *MEASURES), probes,
-                       "customer_id", "timestamp_ms", MEASURES, spec.bucket_ms)
-    signed = [F.sum(F.when(F.col("_side") > 0, F.col(m)).otherwise(-F.col(m))).alias(m) for m in MEASURES]
-    agg = at.groupBy(*group).agg(time_out.alias("timestamp_ms"), *signed)
-    return agg.select(*group, "timestamp_ms", *vector_columns(*[F.col(m) for m in MEASURES]))
+def _with_probes(m: DataFrame, probes: list[tuple[Column, int]], tag: Column) -> DataFrame:
+    """Each event row plus its probe rows, from one pass: (time, side) pairs give the probes.
+
+    side +1 marks a window's upper end and -1 its lower end; probes carry
+    zero measures.
+    """
+    zero = {c: F.lit(0).cast(m.schema[c].dataType) for c in MEASURES}
+    event = F.struct(F.col("timestamp_ms").alias("t"), F.lit(False).alias("p"), F.lit(0).alias("side"),
+                     *[F.col(c).alias(c) for c in MEASURES])
+    shapes = [event] + [F.struct(t.alias("t"), F.lit(True).alias("p"), F.lit(side).alias("side"),
+                                 *[zero[c].alias(c) for c in MEASURES]) for t, side in probes]
+    rows = m.select("customer_id", tag.alias("_tag"), F.explode(F.array(*shapes)).alias("_r"))
+    return rows.select("customer_id", F.col("_r.t").alias("timestamp_ms"), F.col("_r.p").alias("_probe"),
+                       "_tag", F.col("_r.side").alias("_side"), *[F.col(f"_r.{c}").alias(c) for c in MEASURES])
+
+
+def _window_difference(rows: DataFrame, spec: RollingSpec) -> DataFrame:
+    """Vectors per (customer, tag): upper-end totals minus lower-end totals.
+
+    Repeated probes of one tag and side share a value, so ``max`` picks it.
+    """
+    at = cumulative_at(rows, "customer_id", "timestamp_ms", MEASURES, spec.bucket_ms)
+    diff = [(F.max(F.when(F.col("_side") > 0, F.col(m))) - F.max(F.when(F.col("_side") < 0, F.col(m)))).alias(m)
+            for m in MEASURES]
+    when_hi = F.max(F.when(F.col("_side") > 0, F.col("timestamp_ms"))).alias("timestamp_ms")
+    agg = at.groupBy("customer_id", "_tag").agg(when_hi, *diff)
+    return agg.select("customer_id", "_tag", "timestamp_ms", *vector_columns(*[F.col(m) for m in MEASURES]))
 
 
 def rolling_features(flagged: DataFrame, spec: RollingSpec = ROLLING) -> DataFrame:
     """One vector per transaction over [t - W, t], both ends inclusive."""
     m = event_measures(flagged)
-    hi = m.select("customer_id", "timestamp_ms", "txn_id", F.lit(1).alias("_side"))
-    lo = m.select("customer_id", (F.col("timestamp_ms") - F.lit(spec.window_ms + 1)).alias("timestamp_ms"),
-                  "txn_id", F.lit(-1).alias("_side"))
-    out = _window_difference(m, hi.unionByName(lo), ["customer_id", "txn_id"],
-                             F.max(F.when(F.col("_side") > 0, F.col("timestamp_ms"))), spec)
-    return out.select("customer_id", "txn_id", "timestamp_ms", *FEATURE_VECTOR_COLUMNS)
+    t = F.col("timestamp_ms")
+    rows = _with_probes(m, [(t, 1), (t - F.lit(spec.window_ms + 1), -1)], F.col("txn_id"))
+    out = _window_difference(rows, spec)
+    return out.select("customer_id", F.col("_tag").alias("txn_id"), "timestamp_ms", *FEATURE_VECTOR_COLUMNS)
 
 
 def expiry_features(flagged: DataFrame, spec: RollingSpec = ROLLING) -> DataFrame:
     """One vector per customer and distinct event time t, at T = t + W over (T - W, T]."""
     m = event_measures(flagged)
-    times = m.select("customer_id", F.col("timestamp_ms").alias("_t")).distinct()
-    hi = times.select("customer_id", (F.col("_t") + F.lit(spec.window_ms)).alias("timestamp_ms"), "_t",
-                      F.lit(1).alias("_side"))
-    lo = times.select("customer_id", F.col("_t").alias("timestamp_ms"), "_t", F.lit(-1).alias("_side"))
-    out = _window_difference(m, hi.unionByName(lo), ["customer_id", "_t"],
-                             F.first(F.col("_t") + F.lit(spec.window_ms)), spec)
+    t = F.col("timestamp_ms")
+    rows = _with_probes(m, [(t + F.lit(spec.window_ms), 1), (t, -1)], t)
+    out = _window_difference(rows, spec)
     return out.select("customer_id", "timestamp_ms", *FEATURE_VECTOR_COLUMNS)
 
 
@@ -157,7 +172,7 @@ def latest_features_at(flagged: DataFrame, as_of: dt.datetime, spec: RollingSpec
     """
     as_of_ms = to_millis(as_of)
     w = spec.window_ms
-    m = event_measures(flagged).filter(F.col("timestamp_ms") <= F.lit(as_of_ms))
+    m = reusable(event_measures(flagged).filter(F.col("timestamp_ms") <= F.lit(as_of_ms)))
     last = m.groupBy("customer_id").agg(
         F.max("timestamp_ms").alias("_last"),
         F.max(F.when(F.col("timestamp_ms") <= F.lit(as_of_ms - w), F.col("timestamp_ms"))).alias("_old"))

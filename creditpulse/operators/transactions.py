@@ -9,13 +9,14 @@ Accepted records are reduced to one row per txn_id, the earliest by
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditpulse.config import ENRICH, FLAGS, EnrichDefaults, FlagRules
 from creditpulse.functions import predicates as P
 from creditpulse.functions.timecols import epoch_millis, epoch_seconds_to_timestamp, iso_instant
 from creditpulse.schemas import MONEY, TRANSACTION_COLUMNS, TXN_WIRE
+from creditpulse.operators.common import reusable
 from creditpulse.operators.lookup import checked_broadcast
 
 MESSAGE_ORDER = ("msg_timestamp", "msg_partition", "msg_offset")
@@ -58,24 +59,22 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return typed.withColumn("reason", reason).drop("_malformed")
 
 
-def dedupe_first_delivery(accepted: DataFrame, keep: tuple[str, ...] = TRANSACTION_COLUMNS + MESSAGE_ORDER
-                          ) -> DataFrame:
+def dedupe_first_delivery(accepted: DataFrame) -> DataFrame:
     """One row per txn_id: the copy with the smallest (msg_timestamp, msg_partition, msg_offset).
 
-    A single hash aggregate with ``min_by``; it combines map-side, so
-    redelivered copies are reduced before the shuffle.
+    A ``row_number() = 1`` window: Spark keeps one row per txn_id in each
+    task before the shuffle (a partial group limit), and unused columns are
+    pruned below it, so a query that needs a few columns shuffles only those.
     """
-    others = [c for c in keep if c != "txn_id"]
-    first = F.min_by(F.struct(*others), F.struct(*MESSAGE_ORDER)).alias("_first")
-    return accepted.groupBy("txn_id").agg(first).select("txn_id", *[F.col(f"_first.{c}").alias(c) for c in others])
+    first = Window.partitionBy("txn_id").orderBy(*MESSAGE_ORDER)
+    return accepted.withColumn("_n", F.row_number().over(first)).filter(F.col("_n") == 1).drop("_n")
 
 
 def accepted_transactions(messages: DataFrame, with_position: bool = False) -> DataFrame:
     """Typed transactions, one per txn_id; optionally with the winning record's position."""
     decoded = decode_messages(messages).filter(F.col("reason").isNull())
-    deduped = dedupe_first_delivery(decoded)
     cols = list(TRANSACTION_COLUMNS) + (list(MESSAGE_ORDER) if with_position else [])
-    return deduped.select(*cols)
+    return dedupe_first_delivery(decoded.select(*cols, *[c for c in MESSAGE_ORDER if c not in cols])).select(*cols)
 
 
 def parse_transactions(messages: DataFrame) -> DataFrame:
@@ -159,9 +158,9 @@ def late_transactions(kept: DataFrame, delay_ms: int = 60_000, bucket_ms: int =
     is a prefix maximum split by msg_timestamp bucket: a running max inside
     each bucket plus the maximum of all earlier buckets (one row per bucket).
     """
-    from pyspark.sql import Window
-    rows = kept.select("txn_id", "customer_id", "txn_timestamp", *MESSAGE_ORDER,
-                       F.floor(F.unix_millis("msg_timestamp") / F.lit(bucket_ms)).cast("long").alias("_bucket"))
+    rows = reusable(kept.select("txn_id", "customer_id", "txn_timestamp", *MESSAGE_ORDER,
+                                F.floor(F.unix_millis("msg_timestamp") / F.lit(bucket_ms)).cast("long")
+                                .alias("_bucket")))
     inside = (Window.partitionBy("_bucket").orderBy(*MESSAGE_ORDER)
               .rowsBetween(Window.unboundedPreceding, -1))
     local = rows.select("*", F.max("txn_timestamp").over(inside).alias("_local"))

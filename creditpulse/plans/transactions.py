@@ -16,6 +16,11 @@ from creditpulse.operators import rolling as R
 from creditpulse.operators import scores as SC
 from creditpulse.operators import transactions as TX
 from creditpulse.sources.tables import Tables
+from creditpulse.operators.common import reusable
+
+# Columns the 7-day features read from a flagged transaction.
+FLAG_INPUTS = ("customer_id", "txn_id", "timestamp_ms", "amount", "merchant_risk_score", "discretionary", "atm",
+               "lending", "failed_autodebit")
 
 
 def flagged(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -98,7 +103,7 @@ def tier_transitions(spark: SparkSession, base_dir: str,
                      from_date: dt.datetime = dt.datetime(2024, 2, 15, tzinfo=UTC),
                      to_date: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     t = Tables(spark, base_dir)
-    f = flagged(spark, base_dir)
+    f = reusable(flagged(spark, base_dir).select(*FLAG_INPUTS))
     return SC.tier_transitions(SC.risk_tier_as_of(f, t.customers, from_date),
                                SC.risk_tier_as_of(f, t.customers, to_date))
 
