@@ -78,8 +78,12 @@ def materialize(history: DataFrame, end: dt.datetime, start: dt.datetime | None
 
     A first run (``start`` None) starts one TTL back from ``end`` in each view.
     """
-    rows = view_rows(history, service)
     end_lit = ts_literal(end)
+    widest = max(v.ttl_ms for v in service.views)
+    first = start if start is not None else end - dt.timedelta(milliseconds=widest)
+    # A plain range on the stored column first, so the scan skips older files and row groups.
+    rows = view_rows(history.filter((F.col("feature_timestamp") >= ts_literal(first))
+                                    & (F.col("feature_timestamp") <= end_lit)), service)
     lower = (ts_literal(start) if start is not None
              else from_millis(F.lit(to_millis(end)) - _ttl_ms(service)))
     inside = rows.filter((F.col("feature_timestamp") <= end_lit) & (F.col("feature_timestamp") >= lower))
@@ -137,7 +141,10 @@ def point_in_time_features(history: DataFrame, customers: DataFrame, instants: l
     (few) probes whose TTL window holds it and reduced per (customer, probe,
     view) with a combining aggregate; rows after t never reach probe t.
     """
-    rows = view_rows(history, service)
+    widest = max(v.ttl_ms for v in service.views)
+    lo, hi = min(instants) - dt.timedelta(milliseconds=widest), max(instants)
+    rows = view_rows(history.filter((F.col("feature_timestamp") >= ts_literal(lo))
+                                    & (F.col("feature_timestamp") <= ts_literal(hi))), service)
     probe_ms = F.array(*[F.lit(to_millis(t)) for t in instants])
     ts_ms = F.unix_millis("feature_timestamp")
     ttl = _ttl_ms(service)
@@ -159,7 +166,7 @@ FRESHNESS_STATUSES = ("fresh", "stale", "none")
 def feature_freshness(history: DataFrame, customers: DataFrame, as_of: dt.datetime,
                       service: FeatureService = SERVICE) -> DataFrame:
     """Customers per (view, status): fresh within the TTL at as_of, stale if older, none without rows."""
-    rows = view_rows(history, service).filter(F.col("feature_timestamp") <= ts_literal(as_of))
+    rows = view_rows(history.filter(F.col("feature_timestamp") <= ts_literal(as_of)), service)
     newest = rows.groupBy("view", "customer_id").agg(F.max("feature_timestamp").alias("_newest"))
     views = F.array(*[F.lit(v.name) for v in service.views])
     grid = customers.select("customer_id", F.explode(views).alias("view"))

@@ -67,22 +67,29 @@ class FeatureState:
         return (self.ts.tolist(), self.ids.tolist(), *[self.m[k].tolist() for k in MEASURE_NAMES],
                 self.expired_upto, self.final_upto, self.seq)
 
-    def merge(self, new: pd.DataFrame) -> pd.DataFrame:
-        """Add new rows (first copy per txn_id by message position; held ids skipped)."""
-        if new.empty:
-            return new
-        new = new.sort_values(["msg_us", "msg_partition", "msg_offset"]).drop_duplicates("txn_id", keep="first")
+    def merge(self, new: dict[str, np.ndarray]) -> np.ndarray:
+        """Add new rows (first copy per txn_id by message position; held ids skipped).
+
+        Returns the times of the rows actually added.
+        """
+        n = len(new["txn_id"])
+        if n == 0:
+            return np.zeros(0, dtype=np.int64)
+        order = np.lexsort((new["msg_offset"], new["msg_partition"], new["msg_us"]))
+        ids = new["txn_id"][order]
+        _, first = np.unique(ids, return_index=True)
+        pick = order[np.sort(first)]
         if len(self.ids):
-            new = new[~new["txn_id"].isin(set(self.ids.tolist()))]
-        if new.empty:
-            return new
-        ts = np.concatenate([self.ts, new["timestamp_ms"].to_numpy(np.int64)])
-        ids = np.concatenate([self.ids, new["txn_id"].to_numpy(object)])
-        order = np.lexsort((ids.astype(str), ts))
-        self.ts, self.ids = ts[order], ids[order]
+            pick = pick[~np.isin(new["txn_id"][pick], self.ids)]
+        if len(pick) == 0:
+            return np.zeros(0, dtype=np.int64)
+        ts = np.concatenate([self.ts, new["timestamp_ms"][pick]])
+        all_ids = np.concatenate([self.ids, new["txn_id"][pick]])
+        order = np.lexsort((all_ids.astype(str), ts))
+        self.ts, self.ids = ts[order], all_ids[order]
         for k in MEASURE_NAMES:
-            self.m[k] = np.concatenate([self.m[k], new[k].to_numpy(np.int64)])[order]
-        return new
+            self.m[k] = np.concatenate([self.m[k], new[k][pick]])[order]
+        return new["timestamp_ms"][pick]
 
     def cums(self) -> dict[str, np.ndarray]:
         return {k: np.concatenate([[0], np.cumsum(self.m[k])]) for k in MEASURE_NAMES}
@@ -94,26 +101,26 @@ class FeatureState:
             self.m[k] = self.m[k][keep]
 
 
-def _frame(customer: str, kind: str, ids, at: np.ndarray, seq0: int, v: dict) -> pd.DataFrame:
+def _frame(customer: str, kind: str, ids, at: np.ndarray, seq0: int, v: dict) -> dict[str, np.ndarray]:
     n = len(at)
-    return pd.DataFrame({
-        "customer_id": [customer] * n, "kind": [kind] * n,
-        "txn_id": list(ids) if ids is not None else [None] * n,
+    return {
+        "customer_id": np.full(n, customer, dtype=object), "kind": np.full(n, kind, dtype=object),
+        "txn_id": np.asarray(ids, dtype=object) if ids is not None else np.full(n, None, dtype=object),
         "timestamp_ms": at.astype(np.int64), "seq": np.arange(seq0, seq0 + n, dtype=np.int64),
         **{k: np.asarray(v[k], dtype=np.int64) for k in MEASURE_NAMES if k != "amount_c"},
         "total": np.asarray(v["total"], dtype=np.int64), "avg_c": np.asarray(v["avg_c"], dtype=np.int64),
-    })[OUTPUT_COLUMNS]
+    }
 
 
-def step(customer: str, new: pd.DataFrame, stored: tuple | None, watermark_ms: int, window_ms: int
-         ) -> tuple[list[pd.DataFrame], tuple | None, int | None]:
-    """One call of the state function: (output frames, new state or None to remove, next timeout or None)."""
+def step(customer: str, new: dict[str, np.ndarray], stored: tuple | None, watermark_ms: int, window_ms: int
+         ) -> tuple[list[dict], tuple | None, int | None]:
+    """One call of the state function: (output column dicts, new state or None to remove, next timeout)."""
     st = FeatureState(stored)
     added = st.merge(new)
-    out: list[pd.DataFrame] = []
+    out: list[dict] = []
     cums = st.cums()
     if len(added):
-        lo, hi = int(added["timestamp_ms"].min()), int(added["timestamp_ms"].max()) + window_ms
+        lo, hi = int(added.min()), int(added.max()) + window_ms
         pick = (st.ts >= lo) & (st.ts <= hi)
         at = st.ts[pick]
         v = window_vectors(st.ts, cums, at - window_ms, at, lo_inclusive=True)
@@ -138,19 +145,28 @@ def step(customer: str, new: pd.DataFrame, stored: tuple | None, watermark_ms: i
     if not len(st.ts):
         return out, None, None
     times = np.unique(st.ts)
-    pending = [int(t) + window_ms for t in times if t + window_ms > st.expired_upto]
-    pending += [int(t) for t in times[times > st.final_upto]][:1]
-    nxt = min(pending) if pending else None
-    return out, st.to_tuple(), nxt
+    pending = times[times + window_ms > st.expired_upto]
+    nxt = [int(pending[0]) + window_ms] if len(pending) else []
+    unsettled = times[times > st.final_upto]
+    nxt += [int(unsettled[0])] if len(unsettled) else []
+    return out, st.to_tuple(), (min(nxt) if nxt else None)
+
+
+INPUT_COLUMNS = ("txn_id", "timestamp_ms", "msg_us", "msg_partition", "msg_offset") + MEASURE_NAMES
+
+
+def _columns(frames: list[pd.DataFrame]) -> dict[str, np.ndarray]:
+    if not frames:
+        return {c: np.zeros(0, dtype=object if c == "txn_id" else np.int64) for c in INPUT_COLUMNS}
+    return {c: np.concatenate([f[c].to_numpy(object if c == "txn_id" else np.int64) for f in frames])
+            for c in INPUT_COLUMNS}
 
 
 def make_state_function(window_ms: int):
     """The function given to ``applyInPandasWithState``."""
     def fn(key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         customer = key[0]
-        frames = [] if state.hasTimedOut else [p for p in pdfs]
-        new = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame(
-            columns=["txn_id", "timestamp_ms", "msg_us", "msg_partition", "msg_offset", *MEASURE_NAMES])
+        new = _columns([] if state.hasTimedOut else [p for p in pdfs])
         stored = state.get if state.exists else None
         wm = state.getCurrentWatermarkMs()
         out, new_state, nxt = step(customer, new, stored, wm, window_ms)
@@ -161,7 +177,6 @@ def make_state_function(window_ms: int):
             state.update(new_state)
             if nxt is not None:
                 state.setTimeoutTimestamp(max(nxt - 1, wm if wm > 0 else 1))
-        for f in out:
-            if len(f):
-                yield f
+        if out:
+            yield pd.DataFrame({c: np.concatenate([o[c] for o in out]) for c in OUTPUT_COLUMNS})
     return fn
