@@ -213,3 +213,23 @@ def history_rows_from_batch(batch: DataFrame) -> DataFrame:
                         F.col("salary_delay_days").cast("int"),
                         F.col("utility_payment_avg_delay_days").cast("decimal(5,1)"),
                         F.col("discretionary_spend_trend").cast("decimal(15,2)"))
+
+
+def select_features(store: DataFrame, refs: list[str], service: FeatureService = SERVICE) -> DataFrame:
+    """One row per customer with the referenced features, each ``view:feature`` from its view's row.
+
+    Output columns are named by the feature; a customer without a row in a
+    view gets NULLs for that view's features.
+    """
+    picks = []
+    for ref in refs:
+        view, feature = ref.split(":", 1)
+        if feature not in service.view(view).features:
+            raise KeyError(f"{feature} is not a feature of view {view}")
+        picks.append(F.max(F.when(F.col("view") == view, F.col(feature))).alias(feature))
+    return store.groupBy("customer_id").agg(*picks)
+
+
+def service_refs(service: FeatureService = SERVICE) -> list[str]:
+    """Every ``view:feature`` reference of a feature service."""
+    return [f"{v.name}:{f}" for v in service.views for f in v.features]

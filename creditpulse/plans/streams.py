@@ -17,7 +17,8 @@ from creditpulse.sources.tables import Tables
 def _features(spark: SparkSession, base_dir: str) -> str:
     out = work_dir(spark, "features")
     t = Tables(spark, base_dir)
-    SJ.feature_engineering(table_stream(spark, base_dir, "txn_messages"), t.merchant_risk, t.customers, out)
+    SJ.feature_engineering(table_stream(spark, base_dir, "txn_messages"), t.merchant_risk, t.customers, out,
+                           SJ.FeatureStreamSpec(watermark_delay=SJ.REPLAY_WATERMARK_DELAY))
     return out
 
 

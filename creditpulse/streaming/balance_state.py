@@ -3,7 +3,8 @@
 State: the settled total so far (cents), the last transaction by
 (txn_timestamp, txn_id), an emission counter, and the txn_ids still inside
 the watermark so redelivered copies count once.  Rows behind the watermark
-are dropped by Spark before they reach the function.
+are set aside (emitted with ``late`` true and no balance) rather than
+applied, since their copies may no longer be recognised.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import pandas as pd
 STATE_SCHEMA = ("total_c bigint, last_ts_us bigint, last_txn string, seq bigint, "
                 "seen_ids array<string>, seen_ts array<bigint>")
 OUTPUT_SCHEMA = ("account_id string, owner string, account_type string, txn_id string, ts_us bigint, "
-                 "balance_c bigint, seq bigint, state_balance_c bigint, state_ts_us bigint")
+                 "balance_c bigint, seq bigint, state_balance_c bigint, state_ts_us bigint, late boolean")
 
 
 def balance_function(key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
@@ -27,6 +28,15 @@ def balance_function(key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterato
     total, last_ts, last_txn, seq, seen_ids, seen_ts = (state.get if state.exists
                                                         else (0, -1, "", 0, [], []))
     wm_us = max(state.getCurrentWatermarkMs(), 0) * 1000
+    behind = new["ts_us"] < wm_us
+    if behind.any():
+        late = new[behind]
+        yield pd.DataFrame({
+            "account_id": [key[0]] * len(late), "owner": late["owner"].tolist(),
+            "account_type": late["account_type"].tolist(), "txn_id": late["txn_id"].tolist(),
+            "ts_us": late["ts_us"].to_numpy(np.int64), "balance_c": [None] * len(late), "seq": [-1] * len(late),
+            "state_balance_c": [None] * len(late), "state_ts_us": [None] * len(late), "late": [True] * len(late)})
+        new = new[~behind]
     new = new.sort_values(["msg_us", "msg_partition", "msg_offset"]).drop_duplicates("txn_id", keep="first")
     new = new[~new["txn_id"].isin(set(seen_ids))].sort_values(["ts_us", "txn_id"])
     if new.empty:
@@ -49,6 +59,7 @@ def balance_function(key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterato
         "balance_c": (base + running) if has_opening else [None] * n,
         "seq": np.arange(seq, seq + n, dtype=np.int64),
         "state_balance_c": [base + total if has_opening else None] * n, "state_ts_us": [last_ts] * n,
+        "late": [False] * n,
     })
     state.update((total, last_ts, last_txn, seq + n, [i for i, _ in keep], [t for _, t in keep]))
     yield out

@@ -120,3 +120,9 @@ def rows_dropped_by_watermark(query: StreamingQuery) -> int:
             total += int(op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict)
                          else op.numRowsDroppedByWatermark)
     return total
+
+
+def console_sink(df: DataFrame, output_mode: str = "append", rows: int = 20) -> StreamingQuery:
+    """Print each micro-batch to the driver's standard output, for debugging a stream."""
+    return (df.writeStream.format("console").outputMode(output_mode).option("truncate", "false")
+            .option("numRows", rows).start())

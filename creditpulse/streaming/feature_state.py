@@ -3,7 +3,9 @@
 State keeps the customer's recent transactions as sorted arrays of epoch ms,
 txn_id and integer measures (cents, counts, score hundredths).  Every call:
 
-1. merges the new rows, skipping txn_ids already held (first delivery wins);
+1. sets aside rows behind the watermark as ``late`` (they are not merged:
+   vectors that covered their time were already settled), then merges the
+   rest, skipping txn_ids already held (first delivery wins);
 2. emits an ``event`` vector for each new row and re-emits held rows whose
    window a new row entered, so upserting by txn_id converges to batch;
 3. emits ``expiry`` vectors at t + W for event times t once the watermark
@@ -116,8 +118,15 @@ def step(customer: str, new: dict[str, np.ndarray], stored: tuple | None, waterm
          ) -> tuple[list[dict], tuple | None, int | None]:
     """One call of the state function: (output column dicts, new state or None to remove, next timeout)."""
     st = FeatureState(stored)
-    added = st.merge(new)
     out: list[dict] = []
+    if watermark_ms > 0 and len(new["timestamp_ms"]):
+        behind = new["timestamp_ms"] < watermark_ms
+        if behind.any():
+            zeros = {k: np.zeros(int(behind.sum()), dtype=np.int64) for k in MEASURE_NAMES}
+            zeros.update(total=zeros["atm"], avg_c=zeros["atm"])
+            out.append(_frame(customer, "late", new["txn_id"][behind], new["timestamp_ms"][behind], -1, zeros))
+            new = {c: v[~behind] for c, v in new.items()}
+    added = st.merge(new)
     cums = st.cums()
     if len(added):
         lo, hi = int(added.min()), int(added.max()) + window_ms

@@ -86,12 +86,21 @@ def read_rejected(spark: SparkSession, out_dir: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class FeatureStreamSpec:
-    """Watermark delay on txn_timestamp and the feature window."""
+    """Watermark delay on txn_timestamp and the feature window.
 
-    watermark_delay: str = "4 days"
+    The live job runs with a 60-second delay; a replay of a topic whose
+    records arrive up to days late needs a delay at least that long, or the
+    late rows are dropped (and counted) and left to the batch backfill.
+    """
+
+    watermark_delay: str = "60 seconds"
     window_ms: int = WINDOW_MS
 
 
+# Delay for replaying the stored topic, whose records arrive at most about three days late.
+REPLAY_WATERMARK_DELAY = "4 days"
+
+
 def _state_input(messages: DataFrame, lookup: DataFrame) -> DataFrame:
     decoded = TX.decode_messages(messages).filter(F.col("reason").isNull())
     enriched = TX.enrich_merchant_risk(decoded, lookup)
@@ -137,12 +146,14 @@ def feature_engineering(messages: DataFrame, merchant_risk: DataFrame, customers
     emitted = state_in.groupBy("customer_id").applyInPandasWithState(
         feature_state.make_state_function(spec.window_ms), feature_state.OUTPUT_SCHEMA,
         feature_state.STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-    sinks = {k: BatchSink(spark, f"{out_dir}/{k}") for k in ("events", "expiry", "store", "scores")}
+    sinks = {k: BatchSink(spark, f"{out_dir}/{k}") for k in ("events", "expiry", "store", "scores", "late")}
     salary_days = customers.select("customer_id", "expected_salary_day").cache()
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         vectors = vector_from_state_output(batch).persist()
         sinks["events"].write(vectors.filter(F.col("kind") == "event"), batch_id)
+        sinks["late"].write(vectors.filter(F.col("kind") == "late").select("customer_id", "txn_id", "timestamp_ms"),
+                            batch_id)
         sinks["expiry"].write(vectors.filter(F.col("kind") == "expiry"), batch_id)
         settled = vectors.filter(F.col("kind").isin("expiry", "final")).withColumn(
             "_expiry", (F.col("kind") == "expiry").cast("int"))
@@ -191,13 +202,24 @@ def read_scores(spark: SparkSession, out_dir: str) -> DataFrame:
     return best.select("customer_id", "scored_at", "risk_probability", "credit_score", "risk_tier")
 
 
+def read_late(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Transactions the job set aside as behind the watermark, for the batch backfill."""
+    return BatchSink(spark, f"{out_dir}/late").read().dropDuplicates(["txn_id"]).drop("batch")
+
+
+def late_row_count(spark: SparkSession, out_dir: str) -> int:
+    """Rows dropped as late: Spark's own count is blind to rows a group-state function sets aside."""
+    return read_late(spark, out_dir).count()
+
+
 def store_hashes(spark: SparkSession, out_dir: str) -> DataFrame:
     return R.online_feature_hashes(read_store(spark, out_dir))
 
 
 # ---------------------------------------------------------------- account balances
 
-def account_balances(messages: DataFrame, accounts: DataFrame, out_dir: str, watermark_delay: str = "4 days"):
+def account_balances(messages: DataFrame, accounts: DataFrame, out_dir: str,
+                     watermark_delay: str = REPLAY_WATERMARK_DELAY):
     """Running balance per account from the transaction stream, with one balance message per transaction."""
     spark = messages.sparkSession
     decoded = TX.decode_messages(messages).filter(F.col("reason").isNull())
@@ -222,7 +244,7 @@ def account_balances(messages: DataFrame, accounts: DataFrame, out_dir: str, wat
 
 def read_balance_messages(spark: SparkSession, out_dir: str) -> DataFrame:
     """Balance update messages keyed by customer, one per transaction (the latest emission)."""
-    rows = BatchSink(spark, f"{out_dir}/balances").newest(["account_id", "txn_id"], ["seq"])
+    rows = BatchSink(spark, f"{out_dir}/balances").newest(["account_id", "txn_id"], ["seq"]).filter(~F.col("late"))
     value = F.to_json(F.struct("account_id", F.col("owner").alias("customer_id"), "account_type",
                                _balance("balance_c").alias("balance"),
                                F.timestamp_micros("ts_us").alias("updated_at")))
@@ -231,7 +253,10 @@ def read_balance_messages(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def read_account_state(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per account: the balance after every transaction, at the last one by (txn_timestamp, txn_id)."""
-    rows = BatchSink(spark, f"{out_dir}/balances").newest(["account_id"], ["seq"])
+    rows = (BatchSink(spark, f"{out_dir}/balances").read().filter(~F.col("late"))
+            .groupBy("account_id").agg(F.max_by(F.struct("owner", "state_balance_c", "state_ts_us"),
+                                                F.struct("seq", "batch")).alias("_s"))
+            .select("account_id", "_s.*"))
     return rows.select("account_id", F.col("owner").alias("customer_id"), _balance("state_balance_c").alias("balance"),
                        F.timestamp_micros("state_ts_us").alias("updated_at"))
 

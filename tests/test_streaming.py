@@ -40,10 +40,11 @@ def test_feature_stream_converges_to_batch(spark, sf001, tmp_path):
     src, out = str(tmp_path / "topic"), str(tmp_path / "out")
     t = Tables(spark, sf001)
     _replay(sf001, "txn_messages", src, 8, MSG_ORDER, 0, 4)
-    q1 = SJ.feature_engineering(folder_stream(spark, src, "txn_messages", 1), t.merchant_risk, t.customers, out)
+    spec = SJ.FeatureStreamSpec(watermark_delay=SJ.REPLAY_WATERMARK_DELAY)
+    q1 = SJ.feature_engineering(folder_stream(spark, src, "txn_messages", 1), t.merchant_risk, t.customers, out, spec)
     _replay(sf001, "txn_messages", src, 8, MSG_ORDER, 4, 8)
-    q2 = SJ.feature_engineering(folder_stream(spark, src, "txn_messages", 1), t.merchant_risk, t.customers, out)
-    assert rows_dropped_by_watermark(q1) + rows_dropped_by_watermark(q2) == 0
+    q2 = SJ.feature_engineering(folder_stream(spark, src, "txn_messages", 1), t.merchant_risk, t.customers, out, spec)
+    assert rows_dropped_by_watermark(q1) + rows_dropped_by_watermark(q2) + SJ.late_row_count(spark, out) == 0
 
     flagged = PT.flagged(spark, sf001).cache()
     assert spark_rows(SJ.read_event_vectors(spark, out)) == spark_rows(R.rolling_features(flagged))
@@ -125,3 +126,15 @@ def test_outbox_relay_writes_each_event_once(spark, sf001, tmp_path):
     topics = [n for b in os.listdir(os.path.join(out, "topics")) if b.startswith("batch=")
               for n in os.listdir(os.path.join(out, "topics", b)) if n.startswith("topic=")]
     assert "topic=outbox.event.Customer" in topics
+
+
+def test_short_watermark_drops_and_counts_late_rows(spark, data_root, tmp_path):
+    base = os.path.join(data_root, "sf0.001")
+    src, out = str(tmp_path / "topic"), str(tmp_path / "out")
+    t = Tables(spark, base)
+    _replay(base, "txn_messages", src, 4, MSG_ORDER, 0, 4)
+    q = SJ.feature_engineering(folder_stream(spark, src, "txn_messages", 1), t.merchant_risk, t.customers, out)
+    dropped = SJ.late_row_count(spark, out) + rows_dropped_by_watermark(q)
+    kept = SJ.read_event_vectors(spark, out).count()
+    assert dropped > 0
+    assert kept + dropped == PT.parse_transactions(spark, base).count()
