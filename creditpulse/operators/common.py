@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 
 def reusable(df: DataFrame) -> DataFrame:
-    """Cut the lineage of an intermediate that a plan reads more than once.
+    """Materialize an intermediate that a plan reads more than once, and cut its lineage.
 
-    Written with ``checkpoint()`` to the shared folder the session names in
-    ``spark.checkpoint.dir``, so the raw input is decoded once and the
+    The rows are written once as a Parquet table under the shared folder the
+    session names in ``spark.checkpoint.dir`` and read back, so the raw input
+    is decoded once, each reader scans only the columns it needs, and the
     result survives lost executors.  Without that setting, or for a stream,
     the frame is returned as it is and is recomputed per use.
     """
     if df.isStreaming:
         return df
     spark = df.sparkSession
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            return df
-        sc.setCheckpointDir(folder)
-    return df.checkpoint(eager=True)
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        return df
+    path = f"{folder.rstrip('/')}/reuse-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -28,13 +28,14 @@ def cumulative_at(rows: DataFrame, key: str, time_col: str, measures: list[str],
     any tag columns.  Returns the probe rows with, per measure, the sum over
     the key's events whose time is <= the probe's time.
 
-    Built from one input, so the plan reads its source once: a window per
+    ``rows`` is read twice, so callers pass rows derived from a
+    ``reusable`` frame; then the source is decoded once.  A window per
     (key, bucket) gives local running totals (a range frame, so events at
     the probe's time count), and a combining aggregate gives bucket totals
     whose exclusive prefix per key is added back.
     """
     tags = [c for c in rows.columns if c not in (key, time_col, "_probe", *measures)]
-    bucketed = reusable(rows.withColumn("_bucket", F.floor(F.col(time_col) / F.lit(bucket_ms)).cast("long")))
+    bucketed = rows.withColumn("_bucket", F.floor(F.col(time_col) / F.lit(bucket_ms)).cast("long"))
 
     local_w = (Window.partitionBy(key, "_bucket").orderBy(time_col)
                .rangeBetween(Window.unboundedPreceding, Window.currentRow))

@@ -88,7 +88,7 @@ def _window_difference(rows: DataFrame, spec: RollingSpec) -> DataFrame:
 
 def rolling_features(flagged: DataFrame, spec: RollingSpec = ROLLING) -> DataFrame:
     """One vector per transaction over [t - W, t], both ends inclusive."""
-    m = event_measures(flagged)
+    m = reusable(event_measures(flagged))
     t = F.col("timestamp_ms")
     rows = _with_probes(m, [(t, 1), (t - F.lit(spec.window_ms + 1), -1)], F.col("txn_id"))
     out = _window_difference(rows, spec)
@@ -97,7 +97,7 @@ def rolling_features(flagged: DataFrame, spec: RollingSpec = ROLLING) -> DataFra
 
 def expiry_features(flagged: DataFrame, spec: RollingSpec = ROLLING) -> DataFrame:
     """One vector per customer and distinct event time t, at T = t + W over (T - W, T]."""
-    m = event_measures(flagged)
+    m = reusable(event_measures(flagged))
     t = F.col("timestamp_ms")
     rows = _with_probes(m, [(t + F.lit(spec.window_ms), 1), (t, -1)], t)
     out = _window_difference(rows, spec)
