@@ -41,17 +41,21 @@ def table_violations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def table_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows of each input table."""
     t = Tables(spark, base_dir)
     return Q.row_counts({name: t[name] for name in COUNTED_TABLES})
 
 
 def distinct_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The distinct customer ids of the bank."""
     return Q.distinct_values(Tables(spark, base_dir).customers, "customer_id")
 
 
 def preview_rows(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
+    """A handful of unchanged customer rows for inspection."""
     return Q.preview(Tables(spark, base_dir).customers, n)
 
 
 def word_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Token counts over document texts with the simple tokenizer."""
     return count_words(Tables(spark, base_dir).documents, "text")

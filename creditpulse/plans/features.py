@@ -20,12 +20,14 @@ def _flagged(t: Tables) -> DataFrame:
 
 
 def nightly_batch_features(spark: SparkSession, base_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The three nightly features of every customer at as_of."""
     t = Tables(spark, base_dir)
     return N.nightly_batch_features(t.customers, _flagged(t), as_of)
 
 
 def utility_payment_avg_delay(spark: SparkSession, base_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
                               due_day: int = 5) -> DataFrame:
+    """Mean monthly delay of the first utility payment after the due day."""
     from creditpulse.config import NightlyRules
     t = Tables(spark, base_dir)
     return N.utility_payment_avg_delay(t.customers, TX.parse_transactions(t.txn_messages), as_of,
@@ -33,6 +35,7 @@ def utility_payment_avg_delay(spark: SparkSession, base_dir: str, as_of: dt.date
 
 
 def discretionary_spend_trend(spark: SparkSession, base_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """This period's discretionary spend over the previous period's, per customer."""
     t = Tables(spark, base_dir)
     return N.discretionary_spend_trend(t.customers, _flagged(t), as_of)
 
@@ -73,11 +76,13 @@ def daily_refresh_series(spark: SparkSession, base_dir: str,
 
 
 def feature_freshness(spark: SparkSession, base_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Customers per view with fresh, stale or no features at a time."""
     t = Tables(spark, base_dir)
     return ST.feature_freshness(t.feature_history, t.customers, as_of)
 
 
 def lookup_online_features(spark: SparkSession, base_dir: str, end: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The seven scoring features of every customer from the online store."""
     t = Tables(spark, base_dir)
     return ST.lookup_online_features(ST.materialize(t.feature_history, end), t.customers)
 
@@ -85,6 +90,7 @@ def lookup_online_features(spark: SparkSession, base_dir: str, end: dt.datetime
 def point_in_time_features(spark: SparkSession, base_dir: str,
                            first: dt.datetime = dt.datetime(2024, 1, 1, tzinfo=UTC), probes: int = 13,
                            step_days: int = 7) -> DataFrame:
+    """Training-set rows: per customer and weekly probe, the features known then."""
     t = Tables(spark, base_dir)
     instants = [first + dt.timedelta(days=step_days * k) for k in range(probes)]
     return ST.point_in_time_features(t.feature_history, t.customers, instants)

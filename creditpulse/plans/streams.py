@@ -23,6 +23,7 @@ def _features(spark: SparkSession, base_dir: str) -> str:
 
 
 def stream_enriched_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parse and enrich the topic as a stream; the sink holds each txn_id once, rejects apart."""
     out = work_dir(spark, "enriched")
     SJ.enriched_transactions(table_stream(spark, base_dir, "txn_messages"), Tables(spark, base_dir).merchant_risk,
                              out)
@@ -30,18 +31,22 @@ def stream_enriched_transactions(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def stream_rolling_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keyed 7-day state emitting a vector per transaction; the sink keeps the latest per txn_id."""
     return SJ.read_event_vectors(spark, _features(spark, base_dir))
 
 
 def stream_feature_expiry(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Timer-driven vectors as transactions leave the window, emitted once the watermark passes."""
     return SJ.read_expiry_vectors(spark, _features(spark, base_dir))
 
 
 def stream_online_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The online store of settled vectors, newest time winning, exported as hashes."""
     return SJ.store_hashes(spark, _features(spark, base_dir))
 
 
 def stream_score_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each stored vector scored with the batch formula; newest vector per customer."""
     return SJ.read_scores(spark, _features(spark, base_dir))
 
 
@@ -51,36 +56,42 @@ def stream_feature_engineering(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_account_balances(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running balance per account from the transaction stream; the final state per account."""
     out = work_dir(spark, "balances")
     SJ.account_balances(table_stream(spark, base_dir, "txn_messages"), Tables(spark, base_dir).accounts, out)
     return SJ.read_account_state(spark, out)
 
 
 def stream_cdc_current_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The customer table kept from the change-log stream by upsert and delete."""
     out = work_dir(spark, "cdc")
     SJ.cdc_current_state(table_stream(spark, base_dir, "cdc_messages"), out)
     return SJ.read_cdc_state(spark, out)
 
 
 def stream_customers_created_30s(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Net creations per 30-second event-time window, 5-second watermark, append mode."""
     out = work_dir(spark, "created")
     SJ.customers_created_30s(table_stream(spark, base_dir, "cdc_messages"), out)
     return SJ.read_created_windows(spark, out)
 
 
 def stream_customers_per_minute(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Signups per processing-time minute from a stream of new customers."""
     out = work_dir(spark, "per-minute")
     SJ.customers_per_minute(table_stream(spark, base_dir, "app_customers"), out)
     return SJ.read_minutes(spark, out)
 
 
 def stream_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running word totals over a stream of document files."""
     out = work_dir(spark, "words")
     SJ.word_count(table_stream(spark, base_dir, "documents"), out)
     return SJ.read_word_totals(spark, out)
 
 
 def stream_route_outbox(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Outbox rows relayed to topic folders continuously, each event once."""
     out = work_dir(spark, "outbox")
     SJ.route_outbox(table_stream(spark, base_dir, "outbox"), out)
     return SJ.read_routed(spark, out)

@@ -24,54 +24,66 @@ FLAG_INPUTS = ("customer_id", "txn_id", "timestamp_ms", "amount", "merchant_risk
 
 
 def flagged(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accepted, enriched transactions with the five predicate flags and epoch ms."""
     t = Tables(spark, base_dir)
     return TX.flagged_transactions(t.txn_messages, t.merchant_risk)
 
 
 def parse_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed transactions from the raw topic, one per txn_id (earliest delivery wins)."""
     return TX.parse_transactions(Tables(spark, base_dir).txn_messages)
 
 
 def rejected_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarantine: topic records that cannot be accepted, with the first reason and the raw value."""
     return TX.rejected_transactions(Tables(spark, base_dir).txn_messages)
 
 
 def enrich_merchant_risk(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accepted transactions with the merchant risk score and category of their code."""
     t = Tables(spark, base_dir)
     return TX.enrich_merchant_risk(TX.parse_transactions(t.txn_messages), t.merchant_risk).select(
         *TX.ENRICHED_COLUMNS)
 
 
 def transaction_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five predicates behind the rolling features, per accepted transaction."""
     return flagged(spark, base_dir).select(*TX.FLAG_COLUMNS)
 
 
 def keyed_json_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accepted transactions as JSON messages keyed by customer, ready for a topic."""
     return TX.keyed_json_messages(parse_transactions(spark, base_dir))
 
 
 def rolling_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The seven 7-day features at every accepted transaction."""
     return R.rolling_features(flagged(spark, base_dir))
 
 
 def expiry_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The seven features when each transaction time leaves the 7-day window."""
     return R.expiry_features(flagged(spark, base_dir))
 
 
 def feature_snapshot(spark: SparkSession, base_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The seven features of every customer at one instant."""
     return R.feature_snapshot(flagged(spark, base_dir), Tables(spark, base_dir).customers, as_of)
 
 
 def daily_feature_panel(spark: SparkSession, base_dir: str, first_day: dt.date = dt.date(2024, 1, 8),
                         last_day: dt.date = dt.date(2024, 4, 1)) -> DataFrame:
+    """The seven features of every customer at every midnight of a period."""
     return R.daily_feature_panel(flagged(spark, base_dir), Tables(spark, base_dir).customers, first_day, last_day)
 
 
 def latest_features(spark: SparkSession, base_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Each customer's newest event or expiry vector at a given time."""
     return R.latest_features_at(flagged(spark, base_dir), as_of)
 
 
 def online_feature_hashes(spark: SparkSession, base_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The latest vectors as key-value hashes of nine string fields."""
     return R.online_feature_hashes(latest_features(spark, base_dir, as_of))
 
 
@@ -89,11 +101,13 @@ def backfill_feature_history(spark: SparkSession, base_dir: str,
 
 
 def risk_tier_as_of(spark: SparkSession, base_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Each customer's rule score and tier at one date, from the raw topic."""
     t = Tables(spark, base_dir)
     return SC.risk_tier_as_of(flagged(spark, base_dir), t.customers, as_of).select(*SC.RISK_TIER_COLUMNS)
 
 
 def tier_counts_by_region(spark: SparkSession, base_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Customers and mean probability per region and tier at a date."""
     t = Tables(spark, base_dir)
     tiers = SC.risk_tier_as_of(flagged(spark, base_dir), t.customers, as_of, extra=("region",))
     return SC.tier_counts_by_region(tiers)
@@ -102,6 +116,7 @@ def tier_counts_by_region(spark: SparkSession, base_dir: str, as_of: dt.datetime
 def tier_transitions(spark: SparkSession, base_dir: str,
                      from_date: dt.datetime = dt.datetime(2024, 2, 15, tzinfo=UTC),
                      to_date: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Customers moving between tiers from one date to another."""
     t = Tables(spark, base_dir)
     f = reusable(flagged(spark, base_dir).select(*FLAG_INPUTS))
     return SC.tier_transitions(SC.risk_tier_as_of(f, t.customers, from_date),
@@ -110,6 +125,7 @@ def tier_transitions(spark: SparkSession, base_dir: str,
 
 def top_risk_customers(spark: SparkSession, base_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
                        k: int = 100) -> DataFrame:
+    """The k customers with the highest probability at a date, ranked."""
     t = Tables(spark, base_dir)
     return SC.top_risk_customers(SC.risk_tier_as_of(flagged(spark, base_dir), t.customers, as_of), k)
 
