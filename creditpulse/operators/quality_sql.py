@@ -23,9 +23,9 @@ UNION ALL SELECT 'transactions', 'not_null', 'txn_type', count(*) FILTER (WHERE
 UNION ALL SELECT 'transactions', 'not_null', 'amount', count(*) FILTER (WHERE NOT has_amount) FROM txn
 UNION ALL SELECT 'transactions', 'not_null', 'direction', count(*) FILTER (WHERE direction IS NULL) FROM txn
 UNION ALL SELECT 'transactions', 'not_null', 'txn_timestamp', count(*) FILTER (WHERE NOT has_ts) FROM txn
-UNION ALL SELECT 'customers', 'duplicate_key', 'customer_id', coalesce(sum(n), 0) FROM dup_c
-UNION ALL SELECT 'accounts', 'duplicate_key', 'account_id', coalesce(sum(n), 0) FROM dup_a
-UNION ALL SELECT 'transactions', 'duplicate_key', 'txn_id', coalesce(sum(n), 0) FROM dup_t
+UNION ALL SELECT 'customers', 'duplicate_key', 'customer_id', CAST(coalesce(sum(n), 0) AS BIGINT) FROM dup_c
+UNION ALL SELECT 'accounts', 'duplicate_key', 'account_id', CAST(coalesce(sum(n), 0) AS BIGINT) FROM dup_a
+UNION ALL SELECT 'transactions', 'duplicate_key', 'txn_id', CAST(coalesce(sum(n), 0) AS BIGINT) FROM dup_t
 UNION ALL SELECT 'accounts', 'foreign_key', 'customer_id', count(*) FROM accounts
   WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM customers WHERE customer_id IS NOT NULL)
 UNION ALL SELECT 'transactions', 'foreign_key', 'customer_id', count(*) FROM txn
