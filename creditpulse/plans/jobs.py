@@ -49,16 +49,16 @@ class FeatureHistory:
                 if n.startswith("run=") and fs.committed(self.spark, f"{self.path}/{n}")]
 
     def read(self) -> DataFrame:
+        """The base table and every committed run, in one scan of the run folders."""
         cols = TABLES["feature_history"].fieldNames()
         parts = [] if self.base is None else [self.base.select(*cols)]
-        for run in self.runs():
-            parts.append(self.spark.read.schema(TABLES["feature_history"]).parquet(f"{self.path}/run={run}"))
+        if self.runs():
+            runs = (self.spark.read.option("basePath", self.path).schema(TABLES["feature_history"])
+                    .parquet(f"{self.path}/run=*"))
+            parts.append(runs.select(*cols))
         if not parts:
             return self.spark.createDataFrame([], TABLES["feature_history"])
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
 
 class OnlineStore:

@@ -84,17 +84,17 @@ class BatchSink:
                 if n.startswith("batch=") and fs.committed(self.spark, f"{self.path}/{n}")]
 
     def read(self, schema=None) -> DataFrame:
-        """All committed batches, with ``batch`` (the micro-batch id) as a column."""
-        parts = []
-        for n in self.batches():
-            reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-            parts.append(reader.parquet(f"{self.path}/{n}").withColumn("batch", F.lit(int(n.split("=")[1]))))
-        if not parts:
+        """All committed batches in one scan, with ``batch`` (the micro-batch id) as a column.
+
+        A batch folder becomes visible when its write commits; a replayed
+        batch replaces its folder, so no row is read twice.
+        """
+        if not self.batches():
             raise FileNotFoundError(f"no committed batches in {self.path}")
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p, allowMissingColumns=True)
-        return out
+        reader = self.spark.read.option("basePath", self.path)
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(f"{self.path}/batch=*").withColumn("batch", F.col("batch").cast("long"))
 
     def newest(self, keys: list[str], order: list[Column | str], schema=None) -> DataFrame:
         """One row per key: the greatest by ``order`` (later batches win ties)."""

@@ -76,3 +76,19 @@ def test_query_matches_reference_sql_on_odd_rows(spark, data_root, name):
     if not os.path.exists(odd):
         pytest.skip("no odd-row tables next to the data folder")
     assert_same(QUERIES[name](spark, odd), duck(odd), REFERENCE_SQL[name])
+
+
+DUCK_TO_SPARK = {"VARCHAR": "string", "BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double",
+                 "BOOLEAN": "boolean", "TIMESTAMP WITH TIME ZONE": "timestamp", "DATE": "date",
+                 "MAP(VARCHAR, VARCHAR)": "map<string,string>"}
+
+
+def test_statements_state_the_same_columns_and_types(spark, data_root):
+    import os
+    base = os.path.join(data_root, "sf0.001")
+    con = duck(base)
+    for name, sql in REFERENCE_SQL.items():
+        rel = con.sql(sql)
+        want = [(c, DUCK_TO_SPARK.get(str(t), str(t).lower().replace(" ", ""))) for c, t in zip(rel.columns, rel.types)]
+        got = [(f.name, f.dataType.simpleString()) for f in QUERIES[name](spark, base).schema.fields]
+        assert got == want, name
