@@ -41,3 +41,10 @@ def to_millis(value: dt.datetime) -> int:
 def ts_literal(value: dt.datetime) -> Column:
     """A timestamp literal that does not depend on the session zone."""
     return F.timestamp_micros(F.lit(to_millis(value) * 1000))
+
+
+def utc(value: dt.datetime) -> dt.datetime:
+    """The same instant in UTC (naive values are read as UTC)."""
+    if value.tzinfo is None:
+        return value.replace(tzinfo=dt.timezone.utc)
+    return value.astimezone(dt.timezone.utc)

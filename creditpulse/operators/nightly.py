@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from creditpulse.config import FLAGS, NIGHTLY, NightlyRules
 from creditpulse.functions.scoring import salary_delay_days
 from creditpulse.operators.common import reusable
-from creditpulse.functions.timecols import from_millis, to_millis, ts_literal
+from creditpulse.functions.timecols import from_millis, to_millis, ts_literal, utc
 
 BATCH_FEATURE_COLUMNS = ("customer_id", "feature_timestamp", "salary_delay_days",
                          "utility_payment_avg_delay_days", "discretionary_spend_trend")
@@ -80,7 +80,7 @@ def nightly_batch_features(customers: DataFrame, flagged: DataFrame, as_of: dt.d
     instants = as_of if isinstance(as_of, list) else [as_of]
     flagged = reusable(flagged.select("customer_id", "txn_timestamp", "amount", "direction", "status",
                                       "merchant_category_code", "discretionary"))
-    day_of = {to_millis(t): t.day for t in instants}
+    day_of = {to_millis(t): utc(t).day for t in instants}
     day = None
     for ms, d in day_of.items():
         day = F.when(F.col("_at") == ms, F.lit(d)) if day is None else day.when(F.col("_at") == ms, F.lit(d))

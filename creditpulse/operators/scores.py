@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from creditpulse.config import ROLLING, SCORE, RollingSpec, ScoreRules
 from creditpulse.functions import scoring as S
-from creditpulse.functions.timecols import ts_literal
+from creditpulse.functions.timecols import ts_literal, utc
 from creditpulse.operators.rolling import feature_snapshot
 from creditpulse.schemas import FEATURE_VECTOR_COLUMNS
 
@@ -28,7 +28,7 @@ def risk_tier_as_of(flagged: DataFrame, customers: DataFrame, as_of: dt.datetime
                     spec: RollingSpec = ROLLING, rules: ScoreRules = SCORE, extra: tuple[str, ...] = ()) -> DataFrame:
     """Each customer's score at one date, from the 7-day snapshot and the salary calendar."""
     snap = feature_snapshot(flagged, customers, as_of, spec, extra=("expected_salary_day",) + extra)
-    delay = S.salary_delay_days(F.lit(as_of.day), "expected_salary_day").alias("salary_delay_days")
+    delay = S.salary_delay_days(F.lit(utc(as_of).day), "expected_salary_day").alias("salary_delay_days")
     base = snap.select("customer_id", *FEATURE_VECTOR_COLUMNS, delay, *extra)
     return with_scores(base, rules)
 
