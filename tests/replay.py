@@ -29,3 +29,14 @@ def write_chunks(table_path: str, folder: str, n: int, order: list[str], first:
 
 def table(table_path: str) -> pa.Table:
     return pq.read_table(table_path)
+
+
+def write_frame_chunks(pdf, schema_of: str, folder: str, n: int, first: int = 0, last: int | None = None) -> None:
+    """Write a pandas frame, in its row order and with the schema of file ``schema_of``, as n files."""
+    t = pa.Table.from_pandas(pdf, preserve_index=False).cast(pq.read_schema(schema_of))
+    size = -(-t.num_rows // n)
+    os.makedirs(folder, exist_ok=True)
+    for i in range(first, n if last is None else last):
+        path = os.path.join(folder, f"part-{i:05d}.parquet")
+        pq.write_table(t.slice(i * size, size), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))

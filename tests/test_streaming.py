@@ -138,3 +138,26 @@ def test_short_watermark_drops_and_counts_late_rows(spark, data_root, tmp_path):
     kept = SJ.read_event_vectors(spark, out).count()
     assert dropped > 0
     assert kept + dropped == PT.parse_transactions(spark, base).count()
+
+
+def test_feature_stream_ignores_arrival_order_within_the_watermark(spark, data_root, tmp_path):
+    from creditpulse.operators import transactions as TX
+    from replay import write_frame_chunks
+    base = os.path.join(data_root, "sf0.001")
+    src, out = str(tmp_path / "topic"), str(tmp_path / "out")
+    t = Tables(spark, base)
+    decoded = TX.decode_messages(t.txn_messages)
+    block = F.floor(F.unix_millis(F.coalesce("txn_timestamp", "msg_timestamp")) / F.lit(2 * DAY_MS))
+    # Shuffled inside two-day blocks of event time: arrival disorder stays under the 4-day delay.
+    shuffled = (decoded.withColumn("_block", block).withColumn("_mix", F.xxhash64("msg_offset", "msg_partition"))
+                .orderBy("_block", "_mix").select("msg_partition", "msg_offset", F.lit(None).cast("string")
+                                                   .alias("msg_key"), "msg_value", "msg_timestamp"))
+    pdf = shuffled.toPandas()
+    spec = SJ.FeatureStreamSpec(watermark_delay=SJ.REPLAY_WATERMARK_DELAY)
+    topic = os.path.join(base, "txn_messages.parquet")
+    write_frame_chunks(pdf, topic, src, 6, 0, 3)
+    SJ.feature_engineering(folder_stream(spark, src, "txn_messages", 1), t.merchant_risk, t.customers, out, spec)
+    write_frame_chunks(pdf, topic, src, 6, 3, 6)
+    SJ.feature_engineering(folder_stream(spark, src, "txn_messages", 1), t.merchant_risk, t.customers, out, spec)
+    assert SJ.late_row_count(spark, out) == 0
+    assert spark_rows(SJ.read_event_vectors(spark, out)) == spark_rows(PT.rolling_features(spark, base))
