@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditpulse.operators import quality as Q
+from creditpulse.operators.common import reusable
 from creditpulse.operators import transactions as TX
 from creditpulse.operators.words import word_count as count_words
 from creditpulse.schemas import TABLES
@@ -22,9 +23,10 @@ def table_violations(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     customers = Q.conform_table(t.customers, TABLES["customers"].fieldNames())
     accounts = Q.conform_table(t.accounts, TABLES["accounts"].fieldNames())
-    txns = TX.json_object_records(t.txn_messages).select(
-        "*", F.when(F.col("amount_present"), F.lit(1)).alias("amount"),
-        F.when(F.col("timestamp_present"), F.lit(1)).alias("txn_timestamp"))
+    txns = reusable(TX.json_object_records(t.txn_messages).select(
+        "txn_id", "customer_id", "account_id", "txn_type", "direction", "currency", "status",
+        F.when(F.col("amount_present"), F.lit(1)).alias("amount"),
+        F.when(F.col("timestamp_present"), F.lit(1)).alias("txn_timestamp")))
     txns = Q.conform_table(txns, ["currency", "status"])
     parts = [
         Q.not_null_counts(customers, "customers", ["name"]),
