@@ -4,7 +4,6 @@ import datetime as dt
 import json
 import os
 
-from pyspark.sql import functions as F
 
 from creditpulse.plans import changes as PC
 from creditpulse.plans import features as PF
@@ -112,4 +111,3 @@ def test_direct_latest_vector_equals_full_series(spark, sf001):
         series = R.latest_features(R.rolling_features(f), R.expiry_features(f), as_of)
         assert spark_rows(direct) == spark_rows(series), as_of
     f.unpersist()
-    assert F is not None

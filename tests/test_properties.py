@@ -5,7 +5,6 @@ from decimal import Decimal
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 import brute
 from builders import T0, merchant_risk, messages, txn_json
@@ -91,4 +90,3 @@ def test_results_ignore_partitioning(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert base == again
-    assert F is not None
