@@ -83,18 +83,45 @@ class BatchSink:
         return [n for n in fs.child_names(self.spark, self.path)
                 if n.startswith("batch=") and fs.committed(self.spark, f"{self.path}/{n}")]
 
+    def compactions(self) -> list[int]:
+        """Batch ids up to which a compacted snapshot was written, oldest first."""
+        return sorted(int(n.split("=")[1]) for n in fs.child_names(self.spark, self.path)
+                      if n.startswith("compacted=") and fs.committed(self.spark, f"{self.path}/{n}"))
+
     def read(self, schema=None) -> DataFrame:
-        """All committed batches in one scan, with ``batch`` (the micro-batch id) as a column.
+        """The newest compacted snapshot plus every committed batch after it, with ``batch`` as a column.
 
         A batch folder becomes visible when its write commits; a replayed
         batch replaces its folder, so no row is read twice.
         """
-        if not self.batches():
+        done = self.compactions()
+        upto = done[-1] if done else -1
+        newer = [n for n in self.batches() if int(n.split("=")[1]) > upto]
+        parts = []
+        if done:
+            reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+            parts.append(reader.parquet(f"{self.path}/compacted={upto:012d}").withColumn("batch", F.lit(upto)))
+        if newer:
+            reader = self.spark.read.option("basePath", self.path)
+            if schema is not None:
+                reader = reader.schema(schema)
+            paths = [f"{self.path}/{n}" for n in newer]
+            parts.append(reader.parquet(*paths).withColumn("batch", F.col("batch").cast("long")))
+        if not parts:
             raise FileNotFoundError(f"no committed batches in {self.path}")
-        reader = self.spark.read.option("basePath", self.path)
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(f"{self.path}/batch=*").withColumn("batch", F.col("batch").cast("long"))
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1], allowMissingColumns=True)
+
+    def compact(self, reduce) -> None:
+        """Write ``reduce(read())`` as the snapshot readers start from, so reads stop growing with the run.
+
+        ``reduce`` keeps the sink's per-key rule (first or newest per key) and
+        must keep the sink's columns; the micro-batch folders are left as they are.
+        """
+        batches = self.batches()
+        if not batches:
+            return
+        upto = int(batches[-1].split("=")[1])
+        reduce(self.read()).drop("batch").write.mode("overwrite").parquet(f"{self.path}/compacted={upto:012d}")
 
     def newest(self, keys: list[str], order: list[Column | str], schema=None) -> DataFrame:
         """One row per key: the greatest by ``order`` (later batches win ties)."""

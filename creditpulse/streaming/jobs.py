@@ -25,7 +25,7 @@ from creditpulse.operators import balances as B
 from creditpulse.operators import cdc as C
 from creditpulse.operators import rolling as R
 from creditpulse.operators import transactions as TX
-from creditpulse.schemas import FEATURE_VECTOR_COLUMNS, MONEY
+from creditpulse.schemas import FEATURE_VECTOR_COLUMNS, MONEY, TRANSACTION_COLUMNS
 from creditpulse.streaming import balance_state, feature_state
 from creditpulse.streaming.common import BatchSink, run_available
 
@@ -57,7 +57,8 @@ def enriched_transactions(messages: DataFrame, merchant_risk: DataFrame, out_dir
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         decoded = TX.decode_messages(batch).persist()
-        firsts = TX.dedupe_first_delivery(decoded.filter(F.col("reason").isNull()))
+        firsts = TX.dedupe_first_delivery(decoded.filter(F.col("reason").isNull())
+                                          .select(*TRANSACTION_COLUMNS, *TX.MESSAGE_ORDER))
         enriched = TX.enrich_merchant_risk(firsts, lookup)
         accepted_sink.write(enriched, batch_id)
         rejected_sink.write(decoded.filter(F.col("reason").isNotNull()).select(
@@ -67,13 +68,21 @@ def enriched_transactions(messages: DataFrame, merchant_risk: DataFrame, out_dir
     return run_available(messages.writeStream.foreachBatch(each_batch), f"{out_dir}/checkpoint")
 
 
+def _first_delivery(rows: DataFrame) -> DataFrame:
+    """One row per txn_id, the earliest by message position, in the sink's columns."""
+    cols = [c for c in rows.columns if c not in ("txn_id", "batch")]
+    first = F.min_by(F.struct(*cols), F.struct(*TX.MESSAGE_ORDER))
+    return rows.groupBy("txn_id").agg(first.alias("_f")).select("txn_id", *[F.col(f"_f.{c}").alias(c) for c in cols])
+
+
 def read_enriched(spark: SparkSession, out_dir: str) -> DataFrame:
     """The enriched sink: one row per txn_id, the earliest delivery across all batches."""
-    rows = BatchSink(spark, f"{out_dir}/accepted").read()
-    first = F.min_by(F.struct(*[c for c in TX.ENRICHED_COLUMNS if c != "txn_id"]), F.struct(*TX.MESSAGE_ORDER))
-    return rows.groupBy("txn_id").agg(first.alias("_f")).select(
-        "txn_id", *[F.col(f"_f.{c}").alias(c) for c in TX.ENRICHED_COLUMNS if c != "txn_id"]).select(
-        *TX.ENRICHED_COLUMNS)
+    return _first_delivery(BatchSink(spark, f"{out_dir}/accepted").read()).select(*TX.ENRICHED_COLUMNS)
+
+
+def compact_enriched(spark: SparkSession, out_dir: str) -> None:
+    """Fold the enriched sink's batches into one snapshot of first deliveries."""
+    BatchSink(spark, f"{out_dir}/accepted").compact(_first_delivery)
 
 
 def read_rejected(spark: SparkSession, out_dir: str) -> DataFrame:

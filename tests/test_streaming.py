@@ -30,9 +30,12 @@ def test_enriched_stream_equals_batch_across_restart(spark, data_root, tmp_path)
     lookup = Tables(spark, base).merchant_risk
     _replay(base, "txn_messages", src, 6, MSG_ORDER, 0, 3)
     SJ.enriched_transactions(folder_stream(spark, src, "txn_messages", 1), lookup, out)
+    SJ.compact_enriched(spark, out)
     _replay(base, "txn_messages", src, 6, MSG_ORDER, 3, 6)
     SJ.enriched_transactions(folder_stream(spark, src, "txn_messages", 1), lookup, out)
     assert spark_rows(SJ.read_enriched(spark, out)) == spark_rows(PT.enrich_merchant_risk(spark, base))
+    SJ.compact_enriched(spark, out)
+    assert spark_rows(SJ.read_enriched(spark, out)) == spark_rows(PT.enrich_merchant_risk(spark, base))
     assert spark_rows(SJ.read_rejected(spark, out)) == spark_rows(PT.rejected_transactions(spark, base))
 
 
