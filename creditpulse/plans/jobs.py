@@ -194,3 +194,28 @@ def seed_merchant_risk_job(spark: SparkSession, base_dir: str, lookup_dir: str)
 
 def score_history_rows(scores: DataFrame, as_of: dt.datetime, model_version: str) -> DataFrame:
     return SC.risk_score_rows(scores, as_of, model_version)
+
+
+def ingest_transactions_job(spark: SparkSession, base_dir: str, warehouse: str) -> None:
+    """Decode the topic once into flagged transactions partitioned by UTC date, plus the quarantine.
+
+    Reports can then read ``read_flagged`` and prune to the dates their
+    windows need.  Each run rewrites the partitions it produces.
+    """
+    t = Tables(spark, base_dir)
+    flagged = TX.flagged_transactions(t.txn_messages, t.merchant_risk)
+    (flagged.withColumn("txn_date", F.to_date("txn_timestamp")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("txn_date")
+     .parquet(os.path.join(warehouse, "transactions")))
+    TX.rejected_transactions(t.txn_messages).write.mode("overwrite").parquet(os.path.join(warehouse, "rejected"))
+
+
+def read_flagged(spark: SparkSession, warehouse: str, first_day: dt.date | None = None,
+                 last_day: dt.date | None = None) -> DataFrame:
+    """Flagged transactions from the ingested table, limited to a date range by partition pruning."""
+    df = spark.read.parquet(os.path.join(warehouse, "transactions"))
+    if first_day is not None:
+        df = df.filter(F.col("txn_date") >= F.lit(first_day))
+    if last_day is not None:
+        df = df.filter(F.col("txn_date") <= F.lit(last_day))
+    return df.drop("txn_date")

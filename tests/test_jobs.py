@@ -111,3 +111,18 @@ def test_direct_latest_vector_equals_full_series(spark, sf001):
         series = R.latest_features(R.rolling_features(f), R.expiry_features(f), as_of)
         assert spark_rows(direct) == spark_rows(series), as_of
     f.unpersist()
+
+
+def test_ingested_table_serves_the_same_features_with_pruning(spark, sf001, tmp_path):
+    from plan_text import formatted_plan
+    wh = str(tmp_path / "wh")
+    J.ingest_transactions_job(spark, sf001, wh)
+    flagged = J.read_flagged(spark, wh)
+    assert spark_rows(R.rolling_features(flagged)) == spark_rows(PT.rolling_features(spark, sf001))
+    week = J.read_flagged(spark, wh, dt.date(2024, 3, 7), dt.date(2024, 3, 15))
+    from creditpulse.sources.tables import Tables
+    snap = R.feature_snapshot(week, Tables(spark, sf001).customers, AS_OF)
+    assert spark_rows(snap) == spark_rows(PT.feature_snapshot(spark, sf001, AS_OF))
+    assert "PartitionFilters: [isnotnull(txn_date" in formatted_plan(snap)
+    J.ingest_transactions_job(spark, sf001, wh)
+    assert J.read_flagged(spark, wh).count() == PT.parse_transactions(spark, sf001).count()

@@ -3,12 +3,10 @@
 import pytest
 
 from creditpulse.plans import accounts, changes, checks, features, transactions
+from plan_text import formatted_plan
 
 
-def plan(df) -> str:
-    """The formatted physical plan, with every scan's filters and read schema in full."""
-    mode = df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
-    return df._jdf.queryExecution().explainString(mode)
+plan = formatted_plan
 
 
 BATCH = [transactions.parse_transactions, transactions.rolling_features, transactions.expiry_features,
