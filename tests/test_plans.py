@@ -53,3 +53,14 @@ def test_scans_read_only_needed_columns(spark, sf001):
     assert "msg_key" not in topic
     customers = _scan(plan(features.lookup_online_features(spark, sf001)), "customers")
     assert "ReadSchema: struct<customer_id:string>" in customers
+
+
+def test_rolling_window_is_split_by_customer_and_time_bucket(spark, sf001):
+    import re
+    text = plan(transactions.rolling_features(spark, sf001))
+    keys = re.findall(r"hashpartitioning\(([^)]*)\)", text)
+    window_keys = [k for k in keys if "_bucket" in k]
+    assert window_keys and all(k.startswith("customer_id") for k in window_keys)
+    # The only exchange on the customer alone carries the per-bucket totals (one row per bucket).
+    alone = [k for k in keys if re.fullmatch(r"customer_id#\d+, \d+", k)]
+    assert len(alone) <= 1
