@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditpulse.config import DEFAULT_AS_OF, UTC
+from creditpulse.config import DEFAULT_AS_OF, UTC, NightlyRules
 from creditpulse.operators import nightly as N
 from creditpulse.operators import scores as SC
 from creditpulse.operators import store as ST
@@ -28,7 +28,6 @@ def nightly_batch_features(spark: SparkSession, base_dir: str, as_of: dt.datetim
 def utility_payment_avg_delay(spark: SparkSession, base_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
                               due_day: int = 5) -> DataFrame:
     """Mean monthly delay of the first utility payment after the due day."""
-    from creditpulse.config import NightlyRules
     t = Tables(spark, base_dir)
     return N.utility_payment_avg_delay(t.customers, TX.parse_transactions(t.txn_messages), as_of,
                                        NightlyRules(due_day=due_day))
@@ -112,6 +111,7 @@ def append_risk_scores(spark: SparkSession, base_dir: str, as_of: dt.datetime =
 
 def risk_model_training(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit the learned early-warning score on point-in-time history and score every customer."""
+    # Imported here so that the other entry points do not load Spark ML.
     from creditpulse.operators.model import risk_model_scores
     scores, _ = risk_model_scores(point_in_time_features(spark, base_dir))
     return scores
