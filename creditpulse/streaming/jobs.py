@@ -155,15 +155,14 @@ def feature_engineering(messages: DataFrame, merchant_risk: DataFrame, customers
     emitted = state_in.groupBy("customer_id").applyInPandasWithState(
         feature_state.make_state_function(spec.window_ms), feature_state.OUTPUT_SCHEMA,
         feature_state.STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-    sinks = {k: BatchSink(spark, f"{out_dir}/{k}") for k in ("events", "expiry", "store", "scores", "late")}
+    sinks = {k: BatchSink(spark, f"{out_dir}/{k}") for k in ("vectors", "store", "scores")}
     salary_days = customers.select("customer_id", "expected_salary_day").cache()
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         vectors = vector_from_state_output(batch).persist()
-        sinks["events"].write(vectors.filter(F.col("kind") == "event"), batch_id)
-        sinks["late"].write(vectors.filter(F.col("kind") == "late").select("customer_id", "txn_id", "timestamp_ms"),
-                            batch_id)
-        sinks["expiry"].write(vectors.filter(F.col("kind") == "expiry"), batch_id)
+        # Event, expiry and late rows in one write, one folder per kind.
+        sinks["vectors"].write(vectors.filter(F.col("kind").isin("event", "expiry", "late")), batch_id,
+                               partition_by="kind")
         settled = vectors.filter(F.col("kind").isin("expiry", "final")).withColumn(
             "_expiry", (F.col("kind") == "expiry").cast("int"))
         newest = (settled.groupBy("customer_id")
@@ -189,14 +188,27 @@ def score_vectors(vectors: DataFrame, salary_days: DataFrame) -> DataFrame:
         S.risk_tier("risk_probability").alias("risk_tier"))
 
 
+def _vectors_of_kind(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
+    return BatchSink(spark, f"{out_dir}/vectors").read().filter(F.col("kind") == kind)
+
+
+def _newest(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    cols = [c for c in df.columns if c not in keys]
+    rank = F.struct(*[F.col(o) for o in order], F.col("batch"))
+    best = df.groupBy(*keys).agg(F.max_by(F.struct(*cols), rank).alias("_b"))
+    return best.select(*keys, *[F.col(f"_b.{c}").alias(c) for c in cols if c != "batch"])
+
+
 def read_event_vectors(spark: SparkSession, out_dir: str) -> DataFrame:
     """Event vectors, the latest emission per txn_id."""
-    best = BatchSink(spark, f"{out_dir}/events").newest(["txn_id"], ["seq"])
+    rows = _vectors_of_kind(spark, out_dir, "event")
+    best = _newest(rows, ["txn_id"], ["seq"])
     return best.select("customer_id", "txn_id", "timestamp_ms", *FEATURE_VECTOR_COLUMNS)
 
 
 def read_expiry_vectors(spark: SparkSession, out_dir: str) -> DataFrame:
-    best = BatchSink(spark, f"{out_dir}/expiry").newest(["customer_id", "timestamp_ms"], ["seq"])
+    rows = _vectors_of_kind(spark, out_dir, "expiry")
+    best = _newest(rows, ["customer_id", "timestamp_ms"], ["seq"])
     return best.select("customer_id", "timestamp_ms", *FEATURE_VECTOR_COLUMNS)
 
 
@@ -213,7 +225,8 @@ def read_scores(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def read_late(spark: SparkSession, out_dir: str) -> DataFrame:
     """Transactions the job set aside as behind the watermark, for the batch backfill."""
-    return BatchSink(spark, f"{out_dir}/late").read().dropDuplicates(["txn_id"]).drop("batch")
+    rows = _vectors_of_kind(spark, out_dir, "late")
+    return rows.dropDuplicates(["txn_id"]).select("customer_id", "txn_id", "timestamp_ms")
 
 
 def late_row_count(spark: SparkSession, out_dir: str) -> int:
