@@ -70,3 +70,12 @@ def route_outbox(outbox: DataFrame, prefix: str = "outbox.event.") -> DataFrame:
     return outbox.select(F.col("id").alias("event_id"), F.concat(F.lit(prefix), F.col("aggregatetype")).alias("topic"),
                          F.col("aggregateid").alias("key"), F.col("type").alias("event_type"),
                          F.col("payload").alias("value"), "created_at")
+
+
+# Payload fields of the customer events; AccountOpened payloads keep their text only.
+CUSTOMER_PAYLOAD = "id bigint, name string, email string, created_at string, updated_at string"
+
+
+def expand_outbox_payload(routed: DataFrame) -> DataFrame:
+    """Routed messages with the JSON payload parsed into a typed ``payload`` struct (declared schema)."""
+    return routed.withColumn("payload", F.from_json("value", CUSTOMER_PAYLOAD))

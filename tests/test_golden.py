@@ -1,6 +1,7 @@
 """Hand-worked cases: window edges, rounding, NULLs, thresholds."""
 
 import datetime as dt
+import json
 from decimal import Decimal
 
 import pytest
@@ -153,3 +154,48 @@ def test_latest_vector_prefers_expiry_at_equal_time(spark):
     latest = R.latest_features(R.rolling_features(f), R.expiry_features(f), T0 + 7 * DAY).first()
     assert latest.timestamp_ms == to_millis(T0 + 7 * DAY)
     assert _vec(latest) == ("0.00", 1, 3, "2.47", 1, 6, "1310.01")
+
+
+def test_running_balance_with_and_without_failed_rows(spark):
+    from creditpulse.operators import balances as B
+    from creditpulse.schemas import TABLES
+    accounts = spark.createDataFrame([("A-SAV", "C1", "savings", Decimal("1000.00"), "INR", T0, T0)],
+                                     TABLES["accounts"])
+    values = [txn_json("b1", "C1", T0 + DAY, "100.00", account_id="A-SAV"),
+              txn_json("b2", "C1", T0 + 2 * DAY, "50.00", status="failed", account_id="A-SAV"),
+              txn_json("b3", "C1", T0 + 3 * DAY, "200.00", direction="credit", account_id="A-SAV")]
+    txns = TX.parse_transactions(messages(spark, values))
+    settled = {r.txn_id: str(r.balance) for r in B.running_balance(txns, accounts).collect()}
+    assert settled == {"b1": "900.00", "b2": "900.00", "b3": "1100.00"}
+    every = {r.txn_id: str(r.balance) for r in B.running_balance(txns, accounts, include_failed=True).collect()}
+    assert every == {"b1": "900.00", "b2": "850.00", "b3": "1050.00"}
+
+
+def test_cdc_signs_windows_and_state(spark):
+    from creditpulse.operators import cdc as C
+    from creditpulse.schemas import TABLES
+
+    def img(i, email="x@example.test", at="2024-01-01T00:00:00Z"):
+        return {"id": i, "name": f"n{i}", "email": email, "created_at": at, "updated_at": at}
+
+    def env(op, lsn, before=None, after=None):
+        return json.dumps({"before": before, "after": after, "source": {"lsn": lsn}, "op": op, "ts_ms": 0})
+
+    made = [img(1, at="2024-01-01T00:00:00Z"), img(2, at="2024-01-01T00:00:29.999Z"), img(3, at="2024-01-01T00:00:30Z")]
+    values = [env("c", 10, after=made[0]), env("c", 20, after=made[1]), env("c", 30, after=made[2]),
+              env("u", 40, before=made[0], after=dict(made[0], email="new@example.test")),
+              env("d", 50, before=made[1]), None, "not json", env("c", 10, after=made[0])]
+    rows = [(0, i, '{"id":0}', v, T0 + dt.timedelta(seconds=i)) for i, v in enumerate(values)]
+    msgs = spark.createDataFrame(rows, TABLES["cdc_messages"])
+    windows = {r.window_start.second: r.customers_created
+               for r in C.customers_created_30s(C.decode_cdc(msgs)).collect()}
+    assert windows == {0: 1, 30: 1}
+    state = {r.id: r.email for r in C.cdc_current_state(msgs).collect()}
+    assert state == {1: "new@example.test", 3: "x@example.test"}
+
+
+def test_word_count_tokenizer_cases(spark):
+    from creditpulse.operators.words import word_count
+    lines = spark.createDataFrame([("Café a_b, X-1",), (None,), ("café CAFÉ",)], "text string")
+    got = {r.word: r["count"] for r in word_count(lines).collect()}
+    assert got == {"caf": 3, "a_b": 1, "x": 1, "1": 1}

@@ -87,3 +87,11 @@ def test_select_features_by_reference(spark, sf001):
     assert picked.columns == ["customer_id", "atm_withdrawals_count_7d", "salary_delay_days"]
     assert picked.count() == store.select("customer_id").distinct().count()
     assert len(ST.service_refs()) == 11
+
+
+def test_routed_payloads_expand_to_typed_fields(spark, sf001):
+    from creditpulse.operators.app import expand_outbox_payload
+    expanded = expand_outbox_payload(PC.route_outbox(spark, sf001))
+    created = expanded.filter(F.col("event_type") == "CustomerCreated")
+    assert created.filter(F.col("payload.id").isNull() | (F.col("payload.id").cast("string") != F.col("key"))).count() == 0
+    assert expanded.count() == PC.route_outbox(spark, sf001).count()
