@@ -12,6 +12,18 @@ ISO_INSTANT_WITH_ZONE = (
     r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|z|[+-]\d{2}(:?\d{2})?)$")
 
 
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_date_of_millis(ms: Column | str) -> Column:
+    """The UTC calendar date of epoch milliseconds."""
+    c = F.col(ms) if isinstance(ms, str) else ms
+    return F.date_from_unix_date(F.floor(c / F.lit(86_400_000)).cast("int"))
+
+
 def epoch_millis(ts: Column | str) -> Column:
     """Epoch milliseconds of a timestamp, floored."""
     return F.unix_millis(F.col(ts) if isinstance(ts, str) else ts)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from creditpulse.config import FLAGS, NIGHTLY, NightlyRules
 from creditpulse.functions.scoring import salary_delay_days
 from creditpulse.operators.common import reusable
-from creditpulse.functions.timecols import from_millis, to_millis, ts_literal, utc
+from creditpulse.functions.timecols import from_millis, to_millis, ts_literal, utc, utc_date
 
 BATCH_FEATURE_COLUMNS = ("customer_id", "feature_timestamp", "salary_delay_days",
                          "utility_payment_avg_delay_days", "discretionary_spend_trend")
@@ -37,11 +37,11 @@ def utility_delay_totals(transactions: DataFrame, as_of: list[dt.datetime],
         (F.col("direction") == FLAGS.debit) & (F.col("status") == FLAGS.success)
         & (F.col("merchant_category_code") == rules.utility_mcc)
         & (F.col("txn_timestamp") <= ts_literal(latest)))
-    first = (paid.groupBy("customer_id", F.date_trunc("month", "txn_timestamp").alias("_month"))
+    first = (paid.groupBy("customer_id", F.trunc(utc_date("txn_timestamp"), "month").alias("_month"))
              .agg(F.min("txn_timestamp").alias("_first")))
     first_ms = F.unix_millis("_first")
-    spread = first.select("customer_id", F.greatest(F.dayofmonth("_first") - F.lit(rules.due_day), F.lit(0))
-                          .alias("_delay"),
+    delay = F.greatest(F.dayofmonth(utc_date("_first")) - F.lit(rules.due_day), F.lit(0))
+    spread = first.select("customer_id", delay.alias("_delay"),
                           F.explode(F.filter(_instants(as_of), lambda t: first_ms <= t)).alias("_at"))
     return (spread.groupBy("customer_id", "_at")
             .agg(F.round(F.sum("_delay").cast("decimal(20,0)") / F.count(F.lit(1)), 1)

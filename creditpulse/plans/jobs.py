@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditpulse.config import SERVICE, FeatureService
-from creditpulse.functions.timecols import from_millis, to_millis
+from creditpulse.functions.timecols import from_millis, to_millis, utc_date
 from creditpulse.operators import app as A
 from creditpulse.operators import lookup as L
 from creditpulse.operators import nightly as N
@@ -204,7 +204,7 @@ def ingest_transactions_job(spark: SparkSession, base_dir: str, warehouse: str)
     """
     t = Tables(spark, base_dir)
     flagged = TX.flagged_transactions(t.txn_messages, t.merchant_risk)
-    (flagged.withColumn("txn_date", F.to_date("txn_timestamp")).write.mode("overwrite")
+    (flagged.withColumn("txn_date", utc_date("txn_timestamp")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("txn_date")
      .parquet(os.path.join(warehouse, "transactions")))
     TX.rejected_transactions(t.txn_messages).write.mode("overwrite").parquet(os.path.join(warehouse, "rejected"))

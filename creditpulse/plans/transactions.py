@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditpulse.config import DEFAULT_AS_OF, ROLLING, UTC, WINDOW_MS
-from creditpulse.functions.timecols import to_millis
+from creditpulse.functions.timecols import to_millis, utc_date
 from creditpulse.operators import rolling as R
 from creditpulse.operators import scores as SC
 from creditpulse.operators import transactions as TX
@@ -133,7 +133,7 @@ def top_risk_customers(spark: SparkSession, base_dir: str, as_of: dt.datetime =
 def daily_category_spend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Settled debits per UTC day and merchant risk category: count, spend, distinct customers."""
     f = flagged(spark, base_dir).filter(F.col("settled_debit"))
-    return (f.groupBy(F.to_date("txn_timestamp").alias("txn_date"), "merchant_risk_category")
+    return (f.groupBy(utc_date("txn_timestamp").alias("txn_date"), "merchant_risk_category")
             .agg(F.count(F.lit(1)).alias("txn_count"), F.sum("amount").cast("decimal(25,2)").alias("spend"),
                  F.count_distinct("customer_id").alias("customers")))
 

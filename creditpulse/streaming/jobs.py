@@ -20,6 +20,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from creditpulse.config import WINDOW_MS
 from creditpulse.functions import scoring as S
 from creditpulse.functions.text import tokens
+from creditpulse.functions.timecols import utc_date_of_millis
 from creditpulse.operators import app as A
 from creditpulse.operators import balances as B
 from creditpulse.operators import cdc as C
@@ -178,7 +179,7 @@ def feature_engineering(messages: DataFrame, merchant_risk: DataFrame, customers
 
 def score_vectors(vectors: DataFrame, salary_days: DataFrame) -> DataFrame:
     """Score vectors with the batch formula; salary delay from the vector's UTC day of month."""
-    day = F.dayofmonth(F.timestamp_millis("timestamp_ms"))
+    day = F.dayofmonth(utc_date_of_millis("timestamp_ms"))
     joined = vectors.join(salary_days, "customer_id", "left")
     p = S.risk_probability("weighted_lending_risk_7d", "atm_withdrawals_count_7d", "failed_autodebits_count_7d",
                            S.salary_delay_days(day, "expected_salary_day"))

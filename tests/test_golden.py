@@ -199,3 +199,18 @@ def test_word_count_tokenizer_cases(spark):
     lines = spark.createDataFrame([("Café a_b, X-1",), (None,), ("café CAFÉ",)], "text string")
     got = {r.word: r["count"] for r in word_count(lines).collect()}
     assert got == {"caf": 3, "a_b": 1, "x": 1, "1": 1}
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
+    from creditpulse.plans import features as PF
+    from creditpulse.plans import transactions as PT
+    from oracle import spark_rows
+    queries = [PT.daily_category_spend, PF.utility_payment_avg_delay, PF.nightly_batch_features,
+               PT.risk_tier_as_of]
+    utc = [spark_rows(q(spark, sf001)) for q in queries]
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+    try:
+        other = [spark_rows(q(spark, sf001)) for q in queries]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert other == utc
