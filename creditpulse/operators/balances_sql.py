@@ -53,7 +53,7 @@ cur AS (
   QUALIFY row_number() OVER (PARTITION BY customer_id, account_id ORDER BY updated_at DESC, balance DESC) = 1
 ),
 base AS (
-  SELECT customer_id, account_id, balance FROM s WHERE updated_at <= {t} - INTERVAL 7 DAY
+  SELECT customer_id, account_id, balance FROM s WHERE updated_at <= {t} - to_milliseconds(CAST(604800000 AS BIGINT))
   QUALIFY row_number() OVER (PARTITION BY customer_id, account_id ORDER BY updated_at DESC, balance DESC) = 1
 ),
 sums AS (

@@ -25,9 +25,9 @@ utility AS (
 ),
 trend AS (
   SELECT m.customer_id, d.as_of,
-    sum(CASE WHEN m.txn_timestamp > d.as_of - INTERVAL 7 DAY THEN CAST(round(m.amount * 100) AS HUGEINT) ELSE 0 END) AS recent_c,
-    sum(CASE WHEN m.txn_timestamp <= d.as_of - INTERVAL 7 DAY THEN CAST(round(m.amount * 100) AS HUGEINT) ELSE 0 END) AS earlier_c
-  FROM flagged m JOIN days d ON m.txn_timestamp > d.as_of - INTERVAL 14 DAY AND m.txn_timestamp <= d.as_of
+    sum(CASE WHEN m.txn_timestamp > d.as_of - to_milliseconds(CAST(604800000 AS BIGINT)) THEN CAST(round(m.amount * 100) AS HUGEINT) ELSE 0 END) AS recent_c,
+    sum(CASE WHEN m.txn_timestamp <= d.as_of - to_milliseconds(CAST(604800000 AS BIGINT)) THEN CAST(round(m.amount * 100) AS HUGEINT) ELSE 0 END) AS earlier_c
+  FROM flagged m JOIN days d ON m.txn_timestamp > d.as_of - to_milliseconds(CAST(1209600000 AS BIGINT)) AND m.txn_timestamp <= d.as_of
   WHERE m.discretionary GROUP BY ALL
 ),
 batch AS (

@@ -9,7 +9,7 @@ STREAMING = ("discretionary_spend_7d", "atm_withdrawals_count_7d", "lending_app_
              "total_txn_count_7d", "avg_txn_amount_7d")
 BATCH = ("salary_delay_days", "utility_payment_avg_delay_days", "discretionary_spend_trend")
 ALL = STREAMING + BATCH
-TTL = {"streaming": "INTERVAL 7 DAY", "batch": "INTERVAL 30 DAY"}
+TTL = {"streaming": "to_milliseconds(CAST(604800000 AS BIGINT))", "batch": "to_milliseconds(CAST(2592000000 AS BIGINT))"}
 FEATURES = {"streaming": STREAMING, "batch": BATCH}
 
 
