@@ -92,3 +92,12 @@ def test_statements_state_the_same_columns_and_types(spark, data_root):
         want = [(c, DUCK_TO_SPARK.get(str(t), str(t).lower().replace(" ", ""))) for c, t in zip(rel.columns, rel.types)]
         got = [(f.name, f.dataType.simpleString()) for f in QUERIES[name](spark, base).schema.fields]
         assert got == want, name
+
+
+def test_statements_do_not_depend_on_the_duckdb_time_zone(sf001):
+    from oracle import duck_rows
+    utc = duck(sf001)
+    other = duck(sf001)
+    other.execute("SET TimeZone = 'America/New_York'")
+    for name, sql in REFERENCE_SQL.items():
+        assert duck_rows(utc, sql) == duck_rows(other, sql), name
