@@ -31,3 +31,25 @@ def test_label_never_reads_the_same_probe(spark, sf001):
     rows = M.training_rows(PF.point_in_time_features(spark, sf001))
     last = rows.agg(F.max("event_timestamp")).first()[0]
     assert rows.filter(F.col("event_timestamp") == F.lit(last)).filter(F.col("label").isNotNull()).count() == 0
+
+
+def test_contributions_add_up_to_the_log_odds(spark, sf001):
+    import math
+    from pyspark.ml.functions import vector_to_array
+    rows = M.training_rows(PF.point_in_time_features(spark, sf001)).cache()
+    model, _ = M.fit(rows)
+    lr = model.stages[-1]
+    weights = lr.coefficients.toArray().tolist()
+    scored = model.transform(rows).select(vector_to_array("features").alias("z"),
+                                          vector_to_array("probability")[1].alias("p")).limit(50).collect()
+    for r in scored:
+        logit = lr.intercept + sum(z * w for z, w in zip(r.z, weights))
+        p = 1 / (1 + math.exp(-logit))
+        assert abs(p - r.p) < 1e-9
+    one = rows.orderBy("customer_id", "event_timestamp").limit(1)
+    z = model.transform(one).select(vector_to_array("features").alias("z")).first().z
+    parts = sorted(((abs(zi * w), name, zi * w) for zi, w, name in zip(z, weights, M.MODEL_FEATURES)), reverse=True)
+    top = json.loads(M.explain(model, one).first().top_shap_factors)
+    assert [f["feature"] for f in top] == [name for _, name, _ in parts[:3]]
+    assert all(abs(f["contribution"] - c) < 1e-9 for f, (_, _, c) in zip(top, parts[:3]))
+    rows.unpersist()
