@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditpulse.llm import text_arrays as ta
+from creditpulse.llm.selection import select_ids
 
 NOT_WORD = np.array([not (chr(b).isalnum() or b > 127) for b in range(256)])
 SEED_SCHEMA = "hash long, id long, place long, around binary"
@@ -142,5 +143,4 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, spec: SeedSpec = SeedSp
 
 def without_overlaps(docs: DataFrame, benchmark: DataFrame, spec: SeedSpec = SeedSpec()) -> DataFrame:
     """The documents, with all their columns, that repeat no benchmark item."""
-    found = find_overlaps(docs, benchmark, spec).select(F.col("doc_id").alias("found_id")).distinct()
-    return docs.join(found, docs["doc_id"] == F.col("found_id"), "left_anti")
+    return select_ids(docs, find_overlaps(docs, benchmark, spec).select("doc_id"), keep=False)

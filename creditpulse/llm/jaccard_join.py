@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from creditpulse.llm import text_arrays as ta
 from creditpulse.llm.components import connected_components
 from creditpulse.llm.repeats import by_document, identified_texts, list_column
+from creditpulse.llm.selection import select_ids
 from creditpulse.operators.common import reusable
 
 SET_SCHEMA = "doc_id long, n_shingles long, set_key long, parity binary, indexed array<long>"
@@ -288,5 +289,5 @@ def similar_documents(docs: DataFrame, spec: JoinSpec = JoinSpec()) -> DataFrame
 
 def one_per_group(docs: DataFrame, spec: JoinSpec = JoinSpec()) -> DataFrame:
     """The documents, with all their columns, that are the first of their group."""
-    later = similar_documents(docs, spec).where("component_id <> doc_id").select(F.col("doc_id").alias("later_id")).distinct()
-    return docs.join(later, docs["doc_id"] == F.col("later_id"), "left_anti")
+    later = similar_documents(docs, spec).where("component_id <> doc_id").select("doc_id")
+    return select_ids(docs, later, keep=False)

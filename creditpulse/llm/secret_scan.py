@@ -2,7 +2,7 @@
 
 Three patterns give certain finds: a value assigned to a secret's name, an
 access key, a long hexadecimal string.  Their values are the labelled random
-strings and all other long words the labelled ordinary ones; a Markov model of
+strings, and long words and names the labelled ordinary ones; a Markov model of
 character pairs is counted for each over the whole corpus.  Any other string of
 letters and digits is a find if the random model explains it clearly better.
 
@@ -37,6 +37,9 @@ _CODE = np.full(256, len(SYMBOLS), dtype=np.int64)
 _CODE[list(SYMBOLS)] = np.arange(len(SYMBOLS))
 _NOT_SYMBOL = _CODE == len(SYMBOLS)
 _NOT_HEX = np.array([b not in b"0123456789abcdef" for b in range(256)])
+_DIGIT = np.array([*(chr(b).isdigit() for b in SYMBOLS), False])
+_LETTER = np.array([*(chr(b).isalpha() for b in SYMBOLS), False])
+_SWITCH = ((_DIGIT[:, None] & _LETTER) | (_LETTER[:, None] & _DIGIT)).ravel()  # pairs of a letter and a digit
 SCAN_SCHEMA = "doc_id long, finds array<struct<kind:string,first:long,last:long>>"
 
 
@@ -95,7 +98,10 @@ def _count_pairs(batches: Iterator[pa.RecordBatch], spec: RandomnessSpec) -> Ite
         for _, _, data, offsets in ta.text_blocks(batch.column(0)):
             finds, codes = _pattern_finds(data, offsets), _CODE[data]
             starts, ends, _ = _other_strings(data, offsets, finds, spec.sample_length)
-            total[0] += np.bincount(_pairs(codes, starts, ends)[0], minlength=cells)
+            cell, string = _pairs(codes, starts, ends)
+            # A name may end in a number; a string that changes more often is no sample of either kind.
+            named = np.bincount(string, _SWITCH[cell], len(starts)) <= 1
+            total[0] += np.bincount(cell[named[string]], minlength=cells)
             if finds:
                 values = np.array([(value, last) for _, _, _, last, value in finds])
                 total[1] += np.bincount(_pairs(codes, values[:, 0], values[:, 1])[0], minlength=cells)

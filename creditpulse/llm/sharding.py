@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditpulse.llm.hashed_order import SLICES, hash_slice, running_total
+from creditpulse.llm.selection import fresh_name
 from creditpulse.operators.common import reusable
 
 ROW_BYTES = 8
@@ -38,12 +39,18 @@ def assign_shards(docs: DataFrame, shards: int = 24, seed: int = 17) -> DataFram
 
 
 def sharded_documents(docs: DataFrame, shards: int = 24, seed: int = 17) -> DataFrame:
-    """The documents with their shard and slot; rows without a doc_id are left out, as nothing could address them."""
+    """The documents, with all their columns, and their shard and slot.
+
+    Rows that repeat a doc_id stay together in the first one's place.  A row
+    without doc_id goes to a shard by its text's hash and has no slot.
+    """
     dealt = assign_shards(docs.where("doc_id IS NOT NULL"), shards, seed)
-    place = dealt.groupBy(F.col("doc_id").alias("dealt_id")).agg(F.min_by("shard", F.struct("shard", "slot")).alias("shard"),
-                                                                F.min_by("slot", F.struct("shard", "slot")).alias("slot"))
     kept = docs.drop("shard", "slot")
-    return kept.join(place, kept["doc_id"] == place["dealt_id"]).drop("dealt_id")
+    dealt_id, place = fresh_name(kept, "dealt_id"), fresh_name(kept, "place")
+    places = dealt.groupBy(F.col("doc_id").alias(dealt_id)).agg(F.min(F.struct("shard", "slot")).alias(place))
+    by_text = F.pmod(F.xxhash64("text"), F.lit(shards)).cast("int")
+    return kept.join(places, kept["doc_id"] == F.col(dealt_id), "left").select(
+        *kept.columns, F.coalesce(f"{place}.shard", by_text).alias("shard"), F.col(f"{place}.slot").alias("slot"))
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
