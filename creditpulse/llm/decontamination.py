@@ -24,12 +24,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditpulse.llm import text_arrays as ta
-from creditpulse.llm.selection import select_ids
+from creditpulse.llm.selection import bit_filter, passing, select_ids
 
 NOT_WORD = np.array([not (chr(b).isalnum() or b > 127) for b in range(256)])
 SEED_SCHEMA = "hash long, id long, place long, around binary"
 MATCH_SCHEMA = "doc_id long, item_id long, first_word long, words int, equal_words int"
-BITMAP_BITS = 32768  # bits in one row of Spark's bitmap_construct_agg
 
 
 @dataclass(frozen=True)
@@ -39,7 +38,6 @@ class SeedSpec:
     masks: tuple[str, ...] = ("1110110111", "1101011011", "1011100111")
     overlap: int = 12
     changed: int = 2
-    filter_bits: int = 1 << 25
 
     @property
     def span(self) -> int:
@@ -56,12 +54,6 @@ def _lower(data: np.ndarray) -> np.ndarray:
     return low
 
 
-def _filter_bits(hashes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Two places of each hash in the filter."""
-    h = hashes.view(np.uint64)
-    return (h % np.uint64(bits)).astype(np.int64), ((h >> np.uint64(32)) % np.uint64(bits)).astype(np.int64)
-
-
 def _seeds(batches: Iterator[pa.RecordBatch], spec: SeedSpec, known: Broadcast | None) -> Iterator[pa.RecordBatch]:
     """Masked hashes at every place, with the words around; only those in the filter, if there is one."""
     side = spec.overlap
@@ -81,9 +73,7 @@ def _seeds(batches: Iterator[pa.RecordBatch], spec: SeedSpec, known: Broadcast |
                         h ^= h >> np.uint64(31)
                 h = h[place]
                 if known is not None:
-                    a, b = _filter_bits(h, spec.filter_bits)
-                    hit = np.flatnonzero((known.value[a >> 3] >> (a & 7).astype(np.uint8)) & 1)
-                    hit = hit[((known.value[b[hit] >> 3] >> (b[hit] & 7).astype(np.uint8)) & 1).astype(bool)]
+                    hit = passing(known.value, h)
                     h, place, doc = h[hit], place[hit], doc[hit]
                 found.append((h, place, doc))
             h, place, doc = (np.concatenate(x) for x in zip(*found))
@@ -115,24 +105,11 @@ def _verify(batches: Iterator[pa.RecordBatch], spec: SeedSpec) -> Iterator[pa.Re
             names=["doc_id", "item_id", "first_word", "words", "equal_words"]).filter(pa.array(good))
 
 
-def _benchmark_filter(seeds: DataFrame, bits: int) -> np.ndarray:
-    """Bit filter of the benchmark's hashes; its size does not depend on the benchmark's."""
-    low = F.expr(f"pmod(hash, {bits})")
-    high = F.expr(f"pmod(shiftrightunsigned(hash, 32), {bits})")
-    place = seeds.select(F.explode(F.array(low, high)).alias("bit"))
-    rows = place.groupBy(F.expr(f"bit div {BITMAP_BITS}").alias("part")) \
-        .agg(F.bitmap_construct_agg(F.col("bit") % BITMAP_BITS).alias("map")).collect()
-    out = np.zeros(bits // 8, dtype=np.uint8)
-    for part, bitmap in rows:
-        out[part * BITMAP_BITS // 8:(part + 1) * BITMAP_BITS // 8] = np.frombuffer(bitmap, dtype=np.uint8)
-    return out
-
-
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, spec: SeedSpec = SeedSpec()) -> DataFrame:
     """doc_id and item_id that overlap, where the first overlap begins, and the most words that agree in a stretch."""
     items = benchmark.select(F.col("item_id").cast("long").alias("id"), F.col("text").cast("string")).where("id IS NOT NULL")
     item_seeds = items.mapInArrow(partial(_seeds, spec=spec, known=None), SEED_SCHEMA)
-    known = docs.sparkSession.sparkContext.broadcast(_benchmark_filter(item_seeds, spec.filter_bits))
+    known = docs.sparkSession.sparkContext.broadcast(bit_filter(item_seeds.select("hash")))
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string")).where("id IS NOT NULL")
     doc_seeds = texts.mapInArrow(partial(_seeds, spec=spec, known=known), SEED_SCHEMA)
     hits = doc_seeds.alias("d").join(item_seeds.alias("b"), "hash") \

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from creditpulse.llm import text_arrays as ta
 from creditpulse.llm.components import connected_components
 from creditpulse.llm.repeats import by_document, identified_texts, list_column
-from creditpulse.llm.selection import select_ids
+from creditpulse.llm.selection import likely_rows, select_ids
 from creditpulse.operators.common import reusable
 
 SET_SCHEMA = "doc_id long, n_shingles long, set_key long, parity binary, indexed array<long>"
@@ -45,8 +45,8 @@ class JoinSpec:
     words: int = 5
     percent: int = 80
     block_sets: int = 256
-    common_cells: int = 1 << 22
-    common_kept: int = 1 << 17
+    common_cells: int = 1 << 24
+    common_kept: int = 1 << 20
 
 
 def _shingles(spec: JoinSpec, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -64,13 +64,13 @@ def _shingles(spec: JoinSpec, data: np.ndarray, offsets: np.ndarray) -> tuple[np
 
 def _common(batches: Iterator[pa.RecordBatch], spec: JoinSpec) -> Iterator[pa.RecordBatch]:
     """Cells of the hash space that hold far more shingles of this partition than others."""
-    seen = np.zeros(spec.common_cells, dtype=np.int64)
+    seen = np.zeros(spec.common_cells, dtype=np.int32)
     for batch in batches:
         for _, _, data, offsets in ta.text_blocks(batch.column(1)):
             h, _ = _shingles(spec, data, offsets)
             np.add.at(seen, (h % np.uint64(spec.common_cells)).astype(np.int64), 1)
-    cell = np.flatnonzero(seen >= 12 + 4 * seen.mean())
-    yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(seen[cell])], names=["cell", "n"])
+    cell = np.flatnonzero(seen >= 3 + 4 * seen.mean())
+    yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(seen[cell].astype(np.int64))], names=["cell", "n"])
 
 
 def common_shingles(texts: DataFrame, spec: JoinSpec) -> np.ndarray:
@@ -93,8 +93,8 @@ def _distinct(h: np.ndarray, doc: np.ndarray, order_by: np.ndarray, docs: int) -
 
 
 def _parity(h: np.ndarray) -> bytes:
-    """Bit i: whether an odd number of hashes fall on it.  Twice as many bits as hashes, a power of two."""
-    bits = max(64, 1 << int(2 * len(h) - 1).bit_length())
+    """Bit i: whether an odd number of hashes fall on it.  At least as many bits as hashes, a power of two."""
+    bits = max(64, 1 << int(len(h) - 1).bit_length())
     return np.packbits(np.bincount((h % np.uint64(bits)).astype(np.int64), minlength=bits).astype(np.uint8) & 1).tobytes()
 
 
@@ -278,7 +278,8 @@ def similar_documents(docs: DataFrame, spec: JoinSpec = JoinSpec()) -> DataFrame
     near = (sides.join(described, "block").select("cell", "side", "node", "n_shingles", "parity")
             .repartition("cell").sortWithinPartitions("cell")
             .mapInArrow(partial(_may_link, spec=spec), "cell long, doc_id long"))
-    links = (by_document(docs, near, "cell").where("items IS NOT NULL")
+    near = reusable(near)
+    links = (by_document(likely_rows(texts, near.select("doc_id")), near, "cell").where("items IS NOT NULL")
              .mapInArrow(partial(_full_sets, spec=spec), "cell long, doc_id long, shingles binary")
              .repartition("cell").sortWithinPartitions("cell")
              .mapInArrow(partial(_links, spec=spec), "a long, b long"))
