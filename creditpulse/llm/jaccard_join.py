@@ -45,7 +45,7 @@ class JoinSpec:
     words: int = 5
     percent: int = 80
     block_sets: int = 256
-    common_cells: int = 1 << 24
+    common_cells: int = 1 << 23
     common_kept: int = 1 << 20
 
 

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 17
 WORD_SPACES = b" \t\n\x0b\x0c\r"
 
 _rng = np.random.Generator(np.random.PCG64(20240131))
