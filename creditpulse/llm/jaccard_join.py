@@ -247,9 +247,9 @@ def similar_documents(docs: DataFrame, spec: JoinSpec = JoinSpec()) -> DataFrame
     spark, texts = docs.sparkSession, identified_texts(docs)
     level = spark.sparkContext.broadcast(common_shingles(texts, spec))
     sets = reusable(texts.mapInArrow(partial(_sets, spec=spec, level=level), SET_SCHEMA))
-    by_key = Window.partitionBy("set_key")
-    nodes = reusable(sets.select("doc_id", "n_shingles", "set_key").withColumn(
-        "node", F.when(F.col("set_key").isNull(), F.col("doc_id")).otherwise(F.min("doc_id").over(by_key))))
+    firsts = sets.where("set_key IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
+    nodes = reusable(sets.select("doc_id", "n_shingles", "set_key").join(firsts, "set_key", "left")
+                     .select("doc_id", "n_shingles", "set_key", F.coalesce("first_id", "doc_id").alias("node")))
 
     # Index lists of two different sets or more.
     by_shingle = Window.partitionBy("shingle")
