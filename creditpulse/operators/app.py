@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Instants in event payloads keep microseconds and name their zone.
-PAYLOAD_JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+PAYLOAD_JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"}
 OUTBOX_COLUMNS = ("id", "aggregatetype", "aggregateid", "type", "payload", "created_at")
 
 

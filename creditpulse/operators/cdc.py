@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creditpulse.functions.jsontext import json_object, json_type
 from creditpulse.schemas import CDC_WIRE
 
 OPS = ("c", "r", "u", "d")
@@ -26,10 +27,11 @@ def _image(c: str) -> Column:
 
 def change_records(messages: DataFrame) -> DataFrame:
     """Every record that counts, row by row: position, lsn, op and typed before/after images."""
-    wire = F.from_json("msg_value", CDC_WIRE, {"columnNameOfCorruptRecord": "_corrupt_record"})
+    wire = json_object("msg_value", CDC_WIRE)
     env = messages.select("msg_partition", "msg_offset", wire.alias("e"))
     lsn = F.try_variant_get(F.col("e.source.lsn"), "$", "bigint")
-    ok = (F.col("e").isNotNull() & F.col("e._corrupt_record").isNull() & F.col("e.op").isin(*OPS) & lsn.isNotNull())
+    numeric = ~json_type(F.col("e.source.lsn")).isin("STRING", "BOOLEAN")
+    ok = F.col("e").isNotNull() & F.col("e.op").isin(*OPS) & lsn.isNotNull() & numeric
     return env.filter(ok).select("msg_partition", "msg_offset", lsn.alias("lsn"), F.col("e.op").alias("op"),
                                  _image("e.before").alias("before"), _image("e.after").alias("after"))
 

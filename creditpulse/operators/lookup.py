@@ -1,33 +1,13 @@
-"""The merchant risk lookup: size-checked broadcast, change feed upsert and seeding."""
+"""The merchant risk lookup: change feed upsert and seeding."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Merchant category codes have four digits, so a well-formed lookup has at
-# most 10,000 rows; allow padded or odd variants on top of that.
-LOOKUP_MAX_ROWS = 20_000
-
 LOOKUP_COLUMNS = ("mcc", "category_name", "risk_score", "risk_category")
 
 
-class LookupTooLarge(ValueError):
-    pass
-
-
-def checked_broadcast(lookup: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> DataFrame:
-    """Broadcast a lookup after proving its size; above the bound, leave the join to the planner.
-
-    The count is one small job over the lookup; a lookup that cannot be read
-    raises here, before any large work starts.
-    """
-    n = lookup.count()
-    if n <= max_rows:
-        return F.broadcast(lookup)
-    return lookup
-
-
 def upsert_merchant_risk(merchant_risk: DataFrame, updates: DataFrame) -> DataFrame:
     """Apply the change feed: per exact code, the update with the greatest update_seq wins."""
     latest = (updates.filter(F.col("mcc").isNotNull())

@@ -38,7 +38,6 @@ class ModelSpec:
     max_iter: int = 100
     test_fraction: float = 0.25
     seed: int = 7
-    top_factors: int = 3
 
 
 def training_rows(pit: DataFrame, rules: ScoreRules = SCORE) -> DataFrame:
@@ -77,18 +76,18 @@ def fit(rows: DataFrame, spec: ModelSpec = ModelSpec()) -> tuple[PipelineModel,
 
 
 def explain(model: PipelineModel, rows: DataFrame, spec: ModelSpec = ModelSpec()) -> DataFrame:
-    """Model probability and the top contributions to the log-odds per row, as JSON text."""
+    """Model probability and every feature's contribution to the log-odds per row, largest first, as JSON text."""
     weights = model.stages[-1].coefficients.toArray().tolist()
     scored = model.transform(rows).withColumn("_z", vector_to_array("features"))
     contrib = [F.struct(F.lit(name).alias("feature"), (F.col("_z")[i] * F.lit(float(w))).alias("contribution"))
                for i, (name, w) in enumerate(zip(MODEL_FEATURES, weights))]
     ordered = F.sort_array(F.array(*[F.struct(F.abs(c["contribution"]).alias("_k"), c.alias("c")) for c in contrib]),
                            asc=False)
-    top = F.slice(F.transform(ordered, lambda x: x["c"]), 1, spec.top_factors)
+    factors = F.transform(ordered, lambda x: x["c"])
     return scored.select(
         "customer_id", F.col("event_timestamp").alias("score_timestamp"),
         vector_to_array("probability")[1].alias("risk_probability"),
-        F.to_json(top).alias("top_shap_factors"), F.lit(spec.version).alias("model_version"))
+        F.to_json(factors).alias("top_shap_factors"), F.lit(spec.version).alias("model_version"))
 
 
 def risk_model_scores(pit: DataFrame, spec: ModelSpec = ModelSpec()) -> tuple[DataFrame, float]:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from creditpulse.config import ROLLING, SCORE, RollingSpec, ScoreRules
 from creditpulse.functions import scoring as S
 from creditpulse.functions.timecols import ts_literal, utc
+from creditpulse.operators.app import stable_uuid
 from creditpulse.operators.rolling import feature_snapshot
 from creditpulse.schemas import FEATURE_VECTOR_COLUMNS
 
@@ -73,3 +74,17 @@ def risk_score_rows(scores: DataFrame, as_of: dt.datetime, model_version: str =
         F.lit(None).cast("string").alias("top_shap_factors"),
         F.lit(model_version).alias("model_version"),
     )
+
+
+def new_interventions(before: DataFrame, now: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Rows of the intervention history for customers critical ``now`` who were not ``before``."""
+    already = before.where("risk_tier = 'critical'").select("customer_id")
+    entered = now.where("risk_tier = 'critical'").join(already, "customer_id", "left_anti")
+    at = ts_literal(as_of)
+    return entered.select(
+        stable_uuid(F.lit("intervention"), F.col("customer_id"), F.unix_micros(at)).alias("intervention_id"), "customer_id",
+        F.round("risk_probability", 4).cast("decimal(5,4)").alias("risk_score_at_trigger"),
+        F.lit("critical_tier_outreach").alias("intervention_type"),
+        F.coalesce("preferred_channel", F.lit("app")).alias("channel"), F.lit("sent").alias("status"),
+        F.lit(None).cast("string").alias("outcome"), at.alias("triggered_at"),
+        F.lit(None).cast("timestamp").alias("resolved_at"))

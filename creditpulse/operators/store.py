@@ -146,10 +146,10 @@ def point_in_time_features(history: DataFrame, customers: DataFrame, instants: l
     rows = view_rows(history.filter((F.col("feature_timestamp") >= ts_literal(lo))
                                     & (F.col("feature_timestamp") <= ts_literal(hi))), service)
     probe_ms = F.array(*[F.lit(to_millis(t)) for t in instants])
-    ts_ms = F.unix_millis("feature_timestamp")
+    at = F.unix_micros("feature_timestamp")
     ttl = _ttl_ms(service)
     served = rows.select(
-        "*", F.explode(F.filter(probe_ms, lambda p: (ts_ms <= p) & (ts_ms >= p - ttl))).alias("_probe"))
+        "*", F.explode(F.filter(probe_ms, lambda p: (at <= p * 1000) & (at >= (p - ttl) * 1000))).alias("_probe"))
     best = F.max_by(F.struct(*ALL_FEATURES), F.col("_rank"))
     newest = served.groupBy("customer_id", "_probe", "view").agg(best.alias("_b"))
     wide = newest.groupBy("customer_id", "_probe").agg(

@@ -14,23 +14,27 @@ from pyspark.sql import functions as F
 
 from creditpulse.config import ENRICH, FLAGS, EnrichDefaults, FlagRules
 from creditpulse.functions import predicates as P
+from creditpulse.functions.jsontext import json_object, json_type
 from creditpulse.functions.timecols import epoch_millis, epoch_seconds_to_timestamp, iso_instant
 from creditpulse.schemas import MONEY, TRANSACTION_COLUMNS, TXN_WIRE
 from creditpulse.operators.common import reusable
-from creditpulse.operators.lookup import checked_broadcast
 
 MESSAGE_ORDER = ("msg_timestamp", "msg_partition", "msg_offset")
 REJECT_REASONS = ("malformed", "missing_txn_id", "missing_customer_id", "missing_amount",
                   "missing_timestamp")
 
 
+def _typed_id(v: Column) -> Column:
+    return F.when(json_type(v) == "STRING", F.try_variant_get(v, "$", "string"))
+
+
 def _typed_amount(v: Column) -> Column:
-    raw = F.try_variant_get(v, "$", "decimal(38,9)")
+    raw = F.when(json_type(v) != "BOOLEAN", F.try_variant_get(v, "$", "decimal(38,9)"))
     return F.round(raw, 2).try_cast(MONEY)
 
 
 def _typed_timestamp(v: Column) -> Column:
-    numeric = F.try_variant_get(v, "$", "decimal(21,9)")
+    numeric = F.when(json_type(v) != "BOOLEAN", F.try_variant_get(v, "$", "decimal(21,9)"))
     text = F.try_variant_get(v, "$", "string")
     return F.when(numeric.isNotNull(), epoch_seconds_to_timestamp(numeric)).otherwise(iso_instant(text))
 
@@ -41,16 +45,10 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     Output: the message position, the raw value, the 14 typed transaction
     fields and ``reason`` (NULL when accepted).
     """
-    wire = F.from_json("msg_value", TXN_WIRE, {"columnNameOfCorruptRecord": "_corrupt_record"})
-    w = messages.select(*MESSAGE_ORDER, "msg_value", wire.alias("w"))
-    typed = w.select(
-        *MESSAGE_ORDER, "msg_value",
-        (F.col("msg_value").isNull() | F.col("w._corrupt_record").isNotNull()).alias("_malformed"),
-        *[F.col(f"w.{c}").alias(c) if c not in ("amount", "txn_timestamp") else
-          (_typed_amount(F.col("w.amount")) if c == "amount" else
-           _typed_timestamp(F.col("w.txn_timestamp"))).alias(c)
-          for c in TRANSACTION_COLUMNS],
-    )
+    w = messages.select(*MESSAGE_ORDER, "msg_value", json_object("msg_value", TXN_WIRE).alias("w"))
+    typed_by = {"txn_id": _typed_id, "customer_id": _typed_id, "amount": _typed_amount, "txn_timestamp": _typed_timestamp}
+    typed = w.select(*MESSAGE_ORDER, "msg_value", F.col("w").isNull().alias("_malformed"),
+                     *[typed_by.get(c, lambda v: v)(F.col(f"w.{c}")).alias(c) for c in TRANSACTION_COLUMNS])
     reason = (F.when(F.col("_malformed"), F.lit("malformed"))
               .when(F.col("txn_id").isNull(), F.lit("missing_txn_id"))
               .when(F.col("customer_id").isNull(), F.lit("missing_customer_id"))
@@ -92,8 +90,8 @@ def enrich_merchant_risk(transactions: DataFrame, merchant_risk: DataFrame,
                          defaults: EnrichDefaults = ENRICH, keep: tuple[str, ...] | None = None) -> DataFrame:
     """Attach the merchant risk score and category by exact merchant code.
 
-    The lookup is keyed by a four-digit code, so it is broadcast behind a size
-    check; NULL or unknown codes get the defaults.  One row out per row in.
+    NULL or unknown codes get the defaults.  One row out per row in; the
+    planner broadcasts the lookup if it is small.
     """
     lookup = (merchant_risk.filter(F.col("mcc").isNotNull())
               .groupBy("mcc")
@@ -101,7 +99,7 @@ def enrich_merchant_risk(transactions: DataFrame, merchant_risk: DataFrame,
                    .alias("_r"))
               .select(F.col("mcc").alias("_mcc"), F.col("_r.risk_score").alias("_score"),
                       F.col("_r.risk_category").alias("_category")))
-    joined = transactions.join(checked_broadcast(lookup), F.col("merchant_category_code") == F.col("_mcc"), "left")
+    joined = transactions.join(lookup, F.col("merchant_category_code") == F.col("_mcc"), "left")
     base = list(keep) if keep is not None else transactions.columns
     return joined.select(
         *base,
@@ -144,7 +142,7 @@ def keyed_json_messages(transactions: DataFrame, topic: str = "transactions") ->
     """
     seconds = (F.unix_micros("txn_timestamp").cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(20,6)")
     value = F.to_json(F.struct(*[seconds.alias(c) if c == "txn_timestamp" else F.col(c)
-                                 for c in TRANSACTION_COLUMNS]))
+                                 for c in TRANSACTION_COLUMNS]), {"ignoreNullFields": "false"})
     return transactions.select(F.lit(topic).alias("topic"), F.col("customer_id").alias("key"),
                                value.alias("value"))
 
@@ -182,12 +180,13 @@ def json_object_records(messages: DataFrame) -> DataFrame:
     amount and txn_timestamp are reported as present or not: a field is
     missing when it is absent or JSON null.
     """
-    wire = F.from_json("msg_value", TXN_WIRE, {"columnNameOfCorruptRecord": "_corrupt_record"})
-    w = messages.select(wire.alias("w")).filter(F.col("w").isNotNull() & F.col("w._corrupt_record").isNull())
+    w = messages.select(json_object("msg_value", TXN_WIRE).alias("w")).filter(F.col("w").isNotNull())
 
     def present(c: str) -> Column:
         v = F.col(f"w.{c}")
         return v.isNotNull() & ~F.coalesce(F.is_variant_null(v), F.lit(False))
 
-    return w.select(*[F.col(f"w.{c}").alias(c) for c in TRANSACTION_COLUMNS if c not in ("amount", "txn_timestamp")],
+    text = [F.try_variant_get(F.col(f"w.{c}"), "$", "string").alias(c) if c in ("txn_id", "customer_id") else
+            F.col(f"w.{c}").alias(c) for c in TRANSACTION_COLUMNS if c not in ("amount", "txn_timestamp")]
+    return w.select(*text,
                     present("amount").alias("amount_present"), present("txn_timestamp").alias("timestamp_present"))

@@ -21,8 +21,8 @@ COUNTED_TABLES = ("txn_messages", "customers", "accounts", "account_updates", "f
 def table_violations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Not-null, duplicate-key and foreign-key violations of customers, accounts and transactions."""
     t = Tables(spark, base_dir)
-    customers = Q.conform_table(t.customers, TABLES["customers"].fieldNames())
-    accounts = Q.conform_table(t.accounts, TABLES["accounts"].fieldNames())
+    customers = Q.conform_table(t.as_stored("customers"), TABLES["customers"].fieldNames())
+    accounts = Q.conform_table(t.as_stored("accounts"), TABLES["accounts"].fieldNames())
     txns = reusable(TX.json_object_records(t.txn_messages).select(
         "txn_id", "customer_id", "account_id", "txn_type", "direction", "currency", "status",
         F.when(F.col("amount_present"), F.lit(1)).alias("amount"),

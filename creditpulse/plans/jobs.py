@@ -19,7 +19,6 @@ from creditpulse.functions.timecols import from_millis, to_millis, utc_date
 from creditpulse.operators import app as A
 from creditpulse.operators import lookup as L
 from creditpulse.operators import nightly as N
-from creditpulse.operators import scores as SC
 from creditpulse.operators import store as ST
 from creditpulse.operators import transactions as TX
 from creditpulse.plans import features as PF
@@ -27,6 +26,7 @@ from creditpulse.plans import transactions as PT
 from creditpulse.schemas import RISK_SCORES, TABLES
 from creditpulse.sources import fs
 from creditpulse.sources.tables import Tables
+from creditpulse.streaming.common import work_dir
 
 
 def _stamp(t: dt.datetime) -> str:
@@ -140,12 +140,19 @@ def backfill_job(spark: SparkSession, base_dir: str, warehouse: str, start: dt.d
 
 def append_risk_scores_job(spark: SparkSession, base_dir: str, warehouse: str, as_of: dt.datetime,
                            model_version: str = "rule-v1") -> DataFrame:
-    """Append one scoring run to the score history; a rerun replaces that run."""
-    path = os.path.join(warehouse, "risk_scores", f"run={_stamp(as_of)}-{model_version}")
+    """Append one scoring run to the score history; a rerun for the same time replaces it, whatever its model."""
+    path = os.path.join(warehouse, "risk_scores", f"run={_stamp(as_of)}")
     PF.append_risk_scores(spark, base_dir, as_of, model_version).write.mode("overwrite").parquet(path)
     return spark.read.schema(RISK_SCORES).parquet(os.path.join(warehouse, "risk_scores"))
 
 
+def trigger_interventions_job(spark: SparkSession, base_dir: str, warehouse: str, as_of: dt.datetime) -> DataFrame:
+    """Append the outreach of one scoring run to the intervention history; a rerun replaces it."""
+    path = os.path.join(warehouse, "interventions")
+    PT.interventions_to_trigger(spark, base_dir, as_of).write.mode("overwrite").parquet(f"{path}/run={_stamp(as_of)}")
+    return spark.read.parquet(path).drop("run")
+
+
 def email_change_job(spark: SparkSession, base_dir: str, out_dir: str, run_id: str = "current") -> DataFrame:
     """Write the updated customer table and its outbox events in one commit.
 
@@ -192,10 +199,6 @@ def seed_merchant_risk_job(spark: SparkSession, base_dir: str, lookup_dir: str)
     return spark.read.schema(TABLES["merchant_risk"]).parquet(f"{lookup_dir}/version={n}")
 
 
-def score_history_rows(scores: DataFrame, as_of: dt.datetime, model_version: str) -> DataFrame:
-    return SC.risk_score_rows(scores, as_of, model_version)
-
-
 def ingest_transactions_job(spark: SparkSession, base_dir: str, warehouse: str) -> None:
     """Decode the topic once into flagged transactions partitioned by UTC date, plus the quarantine.
 
@@ -219,3 +222,8 @@ def read_flagged(spark: SparkSession, warehouse: str, first_day: dt.date | None
     if last_day is not None:
         df = df.filter(F.col("txn_date") <= F.lit(last_day))
     return df.drop("txn_date")
+
+
+def email_changes_applied(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the email change job into a fresh shared folder; returns the updated customer table."""
+    return email_change_job(spark, base_dir, work_dir(spark, "email-changes"))

@@ -123,6 +123,16 @@ def tier_transitions(spark: SparkSession, base_dir: str,
                                SC.risk_tier_as_of(f, t.customers, to_date))
 
 
+def interventions_to_trigger(spark: SparkSession, base_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                             previous_run: dt.datetime | None = None) -> DataFrame:
+    """One outreach for every customer who entered the critical tier since the previous scoring run."""
+    t = Tables(spark, base_dir)
+    f = reusable(flagged(spark, base_dir).select(*FLAG_INPUTS))
+    before = SC.risk_tier_as_of(f, t.customers, previous_run or as_of - dt.timedelta(days=1))
+    now = SC.risk_tier_as_of(f, t.customers, as_of, extra=("preferred_channel",))
+    return SC.new_interventions(before, now, as_of)
+
+
 def top_risk_customers(spark: SparkSession, base_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
                        k: int = 100) -> DataFrame:
     """The k customers with the highest probability at a date, ranked."""

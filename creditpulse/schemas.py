@@ -68,13 +68,12 @@ TABLES: dict[str, T.StructType] = {
 }
 
 # Wire form of one transaction message.  amount and txn_timestamp arrive as a
-# number or a string, so they are kept as VARIANT and typed afterwards; a
-# record that is not a JSON object lands in _corrupt_record.
+# number or a string, and ids count only as strings, so they are kept as
+# VARIANT and typed afterwards.
 TXN_WIRE = ddl(
-    "txn_id string, customer_id string, account_id string, txn_type string, amount variant, "
+    "txn_id variant, customer_id variant, account_id string, txn_type string, amount variant, "
     "currency string, merchant_id string, merchant_category_code string, merchant_name string, "
-    "direction string, status string, channel string, description string, txn_timestamp variant, "
-    "_corrupt_record string")
+    "direction string, status string, channel string, description string, txn_timestamp variant")
 
 TRANSACTION = ddl(
     "txn_id string, customer_id string, account_id string, txn_type string, amount decimal(15,2), "
@@ -88,8 +87,6 @@ CDC_WIRE = T.StructType([
     T.StructField("after", CDC_IMAGE),
     T.StructField("source", ddl("lsn variant")),
     T.StructField("op", T.StringType()),
-    T.StructField("ts_ms", T.LongType()),
-    T.StructField("_corrupt_record", T.StringType()),
 ])
 
 FEATURE_VECTOR_COLUMNS = (

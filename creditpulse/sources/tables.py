@@ -8,32 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditpulse.schemas import TABLES
 
-# Raw record tables whose rows need CPU-heavy decoding (JSON, tokenizing).
-DECODED_TABLES = ("txn_messages", "cdc_messages", "documents")
-
 
 def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin the rows over at least ``min_partitions`` tasks when the scan has fewer splits.
-
-    A large input already has one split per file block, far more than the
-    cores, and is returned as it is; a small file with a single row group
-    would otherwise be decoded by one core.
-    """
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
-
-
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read ``<base_dir>/<name>.parquet`` with the table's declared schema."""
-    df = spark.read.schema(TABLES[name]).parquet(table_path(base_dir, name))
-    return spread(df) if name in DECODED_TABLES else df
+    return spark.read.schema(TABLES[name]).parquet(table_path(base_dir, name))
 
 
 class Tables:
@@ -50,3 +32,8 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base_dir, name)
+
+    def as_stored(self, name: str) -> DataFrame:
+        """The table with only those declared columns that its files have."""
+        stored = self.spark.read.parquet(table_path(self.base_dir, name)).columns
+        return self[name].select(*[c for c in TABLES[name].fieldNames() if c in stored])

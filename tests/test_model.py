@@ -16,13 +16,13 @@ def test_model_beats_chance_on_held_out_rows(spark, sf001):
     rows.unpersist()
 
 
-def test_scores_every_customer_with_top_factors(spark, sf001):
+def test_scores_every_customer_with_all_factors(spark, sf001):
     scores = PF.risk_model_training(spark, sf001)
     rows = scores.collect()
     assert len(rows) == 500 == len({r.customer_id for r in rows})
     assert all(0.0 <= r.risk_probability <= 1.0 for r in rows)
     factors = json.loads(rows[0].top_shap_factors)
-    assert len(factors) == 3 and {f["feature"] for f in factors} <= set(M.MODEL_FEATURES)
+    assert len(factors) == 9 and {f["feature"] for f in factors} == set(M.MODEL_FEATURES)
     mags = [abs(f["contribution"]) for f in factors]
     assert mags == sorted(mags, reverse=True)
 
