@@ -7,7 +7,7 @@ count once.  Signs: c and r give +after, d gives -before, u gives both.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditpulse.functions.jsontext import json_object, json_type
@@ -26,21 +26,23 @@ def _image(c: str) -> Column:
 
 
 def change_records(messages: DataFrame) -> DataFrame:
-    """Every record that counts, row by row: position, lsn, op and typed before/after images."""
+    """Every record that counts, row by row: position, lsn, op, typed before/after images, commit time."""
     wire = json_object("msg_value", CDC_WIRE)
     env = messages.select("msg_partition", "msg_offset", wire.alias("e"))
     lsn = F.try_variant_get(F.col("e.source.lsn"), "$", "bigint")
     numeric = ~json_type(F.col("e.source.lsn")).isin("STRING", "BOOLEAN")
     ok = F.col("e").isNotNull() & F.col("e.op").isin(*OPS) & lsn.isNotNull() & numeric
     return env.filter(ok).select("msg_partition", "msg_offset", lsn.alias("lsn"), F.col("e.op").alias("op"),
-                                 _image("e.before").alias("before"), _image("e.after").alias("after"))
+                                 _image("e.before").alias("before"), _image("e.after").alias("after"),
+                                 F.timestamp_millis(F.try_variant_get(F.col("e.source.ts_ms"), "$", "bigint"))
+                                 .alias("changed_at"))
 
 
 def changes(messages: DataFrame) -> DataFrame:
-    """One row per distinct lsn: op and typed before/after images (first copy by partition, offset)."""
-    first = F.min_by(F.struct("op", "before", "after"), F.struct("msg_partition", "msg_offset"))
+    """One row per distinct lsn: op, typed images and commit time (first copy by partition, offset)."""
+    first = F.min_by(F.struct("op", "before", "after", "changed_at"), F.struct("msg_partition", "msg_offset"))
     return (change_records(messages).groupBy("lsn").agg(first.alias("_c"))
-            .select("lsn", "_c.op", "_c.before", "_c.after"))
+            .select("lsn", "_c.op", "_c.before", "_c.after", "_c.changed_at"))
 
 
 def signed_rows(ch: DataFrame) -> DataFrame:
@@ -67,6 +69,21 @@ def cdc_current_state(messages: DataFrame) -> DataFrame:
         "id", *[F.col(f"_l.after.{c}").alias(c) for c in IMAGE_FIELDS if c != "id"])
 
 
+def customer_version_history(messages: DataFrame) -> DataFrame:
+    """Every version of each row of the table, valid from its own change to the next one of the same id.
+
+    A delete ends a version without being one; the current version has no end.
+    """
+    key = F.when(F.col("op") == "d", F.col("before.id")).otherwise(F.col("after.id"))
+    by_id = Window.partitionBy("id").orderBy("lsn")
+    rows = changes(messages).withColumn("id", key).filter(F.col("id").isNotNull()).select(
+        "lsn", "id", "op", "after", F.col("changed_at").alias("valid_from"),
+        F.lead("changed_at").over(by_id).alias("valid_to"), F.lead("lsn").over(by_id).isNull().alias("is_current"))
+    return rows.filter(F.col("op") != "d").select(
+        "lsn", "id", *[F.col(f"after.{c}").alias(c) for c in IMAGE_FIELDS if c != "id"],
+        "valid_from", "valid_to", "is_current")
+
+
 def customers_created_30s(decoded: DataFrame, width: str = "30 seconds") -> DataFrame:
     """Net created customers per epoch-aligned tumbling window of created_at; zero windows omitted."""
     counts = (decoded.filter(F.col("created_at").isNotNull())

@@ -78,6 +78,8 @@ def nightly_batch_features(customers: DataFrame, flagged: DataFrame, as_of: dt.d
     transaction features.
     """
     instants = as_of if isinstance(as_of, list) else [as_of]
+    matters = F.col("discretionary") | (F.col("merchant_category_code") == rules.utility_mcc)
+    flagged = flagged.filter(matters & (F.col("txn_timestamp") <= ts_literal(max(instants))))
     flagged = reusable(flagged.select("customer_id", "txn_timestamp", "amount", "direction", "status",
                                       "merchant_category_code", "discretionary"))
     day_of = {to_millis(t): utc(t).day for t in instants}

@@ -165,10 +165,9 @@ def latest_features_at(flagged: DataFrame, as_of: dt.datetime, spec: RollingSpec
     The newest candidate time per customer is L = max(last event <= as_of,
     (last event <= as_of - W) + W), an expiry winning a tie.  Its window is
     [L - W, L] for an event and (L - W, L] for an expiry; both lie inside
-    (as_of - 2W, as_of], so only those two weeks of transactions are joined
-    to the one-row-per-customer table of L, and the window totals are a
-    combining aggregate.  Equal to ``latest_features`` over the full event
-    and expiry series.
+    (as_of - 2W, as_of], so cumulative totals over those two weeks are probed
+    at the two ends, split by (customer, time bucket).  Equal to
+    ``latest_features`` over the full event and expiry series.
     """
     as_of_ms = to_millis(as_of)
     w = spec.window_ms
@@ -178,17 +177,17 @@ def latest_features_at(flagged: DataFrame, as_of: dt.datetime, spec: RollingSpec
         F.max(F.when(F.col("timestamp_ms") <= F.lit(as_of_ms - w), F.col("timestamp_ms"))).alias("_old"))
     expiry_at = F.col("_old") + F.lit(w)
     is_expiry = expiry_at.isNotNull() & (expiry_at >= F.col("_last"))
-    ends = last.select("customer_id", F.when(is_expiry, expiry_at).otherwise(F.col("_last")).alias("_at"),
-                       F.coalesce(is_expiry, F.lit(False)).alias("_expiry"))
-    recent = m.filter(F.col("timestamp_ms") > F.lit(as_of_ms - 2 * w))
-    inside = (F.col("timestamp_ms") <= F.col("_at")) & F.when(
-        F.col("_expiry"), F.col("timestamp_ms") > F.col("_at") - F.lit(w)).otherwise(
-        F.col("timestamp_ms") >= F.col("_at") - F.lit(w))
-    totals = (recent.join(ends, "customer_id").filter(inside)
-              .groupBy("customer_id").agg(*_window_aggregate(recent)))
-    joined = ends.join(totals, "customer_id", "left")
-    filled = [F.coalesce(F.col(c), F.lit(0)) for c in MEASURES]
-    return joined.select("customer_id", F.col("_at").alias("timestamp_ms"), *vector_columns(*filled))
+    upper = F.when(is_expiry, expiry_at).otherwise(F.col("_last"))
+    lower = upper - F.lit(w) - F.when(is_expiry, F.lit(0)).otherwise(F.lit(1))
+    ends = last.select("customer_id", F.explode(F.array(
+        F.struct(upper.alias("timestamp_ms"), F.lit(1).alias("_side")),
+        F.struct(lower.alias("timestamp_ms"), F.lit(-1).alias("_side")))).alias("_end"))
+    probes = ends.select("customer_id", "_end.timestamp_ms", F.lit(True).alias("_probe"), F.lit(0).alias("_tag"),
+                         "_end._side", *[F.lit(0).cast(m.schema[c].dataType).alias(c) for c in MEASURES])
+    recent = m.filter(F.col("timestamp_ms") > F.lit(as_of_ms - 2 * w)).select(
+        "customer_id", "timestamp_ms", F.lit(False).alias("_probe"), F.lit(0).alias("_tag"), F.lit(0).alias("_side"),
+        *MEASURES)
+    return _window_difference(recent.unionByName(probes), spec).drop("_tag")
 
 
 def latest_features(rolling: DataFrame, expiry: DataFrame, as_of: dt.datetime) -> DataFrame:

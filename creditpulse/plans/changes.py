@@ -20,6 +20,11 @@ def cdc_current_state(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.cdc_current_state(Tables(spark, base_dir).cdc_messages)
 
 
+def customer_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of each app customer with the time it was valid, for audits and as-of joins."""
+    return C.customer_version_history(Tables(spark, base_dir).cdc_messages)
+
+
 def customers_created_30s(spark: SparkSession, base_dir: str) -> DataFrame:
     """Net created customers per 30-second window of creation time."""
     return C.customers_created_30s(C.decode_cdc(Tables(spark, base_dir).cdc_messages))

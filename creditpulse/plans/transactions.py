@@ -7,6 +7,8 @@ a DataFrame; nothing is collected to the driver.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,12 +115,19 @@ def tier_counts_by_region(spark: SparkSession, base_dir: str, as_of: dt.datetime
     return SC.tier_counts_by_region(tiers)
 
 
+def _flagged_before(spark: SparkSession, base_dir: str, *dates: dt.datetime) -> DataFrame:
+    """Flagged transactions in the 7-day windows that end at the dates, written once for all of them."""
+    t = F.col("timestamp_ms")
+    inside = [t.between(to_millis(d) - WINDOW_MS, to_millis(d)) for d in dates]
+    return reusable(flagged(spark, base_dir).select(*FLAG_INPUTS).where(reduce(or_, inside)))
+
+
 def tier_transitions(spark: SparkSession, base_dir: str,
                      from_date: dt.datetime = dt.datetime(2024, 2, 15, tzinfo=UTC),
                      to_date: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Customers moving between tiers from one date to another."""
     t = Tables(spark, base_dir)
-    f = reusable(flagged(spark, base_dir).select(*FLAG_INPUTS))
+    f = _flagged_before(spark, base_dir, from_date, to_date)
     return SC.tier_transitions(SC.risk_tier_as_of(f, t.customers, from_date),
                                SC.risk_tier_as_of(f, t.customers, to_date))
 
@@ -127,8 +136,9 @@ def interventions_to_trigger(spark: SparkSession, base_dir: str, as_of: dt.datet
                              previous_run: dt.datetime | None = None) -> DataFrame:
     """One outreach for every customer who entered the critical tier since the previous scoring run."""
     t = Tables(spark, base_dir)
-    f = reusable(flagged(spark, base_dir).select(*FLAG_INPUTS))
-    before = SC.risk_tier_as_of(f, t.customers, previous_run or as_of - dt.timedelta(days=1))
+    previous_run = previous_run or as_of - dt.timedelta(days=1)
+    f = _flagged_before(spark, base_dir, previous_run, as_of)
+    before = SC.risk_tier_as_of(f, t.customers, previous_run)
     now = SC.risk_tier_as_of(f, t.customers, as_of, extra=("preferred_channel",))
     return SC.new_interventions(before, now, as_of)
 
@@ -147,3 +157,23 @@ def daily_category_spend(spark: SparkSession, base_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("txn_count"), F.sum("amount").cast("decimal(25,2)").alias("spend"),
                  F.count_distinct("customer_id").alias("customers")))
 
+
+def repaired_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The online store after the transactions that a 60-second watermark dropped are brought back.
+
+    ``repaired`` marks customers whose vector the live run had missing or wrong.
+    The store is computed from all accepted transactions, so a second repair
+    changes nothing and no vector gives way to an older one.
+    """
+    t = Tables(spark, base_dir)
+    kept = TX.accepted_transactions(t.txn_messages, with_position=True)
+    f = TX.add_flags(TX.enrich_merchant_risk(kept, t.merchant_risk))
+    f = reusable(f.select(*FLAG_INPUTS, "txn_timestamp", *TX.MESSAGE_ORDER))
+    last = f.agg(F.max("timestamp_ms")).first()[0] or 0
+    as_of = dt.datetime(1970, 1, 1, tzinfo=UTC) + dt.timedelta(milliseconds=last)
+    live = R.latest_features_at(f.join(TX.late_transactions(f).select("txn_id"), "txn_id", "left_anti"), as_of)
+    store = R.latest_features_at(f, as_of)
+    values = [c for c in store.columns if c != "customer_id"]
+    before = live.select("customer_id", F.struct(*values).alias("_before"))
+    return store.join(before, "customer_id", "left").select(
+        *store.columns, (~F.struct(*values).eqNullSafe(F.col("_before"))).alias("repaired"))

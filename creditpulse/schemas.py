@@ -64,6 +64,11 @@ TABLES: dict[str, T.StructType] = {
         "msg_partition int, msg_offset bigint, msg_key string, msg_value string, msg_timestamp timestamp"),
     "outbox": ddl(
         "id string, aggregatetype string, aggregateid string, type string, payload string, created_at timestamp"),
+    "credit_outcomes": ddl(
+        "outcome_id bigint, customer_id string, outcome_type string, amount_due decimal(15,2), occurred_at timestamp"),
+    "interventions": ddl(
+        "intervention_id string, customer_id string, risk_score_at_trigger decimal(5,4), intervention_type string, "
+        "channel string, status string, outcome string, triggered_at timestamp, resolved_at timestamp"),
     "documents": ddl("doc_id bigint, text string, lang string, source string, n_chars bigint"),
 }
 
@@ -85,7 +90,7 @@ CDC_IMAGE = ddl("id bigint, name string, email string, created_at string, update
 CDC_WIRE = T.StructType([
     T.StructField("before", CDC_IMAGE),
     T.StructField("after", CDC_IMAGE),
-    T.StructField("source", ddl("lsn variant")),
+    T.StructField("source", ddl("lsn variant, ts_ms variant")),
     T.StructField("op", T.StringType()),
 ])
 

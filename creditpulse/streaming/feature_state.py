@@ -129,6 +129,9 @@ def step(customer: str, new: dict[str, np.ndarray], stored: tuple | None, waterm
     added = st.merge(new)
     cums = st.cums()
     if len(added):
+        # A row exactly at the watermark changes vectors already settled for that time: send them again.
+        st.expired_upto = min(st.expired_upto, int(added.min()) - 1)
+        st.final_upto = min(st.final_upto, int(added.min()) - 1)
         lo, hi = int(added.min()), int(added.max()) + window_ms
         pick = (st.ts >= lo) & (st.ts <= hi)
         at = st.ts[pick]

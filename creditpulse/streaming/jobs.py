@@ -27,13 +27,12 @@ from creditpulse.operators import cdc as C
 from creditpulse.operators import rolling as R
 from creditpulse.operators import transactions as TX
 from creditpulse.schemas import FEATURE_VECTOR_COLUMNS, MONEY, TRANSACTION_COLUMNS
-from creditpulse.streaming import balance_state, feature_state
+from creditpulse.streaming import feature_state
 from creditpulse.streaming.common import BatchSink, run_available
 
-# The group-state functions depend only on numpy and pandas; sending them by
-# value lets Python workers run them without the package installed.
+# The group-state function depends only on numpy and pandas; sending it by
+# value lets Python workers run it without the package installed.
 cloudpickle.register_pickle_by_value(feature_state)
-cloudpickle.register_pickle_by_value(balance_state)
 
 
 def load_lookup(merchant_risk: DataFrame) -> DataFrame:
@@ -127,14 +126,13 @@ def _state_input(messages: DataFrame, lookup: DataFrame) -> DataFrame:
         F.col("failed_autodebit").cast("long").alias("failed"), cents("amount").alias("amount_c"))
 
 
-def _balance(c: str):
+def money(c: str):
     """Integer cents as decimal(15,2)."""
     return (F.col(c).cast("decimal(20,0)") / F.lit(100)).cast(MONEY)
 
 
 def vector_from_state_output(df: DataFrame) -> DataFrame:
     """Integer state output -> the feature vector columns."""
-    money = _balance
     return df.select(
         "customer_id", "kind", "txn_id", "timestamp_ms", "seq",
         money("spend_c").alias("discretionary_spend_7d"), F.col("atm").alias("atm_withdrawals_count_7d"),
@@ -225,9 +223,14 @@ def read_scores(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def read_late(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Transactions the job set aside as behind the watermark, for the batch backfill."""
+    """Transactions the job set aside as behind the watermark, for the batch backfill.
+
+    A late copy of a transaction that was accepted before is not one of them.
+    """
     rows = _vectors_of_kind(spark, out_dir, "late")
-    return rows.dropDuplicates(["txn_id"]).select("customer_id", "txn_id", "timestamp_ms")
+    accepted = _vectors_of_kind(spark, out_dir, "event").select("txn_id")
+    return rows.join(accepted, "txn_id", "left_anti").dropDuplicates(["txn_id"]).select(
+        "customer_id", "txn_id", "timestamp_ms")
 
 
 def late_row_count(spark: SparkSession, out_dir: str) -> int:
@@ -241,47 +244,50 @@ def store_hashes(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- account balances
 
-def account_balances(messages: DataFrame, accounts: DataFrame, out_dir: str,
-                     watermark_delay: str = REPLAY_WATERMARK_DELAY):
-    """Running balance per account from the transaction stream, with one balance message per transaction."""
-    spark = messages.sparkSession
-    decoded = TX.decode_messages(messages).filter(F.col("reason").isNull())
-    acct = accounts.select("account_id", F.col("customer_id").alias("owner"), "account_type",
-                           (F.col("balance") * F.lit(100)).cast("long").alias("opening_c"))
-    rows = (decoded.join(acct, "account_id", "inner")
-            .select("account_id", "owner", "account_type", "opening_c", "txn_id", "txn_timestamp",
-                    F.unix_micros("txn_timestamp").alias("ts_us"), F.unix_micros("msg_timestamp").alias("msg_us"),
-                    "msg_partition", "msg_offset",
-                    (B.signed_settled_amount() * F.lit(100)).cast("long").alias("delta_c"))
-            .withWatermark("txn_timestamp", watermark_delay))
-    out = rows.groupBy("account_id").applyInPandasWithState(
-        balance_state.balance_function, balance_state.OUTPUT_SCHEMA, balance_state.STATE_SCHEMA, "append",
-        GroupStateTimeout.EventTimeTimeout)
-    sink = BatchSink(spark, f"{out_dir}/balances")
+MOVEMENT_COLUMNS = ("txn_id", "account_id", "txn_timestamp", "amount", "direction", "status")
+
+
+def account_balances(messages: DataFrame, out_dir: str):
+    """Keep every transaction's balance movement, from which balances and their messages are summed.
+
+    Sums do not depend on arrival order, so a late transaction counts like any
+    other, a redelivered copy counts once, and a busy account spreads over
+    many tasks.
+    """
+    sink = BatchSink(messages.sparkSession, f"{out_dir}/movements")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        sink.write(batch, batch_id)
+        accepted = TX.decode_messages(batch).filter(F.col("reason").isNull())
+        sink.write(TX.dedupe_first_delivery(accepted.select(*MOVEMENT_COLUMNS, *TX.MESSAGE_ORDER)), batch_id)
+
+    return run_available(messages.writeStream.foreachBatch(each_batch), f"{out_dir}/checkpoint")
+
+
+def compact_movements(spark: SparkSession, out_dir: str) -> None:
+    """Fold the movements' batches into one snapshot of first deliveries."""
+    BatchSink(spark, f"{out_dir}/movements").compact(_first_delivery)
+
 
-    return run_available(out.writeStream.foreachBatch(each_batch), f"{out_dir}/checkpoint")
+def read_movements(spark: SparkSession, out_dir: str) -> DataFrame:
+    return _first_delivery(BatchSink(spark, f"{out_dir}/movements").read()).select(*MOVEMENT_COLUMNS)
 
 
-def read_balance_messages(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Balance update messages keyed by customer, one per transaction (the latest emission)."""
-    rows = BatchSink(spark, f"{out_dir}/balances").newest(["account_id", "txn_id"], ["seq"]).filter(~F.col("late"))
-    value = F.to_json(F.struct("account_id", F.col("owner").alias("customer_id"), "account_type",
-                               _balance("balance_c").alias("balance"),
-                               F.timestamp_micros("ts_us").alias("updated_at")))
-    return rows.select(F.lit("account_updates").alias("topic"), F.col("owner").alias("key"), value.alias("value"))
+def read_balance_messages(spark: SparkSession, out_dir: str, accounts: DataFrame) -> DataFrame:
+    """One balance update message per transaction of a known account, keyed by customer."""
+    updates = B.running_balance(read_movements(spark, out_dir), accounts)
+    value = F.to_json(F.struct("account_id", "customer_id", "account_type", "balance", "updated_at"),
+                      {"ignoreNullFields": "false"})
+    return updates.select(F.lit("account_updates").alias("topic"), F.col("customer_id").alias("key"),
+                          value.alias("value"))
 
 
-def read_account_state(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Per account: the balance after every transaction, at the last one by (txn_timestamp, txn_id)."""
-    rows = (BatchSink(spark, f"{out_dir}/balances").read().filter(~F.col("late"))
-            .groupBy("account_id").agg(F.max_by(F.struct("owner", "state_balance_c", "state_ts_us"),
-                                                F.struct("seq", "batch")).alias("_s"))
-            .select("account_id", "_s.*"))
-    return rows.select("account_id", F.col("owner").alias("customer_id"), _balance("state_balance_c").alias("balance"),
-                       F.timestamp_micros("state_ts_us").alias("updated_at"))
+def read_account_state(spark: SparkSession, out_dir: str, accounts: DataFrame) -> DataFrame:
+    """Per account with transactions: the balance after all of them, and the time of the last."""
+    moved = read_movements(spark, out_dir).groupBy("account_id").agg(
+        F.sum(B.signed_settled_amount()).alias("moved"), F.max("txn_timestamp").alias("updated_at"))
+    return accounts.dropDuplicates(["account_id"]).join(moved, "account_id").select(
+        "account_id", "customer_id", (F.col("balance") + F.col("moved")).cast(MONEY).alias("balance"),
+        moved["updated_at"])
 
 
 # ---------------------------------------------------------------- change log and app

@@ -1,17 +1,23 @@
 """Streaming jobs converge to the batch definitions, across micro-batches and a stop and resume."""
 
+import datetime as dt
+import json
 import os
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from creditpulse.config import DAY_MS
 from creditpulse.operators import rolling as R
 from creditpulse.operators.scores import with_scores
+from creditpulse.plans import accounts as PA
 from creditpulse.plans import changes as PC
 from creditpulse.plans import checks as PK
 from creditpulse.plans import transactions as PT
 from creditpulse.functions import scoring as S
+from creditpulse.schemas import TABLES
 from creditpulse.sources.tables import Tables
+from creditpulse.streaming import feature_state
 from creditpulse.streaming import jobs as SJ
 from creditpulse.streaming.common import folder_stream, rows_dropped_by_watermark
 from oracle import spark_rows
@@ -56,7 +62,6 @@ def test_feature_stream_converges_to_batch(spark, sf001, tmp_path):
     expiry = R.expiry_features(flagged).filter(F.col("timestamp_ms") <= final_wm)
     assert spark_rows(SJ.read_expiry_vectors(spark, out)) == spark_rows(expiry)
 
-    import datetime as dt
     as_of = dt.datetime.fromtimestamp(final_wm / 1000, dt.timezone.utc)
     latest = R.latest_features(R.rolling_features(flagged), R.expiry_features(flagged), as_of)
     assert spark_rows(SJ.read_store(spark, out)) == spark_rows(latest)
@@ -71,22 +76,38 @@ def test_feature_stream_converges_to_batch(spark, sf001, tmp_path):
     flagged.unpersist()
 
 
-def test_balance_stream_keeps_final_balance(spark, data_root, tmp_path):
+def test_balance_stream_equals_batch_whatever_the_arrival_order(spark, data_root, tmp_path):
     base = os.path.join(data_root, "sf0.001")
     src, out = str(tmp_path / "topic"), str(tmp_path / "out")
     accounts = Tables(spark, base).accounts
-    _replay(base, "txn_messages", src, 4, MSG_ORDER, 0, 2)
-    SJ.account_balances(folder_stream(spark, src, "txn_messages", 1), accounts, out)
-    _replay(base, "txn_messages", src, 4, MSG_ORDER, 2, 4)
-    SJ.account_balances(folder_stream(spark, src, "txn_messages", 1), accounts, out)
-    from creditpulse.plans import accounts as PA
+    backwards = ["msg_key", "msg_value"]
+    _replay(base, "txn_messages", src, 4, backwards, 0, 2)
+    SJ.account_balances(folder_stream(spark, src, "txn_messages", 1), out)
+    SJ.compact_movements(spark, out)
+    _replay(base, "txn_messages", src, 4, backwards, 2, 4)
+    SJ.account_balances(folder_stream(spark, src, "txn_messages", 1), out)
     running = PA.running_balance(spark, base)
     last = (running.groupBy("account_id")
             .agg(F.max_by(F.struct("customer_id", "balance", "updated_at"), F.struct("updated_at", "txn_id")).alias("l"))
             .select("account_id", "l.customer_id", "l.balance", "l.updated_at"))
-    assert spark_rows(SJ.read_account_state(spark, out)) == spark_rows(last)
-    messages = SJ.read_balance_messages(spark, out)
-    assert messages.count() == running.count()
+    assert spark_rows(SJ.read_account_state(spark, out, accounts)) == spark_rows(last)
+    fields = "account_id string, customer_id string, account_type string, balance decimal(15,2), updated_at timestamp"
+    sent = SJ.read_balance_messages(spark, out, accounts).select(F.from_json("value", fields).alias("v")).select("v.*")
+    assert spark_rows(sent) == spark_rows(running.select(*sent.columns).withColumn(
+        "updated_at", F.date_trunc("millisecond", "updated_at")))
+
+
+def _one_row(txn_id, at):
+    new = {c: np.zeros(1, dtype=np.int64) for c in feature_state.INPUT_COLUMNS}
+    return new | {"txn_id": np.array([txn_id], dtype=object), "timestamp_ms": np.array([at]), "amount_c": np.array([100])}
+
+
+def test_an_event_at_the_watermark_sends_settled_vectors_again():
+    _, state, _ = feature_state.step("c", _one_row("old", 1000), None, 0, 500)
+    out, state, _ = feature_state.step("c", _one_row("a", 1500), state, 1500, 500)
+    assert [o["total"].tolist() for o in out if o["kind"][0] in ("expiry", "final")] == [[1], [2]]
+    out, state, _ = feature_state.step("c", _one_row("b", 1500), state, 1500, 500)
+    assert [o["total"].tolist() for o in out if o["kind"][0] in ("expiry", "final")] == [[2], [3]]
 
 
 def test_cdc_stream_equals_batch_across_restart(spark, sf001, tmp_path):
@@ -98,14 +119,30 @@ def test_cdc_stream_equals_batch_across_restart(spark, sf001, tmp_path):
     assert spark_rows(SJ.read_cdc_state(spark, out)) == spark_rows(PC.cdc_current_state(spark, sf001))
 
 
-def test_created_windows_stream_emits_closed_windows(spark, sf001, tmp_path):
+def test_created_windows_stream_emits_closed_windows(spark, tmp_path):
     src, out = str(tmp_path / "log"), str(tmp_path / "out")
-    _replay(sf001, "cdc_messages", src, 4, MSG_ORDER, 0, 4)
-    SJ.customers_created_30s(folder_stream(spark, src, "cdc_messages", 1), out)
-    rows = SJ.read_created_windows(spark, out).collect()
-    batch = {r.window_start: r.customers_created for r in PC.customers_created_30s(spark, sf001).collect()}
-    assert rows and all((r.window_end - r.window_start).total_seconds() == 30 for r in rows)
-    assert all(r.window_start in batch or r.customers_created != 0 for r in rows)
+    start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+
+    def record(lsn, op, second):
+        image = {"id": lsn, "created_at": (start + dt.timedelta(seconds=second)).isoformat()}
+        sides = {"before": image if op == "d" else None, "after": None if op == "d" else image}
+        return 0, lsn, None, json.dumps(sides | {"op": op, "source": {"lsn": lsn}}), start
+
+    records = [record(1, "c", 1), record(2, "c", 29), record(2, "c", 29), record(3, "c", 31), record(4, "c", 40),
+               record(5, "d", 40), record(6, "c", 61), record(7, "d", 61), record(8, "c", 300)]
+    spark.createDataFrame(records, TABLES["cdc_messages"]).coalesce(1).write.parquet(src)
+    SJ.customers_created_30s(folder_stream(spark, src, "cdc_messages"), out)
+    rows = SJ.read_created_windows(spark, out).selectExpr(
+        "unix_seconds(window_start)", "unix_seconds(window_end)", "customers_created").collect()
+    zero = int(start.timestamp())
+    assert sorted((a - zero, b - zero, n) for a, b, n in rows) == [(0, 30, 2), (30, 60, 1)]
+
+
+def test_minute_counts_stream_equals_batch(spark, sf001, tmp_path):
+    src, out = str(tmp_path / "signups"), str(tmp_path / "out")
+    _replay(sf001, "app_customers", src, 3, ["id"], 0, 3)
+    SJ.customers_per_minute(folder_stream(spark, src, "app_customers", 1), out, "created_at")
+    assert spark_rows(SJ.read_minutes(spark, out)) == spark_rows(PC.customers_per_minute(spark, sf001))
 
 
 def test_word_count_stream_counts_each_file_once(spark, data_root, tmp_path):
