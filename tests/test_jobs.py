@@ -1,10 +1,12 @@
 """Write jobs: reruns change nothing, series resume, table and events commit together."""
 
+from pyspark.sql import functions as F
 import datetime as dt
 import json
 import os
 
 
+from creditpulse.plans import accounts as PA
 from creditpulse.plans import changes as PC
 from creditpulse.plans import features as PF
 from creditpulse.plans import jobs as J
@@ -126,3 +128,20 @@ def test_ingested_table_serves_the_same_features_with_pruning(spark, sf001, tmp_
     assert "PartitionFilters: [isnotnull(txn_date" in formatted_plan(snap)
     J.ingest_transactions_job(spark, sf001, wh)
     assert J.read_flagged(spark, wh).count() == PT.parse_transactions(spark, sf001).count()
+
+
+def test_late_repair_equals_a_run_that_dropped_nothing(spark, data_root):
+    base = os.path.join(data_root, "sf0.001")
+    f = PT.flagged(spark, base).cache()
+    as_of = dt.datetime.fromtimestamp(f.agg(F.max("timestamp_ms")).first()[0] / 1000, dt.timezone.utc)
+
+    def store(rows):
+        latest = R.latest_features(R.rolling_features(rows), R.expiry_features(rows), as_of)
+        return {r.customer_id: tuple(r) for r in latest.collect()}
+
+    late = PA.late_transactions(spark, base).select("txn_id")
+    live, full = store(f.join(late, "txn_id", "left_anti")), store(f)
+    rows = PT.repaired_store(spark, base).collect()
+    assert {r.customer_id: tuple(r)[:-1] for r in rows} == full
+    assert {r.customer_id for r in rows if r.repaired} == {c for c in full if live.get(c) != full[c]}
+    f.unpersist()
