@@ -43,11 +43,14 @@ def iso_instant(text: Column) -> Column:
     return F.when(text.rlike(ISO_INSTANT_WITH_ZONE), text.try_cast("timestamp"))
 
 
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
+
 def to_millis(value: dt.datetime) -> int:
     """Epoch milliseconds of a Python datetime (naive values are read as UTC)."""
     if value.tzinfo is None:
         value = value.replace(tzinfo=dt.timezone.utc)
-    return int(value.timestamp() * 1000)
+    return (value - EPOCH) // dt.timedelta(milliseconds=1)
 
 
 def ts_literal(value: dt.datetime) -> Column:

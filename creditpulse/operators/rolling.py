@@ -104,6 +104,26 @@ def expiry_features(flagged: DataFrame, spec: RollingSpec = ROLLING) -> DataFram
     return out.select("customer_id", "timestamp_ms", *FEATURE_VECTOR_COLUMNS)
 
 
+def vectors_between(flagged: DataFrame, since_ms: int, until_ms: int, spec: RollingSpec = ROLLING) -> DataFrame:
+    """Event vectors from ``since_ms`` on and expiry vectors from then to ``until_ms``, in one pass.
+
+    ``flagged`` must hold the transactions from since_ms - W on.  ``expiry``
+    tells the two kinds apart; an expiry vector has no txn_id.
+    """
+    m = event_measures(flagged)
+    t, w = F.col("timestamp_ms"), F.lit(spec.window_ms)
+
+    def tag(expiry: bool, txn_id: Column, at: Column) -> Column:
+        return F.struct(F.lit(expiry).alias("expiry"), txn_id.alias("txn_id"), at.alias("at"))
+
+    events = _with_probes(m, [(t, 1), (t - w - F.lit(1), -1)], tag(False, F.col("txn_id"), t)).filter(
+        ~F.col("_probe") | (F.col("_tag.at") >= F.lit(since_ms)))
+    expiries = _with_probes(m, [(t + w, 1), (t, -1)], tag(True, F.lit(None).cast("string"), t + w)).filter(
+        F.col("_probe") & F.col("_tag.at").between(since_ms, until_ms))
+    return _window_difference(events.unionByName(expiries), spec).select(
+        "customer_id", "_tag.expiry", "_tag.txn_id", "timestamp_ms", *FEATURE_VECTOR_COLUMNS)
+
+
 def _window_aggregate(m: DataFrame) -> list[Column]:
     return [F.sum(c).alias(c) for c in MEASURES]
 

@@ -147,29 +147,34 @@ def keyed_json_messages(transactions: DataFrame, topic: str = "transactions") ->
                                value.alias("value"))
 
 
-def late_transactions(kept: DataFrame, delay_ms: int = 60_000, bucket_ms: int = 60_000) -> DataFrame:
+def late_transactions(kept: DataFrame, delay_ms: int = 60_000, bucket_ms: int = 60_000,
+                      block_offsets: int = 10_000) -> DataFrame:
     """Accepted transactions that an event-time watermark of ``delay_ms`` would have dropped.
 
     ``kept`` is one row per txn_id with its winning record's position.  In
     topic order, m is the greatest txn_timestamp of all earlier kept records;
     a record is late when its txn_timestamp < m - delay.  The running maximum
-    is a prefix maximum split by msg_timestamp bucket: a running max inside
-    each bucket plus the maximum of all earlier buckets (one row per bucket).
+    is a prefix maximum over nested stretches of the topic: time buckets, the
+    broker times in a bucket, and blocks of offsets at one broker time.  Only
+    the records of one block are sorted together, so a bulk load that lands in
+    one minute, or at one instant, spreads over many tasks.
     """
     rows = reusable(kept.select("txn_id", "customer_id", "txn_timestamp", *MESSAGE_ORDER,
-                                F.floor(F.unix_millis("msg_timestamp") / F.lit(bucket_ms)).cast("long")
-                                .alias("_bucket")))
-    inside = (Window.partitionBy("_bucket").orderBy(*MESSAGE_ORDER)
-              .rowsBetween(Window.unboundedPreceding, -1))
-    local = rows.select("*", F.max("txn_timestamp").over(inside).alias("_local"))
-    per_bucket = rows.groupBy("_bucket").agg(F.max("txn_timestamp").alias("_bmax"))
-    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select("_bucket", F.max("_bmax").over(earlier).alias("_before"))
-    joined = local.join(offsets, "_bucket", "left")
-    m = F.greatest(F.col("_local"), F.col("_before"))
-    late = joined.select("*", m.alias("_m")).filter(
-        F.col("_m").isNotNull()
-        & (F.unix_micros("txn_timestamp") < F.unix_micros("_m") - F.lit(delay_ms * 1000)))
+                                F.floor(F.unix_millis("msg_timestamp") / F.lit(bucket_ms)).cast("long").alias("_bucket"),
+                                F.floor(F.col("msg_offset") / F.lit(block_offsets)).cast("long").alias("_block")))
+    path: list[str] = []
+    before = None
+    for level in (["_bucket"], ["msg_timestamp"], ["msg_partition", "_block"]):
+        parent, path = path, path + level
+        earlier = Window.partitionBy(*parent).orderBy(*level).rowsBetween(Window.unboundedPreceding, -1)
+        tops = rows.groupBy(*path).agg(F.max("txn_timestamp").alias("_top"))
+        inside = tops.select(*path, F.max("_top").over(earlier).alias("_inside"))
+        before = inside.withColumnRenamed("_inside", "_before") if before is None else \
+            inside.join(before, parent, "left").select(*path, F.greatest("_inside", "_before").alias("_before"))
+    in_block = Window.partitionBy(*path).orderBy("msg_offset").rowsBetween(Window.unboundedPreceding, -1)
+    local = rows.select("*", F.max("txn_timestamp").over(in_block).alias("_local"))
+    late = local.join(before, path, "left").withColumn("_m", F.greatest("_local", "_before")).filter(
+        F.unix_micros("txn_timestamp") < F.unix_micros("_m") - F.lit(delay_ms * 1000))
     lateness = F.floor((F.unix_micros("_m") - F.unix_micros("txn_timestamp")) / F.lit(1000)).cast("long")
     return late.select("txn_id", "customer_id", "txn_timestamp", "msg_timestamp", lateness.alias("lateness_ms"))
 

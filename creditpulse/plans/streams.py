@@ -31,12 +31,12 @@ def stream_enriched_transactions(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def stream_rolling_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Keyed 7-day state emitting a vector per transaction; the sink keeps the latest per txn_id."""
+    """A vector per transaction over its last seven days, sent again when a late arrival changes it."""
     return SJ.read_event_vectors(spark, _features(spark, base_dir))
 
 
 def stream_feature_expiry(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Timer-driven vectors as transactions leave the window, emitted once the watermark passes."""
+    """Vectors as transactions leave the window, emitted once the watermark reaches that time."""
     return SJ.read_expiry_vectors(spark, _features(spark, base_dir))
 
 

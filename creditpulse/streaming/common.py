@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,7 +78,14 @@ class BatchSink:
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(partition_by)
-        writer.parquet(f"{self.path}/batch={batch_id:012d}")
+        writer.parquet(self.folder(batch_id))
+
+    def folder(self, batch_id: int) -> str:
+        return f"{self.path}/batch={batch_id:012d}"
+
+    def read_batches(self, batch_ids: Iterable[int]) -> DataFrame:
+        """The rows of the given micro-batches alone."""
+        return self.spark.read.parquet(*[self.folder(b) for b in sorted(batch_ids)])
 
     def batches(self) -> list[str]:
         return [n for n in fs.child_names(self.spark, self.path)
@@ -125,11 +133,15 @@ class BatchSink:
 
     def newest(self, keys: list[str], order: list[Column | str], schema=None) -> DataFrame:
         """One row per key: the greatest by ``order`` (later batches win ties)."""
-        df = self.read(schema)
-        cols = [c for c in df.columns if c not in keys]
-        rank = F.struct(*[F.col(o) if isinstance(o, str) else o for o in order], F.col("batch"))
-        best = df.groupBy(*keys).agg(F.max_by(F.struct(*cols), rank).alias("_b"))
-        return best.select(*keys, *[F.col(f"_b.{c}").alias(c) for c in cols if c != "batch"])
+        return newest_per_key(self.read(schema), keys, order)
+
+
+def newest_per_key(rows: DataFrame, keys: list[str], order: list[Column | str]) -> DataFrame:
+    """One of a sink's rows per key: the greatest by ``order``; later batches win ties."""
+    cols = [c for c in rows.columns if c not in (*keys, "batch")]
+    rank = F.struct(*[F.col(o) if isinstance(o, str) else o for o in order], F.col("batch"))
+    best = rows.groupBy(*keys).agg(F.max_by(F.struct(*cols), rank).alias("_b"))
+    return best.select(*keys, *[F.col(f"_b.{c}").alias(c) for c in cols])
 
 
 def run_available(writer, checkpoint: str) -> StreamingQuery:

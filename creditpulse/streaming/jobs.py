@@ -1,7 +1,7 @@
 """Structured Streaming jobs.  Each job reuses the batch column expressions.
 
 - ``enriched_transactions``: topic -> parsed, enriched rows and a quarantine.
-- ``feature_engineering``: topic -> keyed 7-day state -> event and expiry
+- ``feature_engineering``: topic -> kept 7-day window -> event and expiry
   vectors, the online store of settled vectors, and scores.
 - ``account_balances``: running balances per account and balance messages.
 - ``cdc_current_state``, ``customers_created_30s``, ``customers_per_minute``,
@@ -10,14 +10,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from creditpulse.config import WINDOW_MS
+from creditpulse.config import WINDOW_MS, RollingSpec
 from creditpulse.functions import scoring as S
 from creditpulse.functions.text import tokens
 from creditpulse.functions.timecols import utc_date_of_millis
@@ -27,12 +26,7 @@ from creditpulse.operators import cdc as C
 from creditpulse.operators import rolling as R
 from creditpulse.operators import transactions as TX
 from creditpulse.schemas import FEATURE_VECTOR_COLUMNS, MONEY, TRANSACTION_COLUMNS
-from creditpulse.streaming import feature_state
-from creditpulse.streaming.common import BatchSink, run_available
-
-# The group-state function depends only on numpy and pandas; sending it by
-# value lets Python workers run it without the package installed.
-cloudpickle.register_pickle_by_value(feature_state)
+from creditpulse.streaming.common import BatchSink, newest_per_key, run_available
 
 
 def load_lookup(merchant_risk: DataFrame) -> DataFrame:
@@ -99,80 +93,76 @@ class FeatureStreamSpec:
 
     The live job runs with a 60-second delay; a replay of a topic whose
     records arrive up to days late needs a delay at least that long, or the
-    late rows are dropped (and counted) and left to the batch backfill.
+    late rows are set aside (and counted) and left to the batch backfill.
     """
 
-    watermark_delay: str = "60 seconds"
+    watermark_delay: dt.timedelta = dt.timedelta(seconds=60)
     window_ms: int = WINDOW_MS
 
 
 # Delay for replaying the stored topic, whose records arrive at most about three days late.
-REPLAY_WATERMARK_DELAY = "4 days"
-
-
-def _state_input(messages: DataFrame, lookup: DataFrame) -> DataFrame:
-    decoded = TX.decode_messages(messages).filter(F.col("reason").isNull())
-    enriched = TX.enrich_merchant_risk(decoded, lookup)
-    flagged = TX.add_flags(enriched)
-    def cents(c: str):
-        return (F.col(c) * F.lit(100)).cast("long")
+REPLAY_WATERMARK_DELAY = dt.timedelta(days=4)
 
-    return flagged.select(
-        "customer_id", "txn_id", "timestamp_ms", "txn_timestamp",
-        F.unix_micros("msg_timestamp").alias("msg_us"), "msg_partition", "msg_offset",
-        F.when(F.col("discretionary"), cents("amount")).otherwise(F.lit(0).cast("long")).alias("spend_c"),
-        F.col("atm").cast("long").alias("atm"), F.col("lending").cast("long").alias("lending"),
-        F.when(F.col("lending"), cents("merchant_risk_score")).otherwise(F.lit(0).cast("long")).alias("risk_h"),
-        F.col("failed_autodebit").cast("long").alias("failed"), cents("amount").alias("amount_c"))
+WINDOW_ROW_COLUMNS = ("customer_id", "txn_id", "timestamp_ms", "discretionary", "atm", "lending", "failed_autodebit",
+                      "amount", "merchant_risk_score")
 
 
-def money(c: str):
-    """Integer cents as decimal(15,2)."""
-    return (F.col(c).cast("decimal(20,0)") / F.lit(100)).cast(MONEY)
-
-
-def vector_from_state_output(df: DataFrame) -> DataFrame:
-    """Integer state output -> the feature vector columns."""
-    return df.select(
-        "customer_id", "kind", "txn_id", "timestamp_ms", "seq",
-        money("spend_c").alias("discretionary_spend_7d"), F.col("atm").alias("atm_withdrawals_count_7d"),
-        F.col("lending").alias("lending_app_txn_count_7d"), money("risk_h").alias("weighted_lending_risk_7d"),
-        F.col("failed").alias("failed_autodebits_count_7d"), F.col("total").alias("total_txn_count_7d"),
-        money("avg_c").alias("avg_txn_amount_7d"))
+def _watermark(progress: dict[int, int], delay: dt.timedelta) -> int:
+    """The newest event time seen less the delay, in epoch ms; the epoch before any event."""
+    return max(max(progress.values(), default=0) - delay // dt.timedelta(milliseconds=1), 0)
 
 
 def feature_engineering(messages: DataFrame, merchant_risk: DataFrame, customers: DataFrame, out_dir: str,
                         spec: FeatureStreamSpec = FeatureStreamSpec()):
-    """The main streaming job: topic -> keyed 7-day state -> vectors, online store and scores.
+    """The main streaming job: topic -> 7-day vectors, online store and scores.
+
+    Accepted transactions are kept as Parquet, one folder per micro-batch.
+    Each micro-batch reads the folders that still reach into the window and
+    computes what may have changed with the batch operators, so a busy
+    customer is split by time and never held in one task:
 
-    Sinks under ``out_dir``: ``events`` (upserted by txn_id), ``expiry``,
-    ``store`` (newest settled vector per customer) and ``scores``.
+    - ``vectors``: of all transactions since the watermark, and as transactions
+      leave the window, once the watermark reaches that time
+    - ``store`` and ``scores``: the newest vector the watermark has passed, per customer
+
+    A transaction exactly at the watermark is accepted, so vectors of that
+    time are sent again; readers keep the latest.  ``progress`` holds the
+    newest event time of every micro-batch still in the window.
     """
     spark = messages.sparkSession
     lookup = load_lookup(merchant_risk)
-    state_in = _state_input(messages, lookup).withWatermark("txn_timestamp", spec.watermark_delay)
-    emitted = state_in.groupBy("customer_id").applyInPandasWithState(
-        feature_state.make_state_function(spec.window_ms), feature_state.OUTPUT_SCHEMA,
-        feature_state.STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-    sinks = {k: BatchSink(spark, f"{out_dir}/{k}") for k in ("vectors", "store", "scores")}
-    salary_days = customers.select("customer_id", "expected_salary_day").cache()
+    sinks = {k: BatchSink(spark, f"{out_dir}/{k}")
+             for k in ("transactions", "vectors", "store", "scores", "progress")}
+    salary_days = customers.select("customer_id", "expected_salary_day")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        vectors = vector_from_state_output(batch).persist()
-        # Event, expiry and late rows in one write, one folder per kind.
-        sinks["vectors"].write(vectors.filter(F.col("kind").isin("event", "expiry", "late")), batch_id,
-                               partition_by="kind")
-        settled = vectors.filter(F.col("kind").isin("expiry", "final")).withColumn(
-            "_expiry", (F.col("kind") == "expiry").cast("int"))
-        newest = (settled.groupBy("customer_id")
-                  .agg(F.max_by(F.struct("timestamp_ms", "_expiry", *FEATURE_VECTOR_COLUMNS),
-                                F.struct("timestamp_ms", "_expiry")).alias("_v"))
-                  .select("customer_id", "_v.*"))
-        sinks["store"].write(newest, batch_id)
-        sinks["scores"].write(score_vectors(newest, salary_days), batch_id)
-        vectors.unpersist()
-
-    return run_available(emitted.writeStream.foreachBatch(each_batch), f"{out_dir}/checkpoint")
+        progress = dict(sinks["progress"].read_batches([batch_id - 1]).collect()) if batch_id else {}
+        before = _watermark(progress, spec.watermark_delay)
+        accepted = TX.decode_messages(batch).filter(F.col("reason").isNull())
+        firsts = TX.dedupe_first_delivery(accepted.select(*TRANSACTION_COLUMNS, *TX.MESSAGE_ORDER))
+        new = TX.add_flags(TX.enrich_merchant_risk(firsts, lookup)).select(*WINDOW_ROW_COLUMNS)
+        if progress:
+            new = new.join(sinks["transactions"].read_batches(progress).filter(~F.col("late")), "txn_id", "left_anti")
+        sinks["transactions"].write(new.withColumn("late", F.col("timestamp_ms") < F.lit(before)), batch_id)
+
+        added = sinks["transactions"].read_batches([batch_id]).filter(~F.col("late"))
+        newest = added.agg(F.max("timestamp_ms")).first()[0]
+        if newest is not None:
+            progress[batch_id] = newest
+        now = _watermark(progress, spec.watermark_delay)
+        held = (sinks["transactions"].read_batches({*progress, batch_id})
+                .filter(~F.col("late") & (F.col("timestamp_ms") >= F.lit(before - spec.window_ms))))
+        vectors = R.vectors_between(held, before, now, RollingSpec(window_ms=spec.window_ms))
+        sinks["vectors"].write(vectors, batch_id)
+        newest_settled = F.max_by(F.struct("timestamp_ms", *FEATURE_VECTOR_COLUMNS), F.struct("timestamp_ms", "expiry"))
+        settled = sinks["vectors"].read_batches([batch_id]).filter(F.col("timestamp_ms") <= F.lit(now))
+        sinks["store"].write(settled.groupBy("customer_id").agg(newest_settled.alias("v")).select("customer_id", "v.*"),
+                             batch_id)
+        sinks["scores"].write(score_vectors(sinks["store"].read_batches([batch_id]), salary_days), batch_id)
+        in_window = [(k, t) for k, t in progress.items() if t >= now - spec.window_ms]
+        sinks["progress"].write(spark.createDataFrame(in_window, "batch_id long, newest_ms long").coalesce(1), batch_id)
+
+    return run_available(messages.writeStream.foreachBatch(each_batch), f"{out_dir}/checkpoint")
 
 
 def score_vectors(vectors: DataFrame, salary_days: DataFrame) -> DataFrame:
@@ -181,44 +171,38 @@ def score_vectors(vectors: DataFrame, salary_days: DataFrame) -> DataFrame:
     joined = vectors.join(salary_days, "customer_id", "left")
     p = S.risk_probability("weighted_lending_risk_7d", "atm_withdrawals_count_7d", "failed_autodebits_count_7d",
                            S.salary_delay_days(day, "expected_salary_day"))
-    return joined.select("customer_id", "timestamp_ms", "_expiry", p.alias("risk_probability")).select(
-        "customer_id", "timestamp_ms", "_expiry", F.timestamp_millis("timestamp_ms").alias("scored_at"),
+    return joined.select("customer_id", "timestamp_ms", p.alias("risk_probability")).select(
+        "customer_id", "timestamp_ms", F.timestamp_millis("timestamp_ms").alias("scored_at"),
         "risk_probability", S.credit_score("risk_probability").alias("credit_score"),
         S.risk_tier("risk_probability").alias("risk_tier"))
 
 
-def _vectors_of_kind(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
-    return BatchSink(spark, f"{out_dir}/vectors").read().filter(F.col("kind") == kind)
-
-
-def _newest(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    cols = [c for c in df.columns if c not in keys]
-    rank = F.struct(*[F.col(o) for o in order], F.col("batch"))
-    best = df.groupBy(*keys).agg(F.max_by(F.struct(*cols), rank).alias("_b"))
-    return best.select(*keys, *[F.col(f"_b.{c}").alias(c) for c in cols if c != "batch"])
+def _newest_vectors(spark: SparkSession, out_dir: str, expiry: bool, keys: list[str]) -> DataFrame:
+    """Vectors of one kind, the latest emission per key."""
+    rows = BatchSink(spark, f"{out_dir}/vectors").read().filter(F.col("expiry") == expiry)
+    return newest_per_key(rows, keys, [])
 
 
 def read_event_vectors(spark: SparkSession, out_dir: str) -> DataFrame:
     """Event vectors, the latest emission per txn_id."""
-    rows = _vectors_of_kind(spark, out_dir, "event")
-    best = _newest(rows, ["txn_id"], ["seq"])
+    best = _newest_vectors(spark, out_dir, False, ["txn_id"])
     return best.select("customer_id", "txn_id", "timestamp_ms", *FEATURE_VECTOR_COLUMNS)
 
 
 def read_expiry_vectors(spark: SparkSession, out_dir: str) -> DataFrame:
-    rows = _vectors_of_kind(spark, out_dir, "expiry")
-    best = _newest(rows, ["customer_id", "timestamp_ms"], ["seq"])
+    """Expiry vectors, the latest emission per customer and time."""
+    best = _newest_vectors(spark, out_dir, True, ["customer_id", "timestamp_ms"])
     return best.select("customer_id", "timestamp_ms", *FEATURE_VECTOR_COLUMNS)
 
 
 def read_store(spark: SparkSession, out_dir: str) -> DataFrame:
     """Newest settled vector per customer; an expiry beats an event vector at the same time."""
-    best = BatchSink(spark, f"{out_dir}/store").newest(["customer_id"], ["timestamp_ms", "_expiry"])
+    best = BatchSink(spark, f"{out_dir}/store").newest(["customer_id"], ["timestamp_ms"])
     return best.select("customer_id", "timestamp_ms", *FEATURE_VECTOR_COLUMNS)
 
 
 def read_scores(spark: SparkSession, out_dir: str) -> DataFrame:
-    best = BatchSink(spark, f"{out_dir}/scores").newest(["customer_id"], ["timestamp_ms", "_expiry"])
+    best = BatchSink(spark, f"{out_dir}/scores").newest(["customer_id"], ["timestamp_ms"])
     return best.select("customer_id", "scored_at", "risk_probability", "credit_score", "risk_tier")
 
 
@@ -227,14 +211,14 @@ def read_late(spark: SparkSession, out_dir: str) -> DataFrame:
 
     A late copy of a transaction that was accepted before is not one of them.
     """
-    rows = _vectors_of_kind(spark, out_dir, "late")
-    accepted = _vectors_of_kind(spark, out_dir, "event").select("txn_id")
-    return rows.join(accepted, "txn_id", "left_anti").dropDuplicates(["txn_id"]).select(
+    rows = BatchSink(spark, f"{out_dir}/transactions").read()
+    accepted = rows.filter(~F.col("late")).select("txn_id")
+    return rows.filter("late").join(accepted, "txn_id", "left_anti").dropDuplicates(["txn_id"]).select(
         "customer_id", "txn_id", "timestamp_ms")
 
 
 def late_row_count(spark: SparkSession, out_dir: str) -> int:
-    """Rows dropped as late: Spark's own count is blind to rows a group-state function sets aside."""
+    """Transactions that arrived behind the watermark."""
     return read_late(spark, out_dir).count()
 
 

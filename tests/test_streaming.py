@@ -4,7 +4,6 @@ import datetime as dt
 import json
 import os
 
-import numpy as np
 from pyspark.sql import functions as F
 
 from creditpulse.config import DAY_MS
@@ -17,7 +16,6 @@ from creditpulse.plans import transactions as PT
 from creditpulse.functions import scoring as S
 from creditpulse.schemas import TABLES
 from creditpulse.sources.tables import Tables
-from creditpulse.streaming import feature_state
 from creditpulse.streaming import jobs as SJ
 from creditpulse.streaming.common import folder_stream, rows_dropped_by_watermark
 from oracle import spark_rows
@@ -97,17 +95,26 @@ def test_balance_stream_equals_batch_whatever_the_arrival_order(spark, data_root
         "updated_at", F.date_trunc("millisecond", "updated_at")))
 
 
-def _one_row(txn_id, at):
-    new = {c: np.zeros(1, dtype=np.int64) for c in feature_state.INPUT_COLUMNS}
-    return new | {"txn_id": np.array([txn_id], dtype=object), "timestamp_ms": np.array([at]), "amount_c": np.array([100])}
-
-
-def test_an_event_at_the_watermark_sends_settled_vectors_again():
-    _, state, _ = feature_state.step("c", _one_row("old", 1000), None, 0, 500)
-    out, state, _ = feature_state.step("c", _one_row("a", 1500), state, 1500, 500)
-    assert [o["total"].tolist() for o in out if o["kind"][0] in ("expiry", "final")] == [[1], [2]]
-    out, state, _ = feature_state.step("c", _one_row("b", 1500), state, 1500, 500)
-    assert [o["total"].tolist() for o in out if o["kind"][0] in ("expiry", "final")] == [[2], [3]]
+def test_an_event_at_the_watermark_sends_settled_vectors_again(spark, sf001, tmp_path):
+    src, out = str(tmp_path / "topic"), str(tmp_path / "out")
+    t = Tables(spark, sf001)
+    start = 1_704_067_200
+    spec = SJ.FeatureStreamSpec(watermark_delay=dt.timedelta(0), window_ms=5000)
+
+    def send(number, *transactions):
+        rows = []
+        for offset, (txn_id, second) in enumerate(transactions):  # transactions made up for this test
+            value = {"txn_id": txn_id, "customer_id": "c", "amount": 1, "txn_timestamp": start + second}
+            rows.append((0, 10 * number + offset, "c", json.dumps(value), dt.datetime.fromtimestamp(start + number)))
+        spark.createDataFrame(rows, TABLES["txn_messages"]).coalesce(1).write.mode("append").parquet(src)
+        SJ.feature_engineering(folder_stream(spark, src, "txn_messages"), t.merchant_risk, t.customers, out, spec)
+        store = SJ.read_store(spark, out).collect()
+        return [r.total_txn_count_7d for r in store], [r.total_txn_count_7d for r in SJ.read_expiry_vectors(spark, out).collect()]
+
+    assert send(0, ("old", 0), ("a", 5)) == ([1], [1])
+    assert send(1, ("b", 5), ("a", 5)) == ([2], [2])
+    assert send(2, ("late", 4), ("old", 0)) == ([2], [2])
+    assert [r.txn_id for r in SJ.read_late(spark, out).collect()] == ["late"]
 
 
 def test_cdc_stream_equals_batch_across_restart(spark, sf001, tmp_path):
