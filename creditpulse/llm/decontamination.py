@@ -4,11 +4,13 @@ Spaced seeds: each mask looks at some of the next words and ignores the others,
 so a changed word at an ignored place does not hide a match.  Benchmark hashes
 go into a bit filter of fixed size that every task holds; words of a document
 that pass it are joined to the benchmark by hash, and the words around the hit
-are compared one by one.
+are compared one by one.  Whichever words were changed, within the bounds of
+``SeedSpec``, one mask sees none of them.
 
 Defined results: words are runs of letters and digits, compared in lower case.
-A NULL or empty text and a NULL doc_id match nothing; a benchmark item shorter
-than the shortest mask is found by no seed.  Repeated rows give one result.
+A NULL or empty text and a NULL doc_id match nothing.  A benchmark item shorter
+than the overlap has to occur whole, with one changed word for every five it
+has.  Repeated rows give one result.
 """
 
 from __future__ import annotations
@@ -27,22 +29,40 @@ from creditpulse.llm import text_arrays as ta
 from creditpulse.llm.selection import bit_filter, passing, select_ids
 
 NOT_WORD = np.array([not (chr(b).isalnum() or b > 127) for b in range(256)])
-SEED_SCHEMA = "hash long, id long, place long, around binary"
+SEED_SCHEMA = "hash long, id long, place long, around binary, mask int"
 MATCH_SCHEMA = "doc_id long, item_id long, first_word long, words int, equal_words int"
 
 
 @dataclass(frozen=True)
 class SeedSpec:
-    """Masks (1: compared, 0: ignored), and the overlap that counts: so many words, so many of them changed."""
+    """Masks (1: compared, 0: ignored), and the overlap that counts: so many words, so many of them changed.
 
-    masks: tuple[str, ...] = ("1110110111", "1101011011", "1011100111")
+    The masks find every pair of changes in ten words, and every single change
+    in nine.  Items of fewer than ``least`` words have masks of their own length.
+    """
+
+    masks: tuple[str, ...] = ("1101111", "1111011", "111111", "110101011", "1110000111")
     overlap: int = 12
     changed: int = 2
+    least: int = 9
 
     @property
     def span(self) -> int:
         return max(map(len, self.masks))
 
+    @property
+    def all_masks(self) -> tuple[str, ...]:
+        """``masks``, then those that cover a whole short item."""
+        return self.masks + tuple(m for n in range(1, self.least) for m in whole_masks(n))
+
+
+def whole_masks(words: int) -> list[str]:
+    """Masks of a short item: all of its words, or at least four of them with each word ignored by one mask."""
+    if words < 5:
+        return ["1" * words]
+    count = -(-words // (words - 4))
+    return ["".join("0" if k % count == n else "1" for k in range(words)) for n in range(count)]
+
 
 def _lower(data: np.ndarray) -> np.ndarray:
     """ASCII and Latin-1 capitals as small letters."""
@@ -54,8 +74,14 @@ def _lower(data: np.ndarray) -> np.ndarray:
     return low
 
 
-def _seeds(batches: Iterator[pa.RecordBatch], spec: SeedSpec, known: Broadcast | None) -> Iterator[pa.RecordBatch]:
-    """Masked hashes at every place, with the words around; only those in the filter, if there is one."""
+def _seeds(batches: Iterator[pa.RecordBatch], spec: SeedSpec, known: Broadcast | None = None,
+           short: frozenset[int] = frozenset()) -> Iterator[pa.RecordBatch]:
+    """Masked hashes at every place, with the words around.
+
+    With a filter, only hashes in it, and of the short items' masks only those
+    numbered in ``short``.  Without one the texts are items, and a short item's
+    mask covers it whole.
+    """
     side = spec.overlap
     for batch in batches:
         ids = batch.column(0).to_numpy(zero_copy_only=False)
@@ -64,8 +90,14 @@ def _seeds(batches: Iterator[pa.RecordBatch], spec: SeedSpec, known: Broadcast |
             starts, ends, bounds = ta.words(low, offsets, NOT_WORD)
             word = ta.word_hashes(low, starts, ends)
             found = []
-            for number, mask in enumerate(spec.masks):
+            for number, mask in enumerate(spec.all_masks):
+                whole = number >= len(spec.masks)
+                if whole and known is not None and number not in short:
+                    continue
                 place, doc = ta.places(bounds, len(mask))
+                if whole and known is None:
+                    same = np.diff(bounds)[doc] == len(mask)
+                    place, doc = place[same], doc[same]
                 h = np.full(max(len(word) - len(mask) + 1, 0), number, dtype=np.uint64)
                 for k, bit in enumerate(mask):
                     if bit == "1":
@@ -75,14 +107,15 @@ def _seeds(batches: Iterator[pa.RecordBatch], spec: SeedSpec, known: Broadcast |
                 if known is not None:
                     hit = passing(known.value, h)
                     h, place, doc = h[hit], place[hit], doc[hit]
-                found.append((h, place, doc))
-            h, place, doc = (np.concatenate(x) for x in zip(*found))
+                found.append((h, place, doc, np.full(len(h), number, dtype=np.int32)))
+            h, place, doc, masks = (np.concatenate(x) for x in zip(*found))
             near = place[:, None] + np.arange(-side, spec.span + side)
             inside = (near >= bounds[doc][:, None]) & (near < bounds[doc + 1][:, None])
             around = np.where(inside, np.append(word, np.uint64(0))[np.where(inside, near, 0)], np.uint64(0))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(h.view(np.int64)), pa.array(ids[lo:hi][doc]), pa.array(place - bounds[doc]),
-                 pa.array([x.tobytes() for x in around], pa.binary())], names=["hash", "id", "place", "around"])
+                 pa.array([x.tobytes() for x in around], pa.binary()), pa.array(masks)],
+                names=["hash", "id", "place", "around", "mask"])
 
 
 def _verify(batches: Iterator[pa.RecordBatch], spec: SeedSpec) -> Iterator[pa.RecordBatch]:
@@ -96,9 +129,10 @@ def _verify(batches: Iterator[pa.RecordBatch], spec: SeedSpec) -> Iterator[pa.Re
         size, same = (x[:, spec.overlap:] - x[:, :-spec.overlap] for x in sums)
         best = same.argmax(axis=1)
         row = np.arange(len(a))
-        size = np.where(there.sum(axis=1) < spec.overlap, there.sum(axis=1), spec.overlap)
+        short = there.sum(axis=1) < spec.overlap
+        size = np.where(short, there.sum(axis=1), spec.overlap)
         good = same[row, best] >= size - np.minimum(spec.changed, size // 5)
-        first = place.to_numpy() + best - spec.overlap
+        first = place.to_numpy() + np.where(short, there.argmax(axis=1), best) - spec.overlap
         yield pa.RecordBatch.from_arrays(
             [doc_id, item_id, pa.array(first), pa.array(size.astype(np.int32)),
              pa.array(same[row, best].astype(np.int32))],
@@ -108,10 +142,11 @@ def _verify(batches: Iterator[pa.RecordBatch], spec: SeedSpec) -> Iterator[pa.Re
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, spec: SeedSpec = SeedSpec()) -> DataFrame:
     """doc_id and item_id that overlap, where the first overlap begins, and the most words that agree in a stretch."""
     items = benchmark.select(F.col("item_id").cast("long").alias("id"), F.col("text").cast("string")).where("id IS NOT NULL")
-    item_seeds = items.mapInArrow(partial(_seeds, spec=spec, known=None), SEED_SCHEMA)
+    item_seeds = items.mapInArrow(partial(_seeds, spec=spec), SEED_SCHEMA)
+    short = item_seeds.where(F.col("mask") >= len(spec.masks)).select("mask").distinct().collect()
     known = docs.sparkSession.sparkContext.broadcast(bit_filter(item_seeds.select("hash")))
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string")).where("id IS NOT NULL")
-    doc_seeds = texts.mapInArrow(partial(_seeds, spec=spec, known=known), SEED_SCHEMA)
+    doc_seeds = texts.mapInArrow(partial(_seeds, spec=spec, known=known, short=frozenset(r.mask for r in short)), SEED_SCHEMA)
     hits = doc_seeds.alias("d").join(item_seeds.alias("b"), "hash") \
         .select("d.id", "d.place", F.col("b.id").alias("item_id"), "d.around", F.col("b.around").alias("item_around"))
     return hits.mapInArrow(partial(_verify, spec=spec), MATCH_SCHEMA).groupBy("doc_id", "item_id").agg(

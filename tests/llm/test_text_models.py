@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import combinations
 
 from pyspark.sql import functions as F
 
@@ -49,6 +50,23 @@ def test_changed_words_do_not_hide_a_benchmark_item(spark, make_docs, odd_docs):
     assert find_overlaps(odd_docs, benchmark.limit(0)).count() == 0
 
 
+def test_no_pattern_of_changed_words_hides_an_item(spark, make_docs):
+    items = {n: [f"item{n}word{k}" for k in range(n)] for n in (*range(1, 13), 15)}
+    docs, expected = {}, set()
+    for n, words in items.items():
+        for changes in range(min(2, n // 5) + 1):
+            for changed in combinations(range(n), changes):
+                if n == 15 and changed != (4, 5):
+                    continue
+                copy = ["other" if k in changed else w for k, w in enumerate(words)]
+                expected.add((len(docs), n))
+                docs[len(docs)] = " ".join(["before"] * 3 + copy + ["after"] * 3)
+    benchmark = spark.createDataFrame([(n, " ".join(w)) for n, w in items.items()], "item_id long, text string")
+    found = find_overlaps(make_docs(docs), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == expected
+    assert all(r.first_word == 3 for r in found if r.item_id < 12)
+
+
 def test_secrets_by_pattern_and_by_randomness(make_docs, odd_docs):
     rng = random.Random(3)  # every credential below is made up for this test
 
