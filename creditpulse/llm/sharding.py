@@ -2,8 +2,9 @@
 
 Rows are shuffled by a seeded hash within their source and ranked; the rank as
 a fraction of the source's size orders all rows, so every stretch of that order
-holds each source in proportion.  Equal cuts of the order are the shards; row
-counts differ by one at most.
+holds each source in proportion.  Each source begins at an offset of its own,
+a seeded hash, so that many sources of few rows spread over the whole order.
+Equal cuts of the order are the shards; row counts differ by one at most.
 
 Defined results: a NULL source is a source of its own, a NULL text has no
 bytes, a NULL doc_id is hashed like any other value.  Repeated rows are dealt
@@ -29,8 +30,9 @@ def assign_shards(docs: DataFrame, shards: int = 24, seed: int = 17) -> DataFram
                        F.crc32(text.cast("binary")).alias("text_crc32"), F.lit(1).cast("long").alias("one"))
     rows = reusable(rows.withColumn("shuffled", F.xxhash64(F.lit(seed), "doc_id", "text_crc32")))
     ranked = running_total(rows, ["source"], hash_slice(F.col("shuffled")), ["shuffled", "doc_id"], "one")
+    offset = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "source"), 32) / 2.0**32
     spread = ranked.select("doc_id", "size", "text_crc32", "shuffled", "one", "source",
-                           ((F.col("before") + 0.5) / F.col("group_total")).alias("fraction"))
+                           ((F.col("before") + offset) / F.col("group_total")).alias("fraction"))
     placed = running_total(spread, [], F.floor(F.col("fraction") * SLICES), ["fraction", "source", "shuffled", "doc_id"], "one")
     shard = F.expr(f"before * {shards} div group_total")
     return placed.withColumn("shard", shard).select(

@@ -23,6 +23,12 @@ def test_shards_are_equal_and_hold_the_mixture(make_docs):
         {(r.doc_id, r.shard, r.slot) for r in dealt} == {(r.doc_id, r.shard, r.slot) for r in assign_shards(docs.repartition(5), 7).collect()}
 
 
+def test_sources_of_one_document_spread_over_all_shards(make_docs):
+    rows = [(k, f"text {k}", "en", f"site{k}" if k % 3 == 0 else "big") for k in range(1800)]
+    alone = Counter(r.shard for r in assign_shards(make_docs(rows), 12).collect() if r.doc_id % 3 == 0)
+    assert len(alone) == 12 and all(25 <= n <= 75 for n in alone.values())  # 50 on average
+
+
 def test_sharding_odd_rows(odd_docs):
     clash = odd_docs.withColumns({"place": F.lit(1), "dealt_id": F.lit(2), "slot": F.lit("x")})
     out = sharded_documents(clash, 4)
