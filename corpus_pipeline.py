@@ -19,7 +19,7 @@ SHARDS = 24
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents whose text has a language; the model learns from all labelled ones."""
+    """Documents whose text has letters, each with a language; the unlabelled get the one learned from the labelled."""
     return language_id.identified(docs, language_id.train(docs))
 
 

@@ -18,6 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -155,10 +156,24 @@ def _predict(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa
                                          names=["doc_id", "lang_pred", "score"])
 
 
-def _keep(batches: Iterator[pa.RecordBatch], model: Broadcast, text: int) -> Iterator[pa.RecordBatch]:
+def has_letters(texts: pa.Array) -> np.ndarray:
+    """Whether each text has a letter."""
+    found = np.zeros(len(texts), dtype=bool)
+    for lo, hi, data, offsets in ta.text_blocks(texts):
+        letters, begins = _letters(data, offsets)
+        found[lo:hi] = np.diff(np.concatenate(([0], np.cumsum(letters != SPACE)))[begins]) > 0
+    return found
+
+
+def _keep(batches: Iterator[pa.RecordBatch], model: Broadcast, text: int, lang: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        names, _ = score_texts(model.value, batch.column(text))
-        yield batch.filter(pa.array(names != UNKNOWN, pa.bool_()))
+        if not model.value.languages:
+            yield batch.filter(pa.array(has_letters(batch.column(text))))
+            continue
+        names, score = score_texts(model.value, batch.column(text))
+        columns = batch.columns
+        columns[lang] = pc.coalesce(columns[lang], pa.array(names, columns[lang].type))
+        yield pa.RecordBatch.from_arrays(columns, schema=batch.schema).filter(pa.array(score > 0))
 
 
 def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -169,6 +184,10 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows, with all their columns, whose text has a language."""
+    """The rows, with all their columns, whose text has a letter; a NULL ``lang`` becomes the predicted language.
+
+    When nothing was learned, ``lang`` stays as it is.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return docs.mapInArrow(partial(_keep, model=shared, text=docs.columns.index("text")), docs.schema)
+    places = {name: docs.columns.index(name) for name in ("text", "lang")}
+    return docs.mapInArrow(partial(_keep, model=shared, **places), docs.schema)

@@ -32,6 +32,16 @@ def test_languages_of_held_out_texts(make_docs, odd_docs):
 def test_nothing_learned_means_unknown(odd_docs):
     model = language_id.train(odd_docs.limit(0))
     assert {r.lang_pred for r in language_id.predict(odd_docs, model).collect()} == {"und"}
+    assert language_id.identified(odd_docs, model).count() == 8  # all texts with letters
+
+
+def test_unlabelled_documents_get_the_predicted_language(make_docs):
+    rng = random.Random(4)
+    rows = [(k, _text(rng, (ENGLISH, GERMAN)[k % 2]), None if k % 3 == 0 else ("en", "de")[k % 2], "s") for k in range(120)]
+    docs = make_docs(rows)
+    kept = language_id.identified(docs, language_id.train(docs))
+    assert kept.schema == docs.schema
+    assert {r.doc_id: r.lang for r in kept.collect()} == {k: ("en", "de")[k % 2] for k in range(120)}
 
 
 def test_changed_words_do_not_hide_a_benchmark_item(spark, make_docs, odd_docs):
