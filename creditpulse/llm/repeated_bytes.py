@@ -4,7 +4,10 @@ Runs of text whose repeats are certain are settled by ``repeats``.  The runs
 that may repeat in part are gathered by anchor, and a suffix order of their
 text, with the previous and the next smaller position in that order, tells
 which places have an earlier match of the full length (a longest previous
-factor of at least ``length`` bytes).
+factor of at least ``length`` bytes).  An anchor whose runs have more text than
+``GROUP_BYTES`` might not fit a task: their windows travel one by one, keyed by
+their hash, without text.  Copies inside a block of texts are settled on the
+spot, so a window that all documents share sends one row per block to its hash.
 
 Defined results: texts are their UTF-8 bytes, matches never cross documents,
 and a NULL text is empty.  A row without doc_id keeps everything and removes
@@ -24,12 +27,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditpulse.llm import text_arrays as ta
-from creditpulse.llm.repeats import WindowSpec, by_document, covered, list_column, settle_runs, window_runs
+from creditpulse.llm.repeats import (WindowSpec, by_document, covered, list_column, repeats_within, settle_runs,
+                                     window_runs)
 from creditpulse.operators.common import reusable
 
 ANCHOR_BYTES = 24
 CHUNK_BYTES = 4 << 20
-PIECE_SCHEMA = "anchor long, doc_id long, start long, piece binary"
+GROUP_BYTES = 1 << 20
+PIECE_SCHEMA = "anchor long, doc_id long, start long, piece binary, repeats boolean"
 SPAN_SCHEMA = "doc_id long, start long, n_windows int"
 CUT_SCHEMA = "doc_id long, n_bytes long, n_removed long, spans array<struct<first:long,last:long>>, kept binary"
 
@@ -100,19 +105,36 @@ def matches_earlier(data: np.ndarray, places: np.ndarray, depth: int) -> np.ndar
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """The text of each document's listed runs."""
+    """The text of each document's listed runs; of crowded anchors' runs, the single windows by hash."""
+    names = ["anchor", "doc_id", "start", "piece", "repeats"]
     for batch in batches:
         ids = batch.column(0).to_numpy(zero_copy_only=False)
-        row, (anchor, start, count) = list_column(batch.column(2))
+        row, (anchor, start, count, crowded) = list_column(batch.column(2))
+        crowded = crowded.astype(bool)
         pieces = []
         for lo, hi, data, offsets in ta.text_blocks(batch.column(1)):
             text = data.tobytes()
-            for k in range(*np.searchsorted(row, [lo, hi])):
+            own = np.arange(*np.searchsorted(row, [lo, hi]))
+            for k in own[~crowded[own]]:
                 begin = offsets[row[k] - lo] + start[k]
                 pieces.append(text[begin:begin + count[k] + length - 1])
+            own = own[crowded[own]]
+            if len(own):
+                run = np.repeat(own, count[own])
+                place = start[run] + np.arange(len(run)) - np.repeat(np.cumsum(count[own]) - count[own], count[own])
+                at = offsets[row[run] - lo] + place
+                key = ta.mix(ta.stretch(ta.prefix_sums(ta.byte_values(data)), at, at + length)).view(np.int64)
+                doc_id = ids[row[run]]
+                repeats = repeats_within(key, doc_id, place)
+                # Settled windows need no company: send them anywhere but to their hash.
+                key = np.where(repeats, key ^ (doc_id * 0x9E3779B1 + place), key)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(key), pa.array(doc_id), pa.array(place), pa.nulls(len(key), pa.binary()), pa.array(repeats)],
+                    names=names)
+        rest = ~crowded
         yield pa.RecordBatch.from_arrays(
-            [pa.array(anchor), pa.array(ids[row]), pa.array(start), pa.array(pieces, pa.binary())],
-            names=["anchor", "doc_id", "start", "piece"])
+            [pa.array(anchor[rest]), pa.array(ids[row[rest]]), pa.array(start[rest]), pa.array(pieces, pa.binary()),
+             pa.nulls(len(pieces), pa.bool_())], names=names)
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -135,9 +157,21 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def _match_windows(table: pa.Table) -> pa.RecordBatch:
+    """The single windows that are settled, or whose hash has an earlier place in the table."""
+    key, doc_id, start, repeats = (table[c].to_numpy() for c in ("anchor", "doc_id", "start", "repeats"))
+    found = repeats.astype(bool) | repeats_within(key, doc_id, start)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(doc_id[found]), pa.array(start[found]), pa.array(np.ones(found.sum(), dtype=np.int32))],
+        names=["doc_id", "start", "n_windows"])
+
+
 def _match_pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Runs of places with an earlier match of the full length."""
     for table in _whole_groups(batches):
+        single = pc.is_null(table["piece"])
+        yield _match_windows(table.filter(single))
+        table = table.filter(pc.invert(single))
         table = table.sort_by([("doc_id", "ascending"), ("start", "ascending")])
         doc_id, start = table["doc_id"].to_numpy(), table["start"].to_numpy()
         again = (doc_id[1:] == doc_id[:-1]) & (start[1:] == start[:-1])
@@ -180,17 +214,19 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "n_bytes", "n_removed", "spans", "kept"])
 
 
-def remove_repeated_bytes(docs: DataFrame, length: int = 100) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, length: int = 100, group_bytes: int = GROUP_BYTES) -> DataFrame:
     """Each document without the bytes covered by a string of ``length`` bytes that also starts earlier.
 
     Returns doc_id, n_bytes, n_removed, spans (maximal removed runs of byte
     positions, end exclusive) and kept (the other bytes, which may end inside
-    a character).
+    a character).  Anchors with more than ``group_bytes`` of text to compare are
+    split by window; the result is the same.
     """
     spec = WindowSpec("byte", length, min(ANCHOR_BYTES, length))
     settled = reusable(settle_runs(window_runs(docs, spec)))
-    partial_runs = by_document(docs, settled.where("NOT repeats"), "anchor", "start", "n_windows") \
-        .where("items IS NOT NULL")
+    # All windows of a run hold its anchor, so a run has less text than two windows.
+    runs = settled.where("NOT repeats").withColumn("crowded", F.col("anchor_runs") * (2 * length) > group_bytes)
+    partial_runs = by_document(docs, runs, "anchor", "start", "n_windows", "crowded").where("items IS NOT NULL")
     matched = (partial_runs.mapInArrow(partial(_pieces, length=length), PIECE_SCHEMA)
                .repartition("anchor").sortWithinPartitions("anchor")
                .mapInArrow(partial(_match_pieces, length=length), SPAN_SCHEMA))

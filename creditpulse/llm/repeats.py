@@ -120,13 +120,17 @@ def elsewhere_earlier(*key: str) -> Column:
 
 
 def settle_runs(runs: DataFrame) -> DataFrame:
-    """Runs that repeat as a whole (``repeats``), and those that may repeat in part (not ``repeats``)."""
+    """Runs that repeat as a whole (``repeats``), and those that may repeat in part (not ``repeats``).
+
+    ``anchor_runs`` counts the runs under the anchor that may repeat in part.
+    """
     by_anchor = Window.partitionBy("anchor")
     return (runs.repartition("anchor")
             .withColumn("repeats", F.col("repeats") | elsewhere_earlier("anchor", "content"))
             .withColumn("shared", F.min("content").over(by_anchor) != F.max("content").over(by_anchor))
+            .withColumn("anchor_runs", F.count_if(~F.col("repeats")).over(by_anchor))
             .where("repeats OR shared")
-            .select("anchor", "doc_id", "start", "n_windows", "repeats"))
+            .select("anchor", "doc_id", "start", "n_windows", "repeats", "anchor_runs"))
 
 
 def by_document(docs: DataFrame, rows: DataFrame, *fields: str) -> DataFrame:
