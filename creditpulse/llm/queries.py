@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditpulse.llm import (decontamination, fingerprints, jaccard_join, language_id, mixture, repeated_bytes,
-                             repeated_windows, secret_scan, sharding)
+                             repeated_windows, secret_scan, sentence_pieces, sharding, token_counts)
 from creditpulse.sources.tables import table_path
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -77,3 +79,9 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     dealt = sharding.assign_shards(documents(spark, base_dir))
     return dealt.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document encoded with the sentencepiece model of the tokenizer folder and decoded again."""
+    model = token_counts.load_ranks(spark, "file://" + os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return sentence_pieces.encoding_digest(documents(spark, base_dir), model)
