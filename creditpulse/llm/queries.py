@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditpulse.llm import (decontamination, fingerprints, jaccard_join, language_id, mixture, repeated_bytes,
-                             repeated_windows, secret_scan, sentence_pieces, sharding, token_counts)
+from creditpulse.llm import (decontamination, fingerprints, jaccard_join, language_id, lexical_search, mixture,
+                             repeated_bytes, repeated_windows, secret_scan, sentence_pieces, sharding, token_counts)
 from creditpulse.sources.tables import table_path
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -85,3 +85,8 @@ def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document encoded with the sentencepiece model of the tokenizer folder and decoded again."""
     model = token_counts.load_ranks(spark, "file://" + os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     return sentence_pieces.encoding_digest(documents(spark, base_dir), model)
+
+
+def ranked_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best by their terms."""
+    return lexical_search.rank_documents(documents(spark, base_dir), spark.read.parquet(table_path(base_dir, "benchmark")))
