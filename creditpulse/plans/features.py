@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +13,13 @@ from creditpulse.operators import nightly as N
 from creditpulse.operators import scores as SC
 from creditpulse.operators import store as ST
 from creditpulse.operators import transactions as TX
+from creditpulse.operators.common import reusable
 from creditpulse.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+FIRST_PROBE = dt.datetime(2024, 1, 1, tzinfo=UTC)
+LAST_PROBE = FIRST_PROBE + dt.timedelta(weeks=12)
+
 
 def _flagged(t: Tables) -> DataFrame:
     return TX.flagged_transactions(t.txn_messages, t.merchant_risk)
@@ -87,7 +93,7 @@ def lookup_online_features(spark: SparkSession, base_dir: str, end: dt.datetime
 
 
 def point_in_time_features(spark: SparkSession, base_dir: str,
-                           first: dt.datetime = dt.datetime(2024, 1, 1, tzinfo=UTC), probes: int = 13,
+                           first: dt.datetime = FIRST_PROBE, probes: int = 13,
                            step_days: int = 7) -> DataFrame:
     """Training-set rows: per customer and weekly probe, the features known then."""
     t = Tables(spark, base_dir)
@@ -109,9 +115,21 @@ def append_risk_scores(spark: SparkSession, base_dir: str, as_of: dt.datetime =
     return SC.risk_score_rows(score_all_customers(spark, base_dir, as_of), as_of, model_version)
 
 
-def risk_model_training(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fit the learned early-warning score on point-in-time history and score every customer."""
+def risk_model_training(spark: SparkSession, base_dir: str, as_of: dt.datetime = LAST_PROBE) -> DataFrame:
+    """Every customer's learned, explained score at as_of, from a model that knows the credit outcomes up to then."""
     # Imported here so that the other entry points do not load Spark ML.
-    from creditpulse.operators.model import risk_model_scores
-    scores, _ = risk_model_scores(point_in_time_features(spark, base_dir))
-    return scores
+    from creditpulse.operators.model import learned_scores
+    return learned_scores(reusable(point_in_time_features(spark, base_dir)), Tables(spark, base_dir).credit_outcomes, as_of)
+
+
+def compare_risk_scores(spark: SparkSession, base_dir: str, test_from: dt.datetime = dt.datetime(2024, 3, 11, tzinfo=UTC)
+                        ) -> DataFrame:
+    """The learned and the rule-based score of each example from test_from on, beside what really happened.
+
+    The areas under both ROC curves are logged.
+    """
+    from creditpulse.operators.model import compare_scores, roc_areas
+    compared = reusable(compare_scores(reusable(point_in_time_features(spark, base_dir)),
+                                       Tables(spark, base_dir).credit_outcomes, test_from))
+    log.info("area under the ROC curve: %s", roc_areas(compared))
+    return compared
