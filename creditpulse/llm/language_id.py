@@ -2,8 +2,8 @@
 
 Training counts n-grams per language in every partition and adds them up in
 Spark.  The matrix of log-probabilities (n-gram buckets x languages) is bounded
-by ``buckets`` and ``max_languages``, is broadcast, and scores whole batches of
-texts: each text adds up the matrix rows of the n-grams it has.
+by ``cells``: the more languages, the fewer buckets.  It is broadcast and scores
+whole batches of texts: each text adds up the matrix rows of the n-grams it has.
 
 Defined results: a NULL text or one without a letter is ``und`` with score 0,
 as is every text when nothing was learned.  A text too short for an n-gram is
@@ -13,30 +13,34 @@ judged by the languages' frequencies.  Repeated rows count one by one.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from creditpulse.llm import text_arrays as ta
+from creditpulse.llm.selection import fresh_name
 
 UNKNOWN = "und"
 SPACE = 32
+LANGUAGES_AT_ONCE = 8
 COUNT_SCHEMA = "lang string, bucket int, n long"
 _FACTORS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5)]
 
 
 @dataclass(frozen=True)
 class NgramSpec:
+    """``buckets`` for up to cells / buckets languages, fewer for more."""
+
     sizes: tuple[int, ...] = (1, 2, 3)
     buckets: int = 1 << 15
     smoothing: float = 0.5
-    max_languages: int = 256
+    cells: int = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -50,9 +54,9 @@ class LanguageModel:
 
 
 def _folded() -> np.ndarray:
-    """Lower-case letters of the basic plane; everything else is a space."""
-    table = np.full(1 << 16, SPACE, dtype=np.uint64)
-    for code in range(1 << 16):
+    """Lower-case letters; everything else is a space.  No letters are assigned beyond the first four planes."""
+    table = np.full((1 << 18) + 1, SPACE, dtype=np.uint64)
+    for code in range(1 << 18):
         char = chr(code)
         if char.isalpha():
             low = char.lower()
@@ -67,8 +71,7 @@ def _letters(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     """Folded code points of a block, and where each document begins among them."""
     codes = np.frombuffer(data.tobytes().decode("utf-8").encode("utf-32-le"), dtype=np.uint32)
     begins = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))[offsets]
-    low = FOLDED[codes & 0xFFFF]
-    return np.where(codes < 1 << 16, low, codes), begins
+    return FOLDED[np.minimum(codes, len(FOLDED) - 1)], begins
 
 
 def _ngrams(letters: np.ndarray, size: int, buckets: int) -> np.ndarray:
@@ -89,8 +92,8 @@ def _counts(batches: Iterator[pa.RecordBatch], spec: NgramSpec) -> Iterator[pa.R
         langs = batch.column(1).to_pylist()
         for lo, hi, data, offsets in ta.text_blocks(batch.column(0)):
             letters, begins = _letters(data, offsets)
-            names = sorted(set(langs[lo:hi]))
-            code = np.array([names.index(x) for x in langs[lo:hi]])
+            names = {name: k for k, name in enumerate(sorted(set(langs[lo:hi])))}
+            code = np.array([names[x] for x in langs[lo:hi]])
             found = np.zeros((len(names), spec.buckets + 1), dtype=np.int64)
             found[:, -1] = np.bincount(code, minlength=len(names))
             for size in spec.sizes:
@@ -112,12 +115,11 @@ def train(labelled: DataFrame, spec: NgramSpec = NgramSpec()) -> LanguageModel:
     """Learn from the rows of ``text`` and ``lang`` that have both."""
     rows = labelled.select(F.col("text").cast("string"), F.col("lang").cast("string")) \
         .where("text IS NOT NULL AND lang IS NOT NULL")
-    counts = rows.mapInArrow(partial(_counts, spec=spec), COUNT_SCHEMA).groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
-    most = spec.max_languages * (spec.buckets + 1)
-    table = counts.limit(most + 1).toArrow()
+    most = rows.agg(F.count_distinct("lang")).first()[0]
+    while spec.buckets > 1 and spec.buckets * most > spec.cells:
+        spec = replace(spec, buckets=spec.buckets // 2)
+    table = rows.mapInArrow(partial(_counts, spec=spec), COUNT_SCHEMA).groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
     languages = tuple(sorted(set(table["lang"].to_pylist())))
-    if len(languages) > spec.max_languages:
-        raise ValueError(f"more than {spec.max_languages} languages in the labels")
     column = {x: k for k, x in enumerate(languages)}
     seen = np.zeros((spec.buckets + 1, len(languages)))
     seen[table["bucket"].to_numpy(), [column[x] for x in table["lang"].to_pylist()]] = table["n"].to_numpy()
@@ -138,8 +140,10 @@ def score_texts(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.n
             place, doc = ta.places(begins, size)
             if len(place):
                 first = np.flatnonzero(np.concatenate(([True], doc[1:] != doc[:-1])))
-                rows = model.log_prob[_ngrams(letters, size, model.spec.buckets)[place]]
-                points[doc[first]] += np.add.reduceat(rows, first, axis=0)
+                bucket = _ngrams(letters, size, model.spec.buckets)[place]
+                for some in range(0, len(model.languages), LANGUAGES_AT_ONCE):
+                    now = slice(some, some + LANGUAGES_AT_ONCE)
+                    points[doc[first], now] += np.add.reduceat(model.log_prob[:, now][bucket], first, axis=0)
         best = points.argmax(axis=1)
         sure = 1 / np.exp(points - points.max(axis=1, keepdims=True)).sum(axis=1)
         letter_count = np.concatenate(([0], np.cumsum(letters != SPACE)))[begins]
@@ -165,17 +169,6 @@ def has_letters(texts: pa.Array) -> np.ndarray:
     return found
 
 
-def _keep(batches: Iterator[pa.RecordBatch], model: Broadcast, text: int, lang: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if not model.value.languages:
-            yield batch.filter(pa.array(has_letters(batch.column(text))))
-            continue
-        names, score = score_texts(model.value, batch.column(text))
-        columns = batch.columns
-        columns[lang] = pc.coalesce(columns[lang], pa.array(names, columns[lang].type))
-        yield pa.RecordBatch.from_arrays(columns, schema=batch.schema).filter(pa.array(score > 0))
-
-
 def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """doc_id, lang_pred and score (0 to 1) of every row."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -186,8 +179,18 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The rows, with all their columns, whose text has a letter; a NULL ``lang`` becomes the predicted language.
 
-    When nothing was learned, ``lang`` stays as it is.
+    When nothing was learned, ``lang`` stays as it is.  Only texts go to Python,
+    and only languages come back.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    places = {name: docs.columns.index(name) for name in ("text", "lang")}
-    return docs.mapInArrow(partial(_keep, model=shared, **places), docs.schema)
+    shared, found = docs.sparkSession.sparkContext.broadcast(model), fresh_name(docs, "found_language")
+
+    def language(texts: pa.Array) -> pa.Array:
+        model = shared.value
+        names = score_texts(model, texts)[0] if model.languages else np.full(len(texts), UNKNOWN, dtype=object)
+        return pa.array(np.where(has_letters(texts), names, None), pa.string())
+
+    # A deterministic function would be called once for the filter and again for the column.
+    identify = F.arrow_udf(language, StringType()).asNondeterministic()
+    rows = docs.withColumn(found, identify(F.col("text").cast("string"))).where(F.col(found).isNotNull())
+    learned = F.col(found) if model.languages else F.lit(None)
+    return rows.withColumn("lang", F.coalesce("lang", learned.cast(docs.schema["lang"].dataType))).drop(found)

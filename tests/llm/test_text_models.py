@@ -1,5 +1,7 @@
+import math
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 from pyspark.sql import functions as F
@@ -29,6 +31,42 @@ def test_languages_of_held_out_texts(make_docs, odd_docs):
     assert kept.count() == 8 and "score" in kept.columns
 
 
+def test_texts_without_letters_have_no_language(make_docs):
+    model = language_id.train(make_docs({k: "some words" for k in range(3)}))
+    texts = {1: "\U0001f600\U0001f680", 2: "12 \u20ac \u2014", 3: "\U00010400\U0001d4b3", 4: "\U0010ffff"}  # 3: letters beyond the basic plane
+    assert {r.doc_id for r in language_id.predict(make_docs(texts), model).collect() if r.lang_pred == "en"} == {3}
+    assert [r.doc_id for r in language_id.identified(make_docs(texts), model).collect()] == [3]
+
+
+def test_hundreds_of_languages_share_the_table(make_docs):
+    rng = random.Random(6)
+    rows = [(k, _text(rng, (ENGLISH, GERMAN)[k % 2]), ("en", "de")[k % 2], "s") for k in range(100)]
+    stray = [(k, f"x{k}", f"tag{k}", "s") for k in range(100, 400)]
+    spec = language_id.NgramSpec(cells=1 << 18)
+    model = language_id.train(make_docs(rows + stray), spec)
+    assert len(model.languages) == 302 and model.log_prob.size <= spec.cells
+    found = language_id.predict(make_docs(rows), model).collect()
+    assert sum(r.lang_pred == ("en", "de")[r.doc_id % 2] for r in found) >= 95
+
+
+def test_scores_are_those_of_the_definition(make_docs):
+    rng = random.Random(7)
+    texts = {k: (_text(rng, (ENGLISH, GERMAN)[k % 2], 6), ("en", "de")[k % 2]) for k in range(20)}
+    spec = language_id.NgramSpec(sizes=(2,), buckets=1 << 20)
+    model = language_id.train(make_docs([(k, *x, "s") for k, x in texts.items()]), spec)
+
+    def pairs(text):
+        return Counter(a + b for a, b in zip(text.lower(), text.lower()[1:]))
+
+    seen = {lang: sum((pairs(t) for t, x in texts.values() if x == lang), Counter()) for lang in ("de", "en")}
+    for row in language_id.predict(make_docs({k: t for k, (t, _) in texts.items()}), model).collect():
+        points = {lang: math.log(0.5) + sum(n * math.log((c[p] + spec.smoothing) / (c.total() + spec.smoothing * spec.buckets))
+                                            for p, n in pairs(texts[row.doc_id][0]).items()) for lang, c in seen.items()}
+        best = max(points, key=points.get)
+        assert row.lang_pred == best
+        assert abs(row.score - 1 / sum(math.exp(p - points[best]) for p in points.values())) < 1e-6
+
+
 def test_nothing_learned_means_unknown(odd_docs):
     model = language_id.train(odd_docs.limit(0))
     assert {r.lang_pred for r in language_id.predict(odd_docs, model).collect()} == {"und"}
