@@ -39,12 +39,15 @@ class SeedSpec:
 
     The masks find every pair of changes in ten words, and every single change
     in nine.  Items of fewer than ``least`` words have masks of their own length.
+    Overlaps count as contamination from ``dropped_from`` equal words on, so that
+    items of a few common words are reported but cost no document.
     """
 
     masks: tuple[str, ...] = ("1101111", "1111011", "111111", "110101011", "1110000111")
     overlap: int = 12
     changed: int = 2
     least: int = 9
+    dropped_from: int = 8
 
     @property
     def span(self) -> int:
@@ -64,13 +67,39 @@ def whole_masks(words: int) -> list[str]:
     return ["".join("0" if k % count == n else "1" for k in range(words)) for n in range(count)]
 
 
-def _lower(data: np.ndarray) -> np.ndarray:
-    """ASCII and Latin-1 capitals as small letters."""
+def _small_letters() -> np.ndarray:
+    """The small form of every letter and digit beyond ASCII, zero for all other characters; none are assigned past the fourth plane."""
+    table = np.zeros((1 << 18) + 1, dtype=np.uint32)
+    for code in range(128, 1 << 18):
+        char = chr(code)
+        if char.isalnum():
+            small = char.lower()
+            table[code] = ord(small) if len(small) == 1 and len(small.encode()) == len(char.encode()) else code
+    return table
+
+
+SMALL = _small_letters()
+
+
+def plain_words(data: np.ndarray) -> np.ndarray:
+    """The text in small letters with spaces for all characters that are no letters or digits; no byte moves.
+
+    A capital whose small letter takes another number of bytes stays as it is.
+    """
     low = ta.LOWER[data]
-    second = np.flatnonzero(low == 0xC3) + 1
-    second = second[second < len(low)]
-    second = second[(low[second] < 0x9F) & (low[second] != 0x97)]
-    low[second] += 0x20
+    lead = np.flatnonzero(low >= 0xC0)
+    size = 2 + (low[lead] >= 0xE0) + (low[lead] >= 0xF0)
+    for n in (2, 3, 4):
+        at = lead[size == n]
+        code = low[at].astype(np.uint32) & (0x7F >> n)
+        for k in range(1, n):
+            code = (code << 6) | (low[at + k] & 0x3F)
+        small = SMALL[np.minimum(code, len(SMALL) - 1)]
+        known = small > 0
+        for k in range(n - 1, 0, -1):
+            low[at + k] = np.where(known, 0x80 | (small & 0x3F), ord(" "))
+            small >>= 6
+        low[at] = np.where(known, (0xF00 >> n) & 0xFF | small, ord(" "))
     return low
 
 
@@ -86,7 +115,7 @@ def _seeds(batches: Iterator[pa.RecordBatch], spec: SeedSpec, known: Broadcast |
     for batch in batches:
         ids = batch.column(0).to_numpy(zero_copy_only=False)
         for lo, hi, data, offsets in ta.text_blocks(batch.column(1)):
-            low = _lower(data)
+            low = plain_words(data)
             starts, ends, bounds = ta.words(low, offsets, NOT_WORD)
             word = ta.word_hashes(low, starts, ends)
             found = []
@@ -154,5 +183,6 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, spec: SeedSpec = SeedSp
 
 
 def without_overlaps(docs: DataFrame, benchmark: DataFrame, spec: SeedSpec = SeedSpec()) -> DataFrame:
-    """The documents, with all their columns, that repeat no benchmark item."""
-    return select_ids(docs, find_overlaps(docs, benchmark, spec).select("doc_id"), keep=False)
+    """The documents, with all their columns, that repeat no benchmark item of ``spec.dropped_from`` words or more."""
+    found = find_overlaps(docs, benchmark, spec).where(F.col("equal_words") >= spec.dropped_from)
+    return select_ids(docs, found.select("doc_id"), keep=False)

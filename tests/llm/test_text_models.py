@@ -4,10 +4,11 @@ import re
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from creditpulse.llm import language_id
-from creditpulse.llm.decontamination import find_overlaps, without_overlaps
+from creditpulse.llm.decontamination import find_overlaps, plain_words, without_overlaps
 from creditpulse.llm.secret_scan import find_secrets, secret_digest
 
 ENGLISH = "the of and that with this from have which were there their would about when into more other".split()
@@ -98,6 +99,45 @@ def test_changed_words_do_not_hide_a_benchmark_item(spark, make_docs, odd_docs):
     assert find_overlaps(odd_docs, benchmark.limit(0)).count() == 0
 
 
+def test_words_are_runs_of_letters_and_digits_of_any_script():
+    text = "\u201cQuote\u201d\u2014\u00c9t\u00c9 \u0416\u0418\u017d1\u00b2 \u20ac5\u2026 \U00010400\U0001f600 \u00a0\u212a\u00d7"
+    found = plain_words(np.frombuffer(text.encode(), dtype=np.uint8)).tobytes().decode()
+    # The Kelvin sign takes more bytes than its small letter and stays.
+    assert found.split() == ["quote", "\u00e9t\u00e9", "\u0436\u0438\u017e1\u00b2", "5", "\U00010428", "\u212a"]
+
+
+def test_typography_does_not_hide_an_item(spark, make_docs):
+    words = [f"\u00e9term{k}" for k in range(16)]
+    quoted = " ".join(f"\u201c{w}\u201d" if k % 4 == 0 else w for k, w in enumerate(words))
+    dashed = " ".join(w + "\u2014" if k % 4 == 0 else w.upper() for k, w in enumerate(words))
+    benchmark = spark.createDataFrame([(1, " ".join(words)), (2, "yes")], "item_id long, text string")
+    docs = make_docs({1: quoted, 2: dashed, 3: "Yes, it is."})
+    assert {(r.doc_id, r.item_id) for r in find_overlaps(docs, benchmark).collect()} == {(1, 1), (2, 1), (3, 2)}
+    assert [r.doc_id for r in without_overlaps(docs, benchmark).collect()] == [3]
+
+
+def _overlap(doc, item, length=12, changed=2):
+    """Whether a stretch of the item, or a shorter item whole, stands in the document with few words changed."""
+    length = min(length, len(item))
+    allowed = min(changed, length // 5)
+    return any(sum(a != b for a, b in zip(doc[i:i + length], item[j:j + length])) <= allowed
+               for i in range(len(doc) - length + 1) for j in range(len(item) - length + 1)) if item else False
+
+
+def test_overlaps_are_those_of_the_definition(spark, make_docs):
+    rng = random.Random(9)
+    vocabulary = [f"w{k}" for k in range(40)]
+    items = {k: _text(rng, vocabulary, rng.randint(1, 25)).split() for k in range(20)}
+    docs = {}
+    for k in range(150):
+        item = rng.choice(items)
+        copy = [rng.choice(vocabulary) if rng.random() < 0.12 else w for w in item[rng.randint(0, 3):]]
+        docs[k] = _text(rng, vocabulary, rng.randint(0, 20)).split() + copy + _text(rng, vocabulary, 3).split()
+    benchmark = spark.createDataFrame([(k, " ".join(w)) for k, w in items.items()], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in find_overlaps(make_docs({k: " ".join(w) for k, w in docs.items()}), benchmark).collect()}
+    assert found == {(d, i) for d, doc in docs.items() for i, item in items.items() if _overlap(doc, item)}
+
+
 def test_no_pattern_of_changed_words_hides_an_item(spark, make_docs):
     items = {n: [f"item{n}word{k}" for k in range(n)] for n in (*range(1, 13), 15)}
     docs, expected = {}, set()
