@@ -4,21 +4,22 @@ A token budget flows from the root of a tree (domain, language, source) to its
 leaves in proportion to the weights.  A group that cannot fill its share leaves
 the rest to its siblings; only what they cannot take goes to the siblings of
 the parent.  Each leaf then takes whole seeded epochs of its documents and a
-token-prefix of the next one.
+token-prefix of the next one.  The tree is a table that Spark works through level
+by level, so it may have any number of leaves.
 
 Defined results: NULL group values are groups of their own; a document without
 words has no tokens and is taken only with a whole epoch; repeated rows count
-one by one; an empty table gives no rows.
+one by one; an empty table gives no rows.  Groups of weight 0 get nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from creditpulse.llm.hashed_order import hash_slice, running_total
 from creditpulse.operators.common import reusable
@@ -40,68 +41,78 @@ class MixturePlan:
     level_weights: Mapping[str, Mapping[str | None, float]] = field(default_factory=dict)
     budget_share: float = 0.5
     max_epochs: int = 2
-    max_leaves: int = 100_000
     seed: int = 23
 
-    def weight(self, path: Path) -> float:
-        level = self.levels[len(path) - 1]
-        return self.weights.get(path, self.level_weights.get(level, {}).get(path[-1], 1.0))
-
-
-def pour(budget: float, shares: Mapping[Path, tuple[float, float]]) -> dict[Path, float]:
-    """Split a budget by weight among siblings given as (weight, capacity), none above its capacity."""
-    given = dict.fromkeys(shares, 0.0)
-    open_ = {k for k, (weight, room) in shares.items() if weight > 0 and room > 0}
-    while open_ and budget > 1e-9:
-        unit = budget / sum(shares[k][0] for k in open_)
-        full = {k for k in open_ if shares[k][1] <= unit * shares[k][0]}
-        for k in full or open_:
-            given[k] = shares[k][1] if full else unit * shares[k][0]
-        if not full:
-            break
-        budget -= sum(given[k] for k in full)
-        open_ -= full
-    return given
-
-
-def leaf_budgets(tokens: Mapping[Path, int], plan: MixturePlan) -> dict[Path, int]:
-    """Tokens that each leaf contributes, given the tokens it has."""
-    room: dict[Path, float] = {}
-    children: dict[Path, set[Path]] = {}
-    for leaf, n in tokens.items():
-        for depth in range(len(leaf), -1, -1):
-            room[leaf[:depth]] = room.get(leaf[:depth], 0) + n * plan.max_epochs
-            if depth:
-                children.setdefault(leaf[:depth - 1], set()).add(leaf[:depth])
-    budgets = {(): min(plan.budget_share * sum(tokens.values()), room.get((), 0))}
-    level = [()]
-    for _ in plan.levels:
-        for node in level:
-            below = {c: (plan.weight(c), room[c]) for c in sorted(children.get(node, ()), key=repr)}
-            budgets.update(pour(budgets[node], below))
-        level = [c for node in level for c in children.get(node, ())]
-    return {leaf: round(budgets[leaf]) for leaf in tokens}
+    def weight(self, depth: int) -> Column:
+        """The weight of a group of the first ``depth`` levels."""
+        weight = F.lit(1.0)
+        for value, given in self.level_weights.get(self.levels[depth - 1], {}).items():
+            weight = F.when(F.col(self.levels[depth - 1]).eqNullSafe(F.lit(value)), F.lit(float(given))).otherwise(weight)
+        for path, given in self.weights.items():
+            if len(path) == depth:
+                same = reduce(Column.__and__, (F.col(c).eqNullSafe(F.lit(x)) for c, x in zip(self.levels, path)))
+                weight = F.when(same, F.lit(float(given))).otherwise(weight)
+        return weight
+
+
+def _join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join on keys that may be NULL; the keys come once."""
+    named = right.withColumnsRenamed({k: f"{k}_key" for k in keys})
+    same = reduce(Column.__and__, (F.col(k).eqNullSafe(F.col(f"{k}_key")) for k in keys))
+    return left.join(named, same).drop(*(f"{k}_key" for k in keys))
+
+
+def _pour(groups: DataFrame, above: DataFrame, parent: Sequence[str]) -> DataFrame:
+    """Split each parent's budget by ``weight`` among its groups, none above its ``room``.
+
+    A group is full if its share would exceed its room after all groups with
+    less room for their weight are full.  Groups are sorted by that ratio in
+    slices of nearly equal ratio, so a parent of many groups spreads over many tasks.
+    """
+    ratio = F.col("room") / F.col("weight")
+    rows = groups.where("weight > 0 AND room > 0").withColumns({"ratio": ratio, "slice": F.floor(64 * F.log2(ratio))})
+    by_slice = rows.groupBy(*parent, "slice").agg(F.sum("room").alias("slice_room"), F.sum("weight").alias("slice_weight"))
+    whole = Window.partitionBy(*parent)
+    up_to = whole.orderBy("slice")
+    begins = by_slice.select(
+        *parent, "slice", (F.sum("slice_room").over(up_to) - F.col("slice_room")).alias("room_before"),
+        (F.sum("slice_weight").over(whole) - F.sum("slice_weight").over(up_to) + F.col("slice_weight")).alias("weight_left"))
+    before = Window.partitionBy(*parent, "slice").orderBy("ratio").rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumns({f"{c}_in_slice": F.coalesce(F.sum(c).over(before), F.lit(0)) for c in ("room", "weight")})
+    rows = _join(_join(rows, begins, [*parent, "slice"]), above, parent)
+    needed = F.col("room_before") + F.col("room_in_slice") + F.col("ratio") * (F.col("weight_left") - F.col("weight_in_slice"))
+    rows = rows.select(*groups.columns, "given", (needed <= F.col("given")).alias("full"))
+    open_ = rows.groupBy(*parent).agg(
+        F.sum(F.when(F.col("full"), F.col("room")).otherwise(0)).alias("taken"),
+        F.sum(F.when(~F.col("full"), F.col("weight"))).alias("open_weight"))
+    share = (F.col("given") - F.col("taken")) * F.col("weight") / F.col("open_weight")
+    return _join(rows, open_, parent).withColumn("given", F.when(F.col("full"), F.col("room")).otherwise(share))
+
+
+def leaf_budgets(leaves: DataFrame, plan: MixturePlan) -> DataFrame:
+    """The levels of every leaf that gets any, and the ``budget`` of tokens it contributes, given the ``tokens`` it has."""
+    levels = list(plan.levels)
+    rows = leaves.withColumns({"root": F.lit(0), "room": F.col("tokens") * plan.max_epochs})
+    given = rows.groupBy("root").agg(F.least(F.sum("tokens") * plan.budget_share, F.sum("room")).cast("double").alias("given"))
+    for depth in range(1, len(levels) + 1):
+        parent = ["root", *levels[:depth - 1]]
+        groups = rows.groupBy(*parent, levels[depth - 1]).agg(F.sum("room").cast("double").alias("room"))
+        given = _pour(groups.withColumn("weight", plan.weight(depth)), given, parent).select(*parent, levels[depth - 1], "given")
+    return given.select(*levels, F.bround("given").cast("long").alias("budget"))
 
 
 def mix_documents(docs: DataFrame, plan: MixturePlan, tokens: str) -> DataFrame:
     """The chosen documents: doc_id, the levels, tokens, and ``epochs`` (how often each is taken).
 
-    ``tokens`` names the column with each document's token count.  The table of
-    leaves passes through the driver; more than ``max_leaves`` is an error.
+    ``tokens`` names the column with each document's token count.
     """
     levels = list(plan.levels)
     rows = reusable(docs.select("doc_id", *levels, F.coalesce(F.col(tokens), F.lit(0)).cast("long").alias("tokens")))
-    totals = rows.groupBy(*levels).agg(F.sum("tokens").alias("tokens")).limit(plan.max_leaves + 1).collect()
-    if len(totals) > plan.max_leaves:
-        raise ValueError(f"the tree has more than {plan.max_leaves} leaves")
-    budgets = leaf_budgets({tuple(r[:-1]): r[-1] for r in totals}, plan)
-    table = [(*r[:-1], budgets[tuple(r[:-1])] // max(r[-1], 1), budgets[tuple(r[:-1])] % max(r[-1], 1)) for r in totals]
-    schema = T.StructType([T.StructField(f"{c}_leaf", rows.schema[c].dataType) for c in levels]
-                          + [T.StructField("whole", T.LongType()), T.StructField("rest", T.LongType())])
-    leaves = F.broadcast(docs.sparkSession.createDataFrame(table, schema))
-    same = [F.col(c).eqNullSafe(F.col(f"{c}_leaf")) for c in levels]
-    ordered = (rows.join(leaves, same).drop(*(f"{c}_leaf" for c in levels))
-               .withColumn("shuffled", F.xxhash64(F.lit(plan.seed), "whole", "doc_id")))
+    leaves = reusable(rows.groupBy(*levels).agg(F.sum("tokens").alias("tokens")))
+    size = F.greatest("leaf_tokens", F.lit(1))
+    budgets = _join(leaves.withColumnRenamed("tokens", "leaf_tokens"), leaf_budgets(leaves, plan), levels) \
+        .select(*levels, F.expr("budget div greatest(leaf_tokens, 1)").alias("whole"), (F.col("budget") % size).alias("rest"))
+    ordered = _join(rows, reusable(budgets), levels).withColumn("shuffled", F.xxhash64(F.lit(plan.seed), "whole", "doc_id"))
     placed = running_total(ordered, levels, hash_slice(F.col("shuffled")), ["shuffled", "doc_id"], "tokens")
     # The document that crosses the budget is taken if at least half of it fits.
     in_prefix = F.col("before") + F.col("tokens") / 2 < F.col("rest")
