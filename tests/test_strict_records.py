@@ -18,6 +18,7 @@ GOOD = {"txn_id": "t1", "customer_id": "c1", "amount": "12.50", "txn_timestamp":
     ("", "malformed"), ("  ", "malformed"), ("null", "malformed"), ("[1]", "malformed"), (None, "malformed"),
     (json.dumps(GOOD) + " tail", "malformed"), (json.dumps(GOOD) + json.dumps(GOOD), "malformed"),
     (json.dumps(GOOD) + "," + json.dumps(GOOD), "malformed"),
+    (json.dumps(GOOD) + "]", "malformed"), (json.dumps(GOOD) + "] x", "malformed"), (json.dumps(GOOD) + ', {"_end": "1"}] x', "malformed"),
     (json.dumps(GOOD | {"txn_id": 7}), "missing_txn_id"), (json.dumps(GOOD | {"txn_id": {"a": 1}}), "missing_txn_id"),
     (json.dumps(GOOD | {"customer_id": 7}), "missing_customer_id"),
     (json.dumps(GOOD | {"amount": True}), "missing_amount"),
@@ -33,7 +34,7 @@ def test_changes_are_accepted_strictly(spark):
     after = {"id": 1, "name": "n", "email": "e"}
     good = {"op": "c", "after": after, "source": {"lsn": 5}, "ts_ms": "soon"}
     values = [json.dumps(good), json.dumps(good | {"source": {"lsn": "5"}}), json.dumps(good | {"source": {"lsn": True}}),
-              json.dumps(good) + " tail", json.dumps(good | {"op": "x"})]
+              json.dumps(good) + " tail", json.dumps(good) + "]", json.dumps(good | {"op": "x"})]
     rows = spark.createDataFrame([(0, k, v) for k, v in enumerate(values)], "msg_partition int, msg_offset long, msg_value string")
     assert [r.msg_offset for r in C.change_records(rows).collect()] == [0]
 
