@@ -185,9 +185,10 @@ def identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared, found = docs.sparkSession.sparkContext.broadcast(model), fresh_name(docs, "found_language")
 
     def language(texts: pa.Array) -> pa.Array:
-        model = shared.value
-        names = score_texts(model, texts)[0] if model.languages else np.full(len(texts), UNKNOWN, dtype=object)
-        return pa.array(np.where(has_letters(texts), names, None), pa.string())
+        if not shared.value.languages:
+            return pa.array(np.where(has_letters(texts), UNKNOWN, None), pa.string())
+        names, score = score_texts(shared.value, texts)
+        return pa.array(np.where(score > 0, names, None), pa.string())
 
     # A deterministic function would be called once for the filter and again for the column.
     identify = F.arrow_udf(language, StringType()).asNondeterministic()
