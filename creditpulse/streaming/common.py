@@ -83,9 +83,12 @@ class BatchSink:
     def folder(self, batch_id: int) -> str:
         return f"{self.path}/batch={batch_id:012d}"
 
-    def read_batches(self, batch_ids: Iterable[int]) -> DataFrame:
-        """The rows of the given micro-batches alone."""
-        return self.spark.read.parquet(*[self.folder(b) for b in sorted(batch_ids)])
+    def read_batches(self, batch_ids: Iterable[int], schema=None) -> DataFrame:
+        """The rows of the given micro-batches alone; partitioned batches may be empty and need the schema."""
+        reader = self.spark.read.option("basePath", self.path)
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(*[self.folder(b) for b in sorted(batch_ids)]).drop("batch")
 
     def batches(self) -> list[str]:
         return [n for n in fs.child_names(self.spark, self.path)

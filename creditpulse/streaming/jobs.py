@@ -105,6 +105,14 @@ REPLAY_WATERMARK_DELAY = dt.timedelta(days=4)
 
 WINDOW_ROW_COLUMNS = ("customer_id", "txn_id", "timestamp_ms", "discretionary", "atm", "lending", "failed_autodebit",
                       "amount", "merchant_risk_score")
+WINDOW_ROW_SCHEMA = ("customer_id string, txn_id string, timestamp_ms long, discretionary boolean, atm boolean, lending boolean, "
+                     "failed_autodebit boolean, amount decimal(15,2), merchant_risk_score decimal(3,2), late boolean, bucket int")
+CUSTOMER_BUCKETS = 32
+
+
+def _buckets(rows: DataFrame) -> list[int]:
+    """The customer buckets that occur in the rows."""
+    return [r.bucket for r in rows.select("bucket").distinct().collect()]
 
 
 def _watermark(progress: dict[int, int], delay: dt.timedelta) -> int:
@@ -116,13 +124,14 @@ def feature_engineering(messages: DataFrame, merchant_risk: DataFrame, customers
                         spec: FeatureStreamSpec = FeatureStreamSpec()):
     """The main streaming job: topic -> 7-day vectors, online store and scores.
 
-    Accepted transactions are kept as Parquet, one folder per micro-batch.
-    Each micro-batch reads the folders that still reach into the window and
-    computes what may have changed with the batch operators, so a busy
-    customer is split by time and never held in one task:
+    Accepted transactions are kept as Parquet, one folder per micro-batch and
+    bucket of customers.  A micro-batch computes the vectors of the customers it
+    touches with the batch operators: those with new transactions, and those for
+    whom the watermark passes a transaction or its end in the window.  It reads
+    only their buckets.  A busy customer is split by time and never held in one task.
 
-    - ``vectors``: of all transactions since the watermark, and as transactions
-      leave the window, once the watermark reaches that time
+    - ``vectors``: of the touched customers' transactions since the watermark, and as
+      transactions leave the window, once the watermark reaches that time
     - ``store`` and ``scores``: the newest vector the watermark has passed, per customer
 
     A transaction exactly at the watermark is accepted, so vectors of that
@@ -140,20 +149,32 @@ def feature_engineering(messages: DataFrame, merchant_risk: DataFrame, customers
         before = _watermark(progress, spec.watermark_delay)
         accepted = TX.decode_messages(batch).filter(F.col("reason").isNull())
         firsts = TX.dedupe_first_delivery(accepted.select(*TRANSACTION_COLUMNS, *TX.MESSAGE_ORDER))
-        new = TX.add_flags(TX.enrich_merchant_risk(firsts, lookup)).select(*WINDOW_ROW_COLUMNS)
-        if progress:
-            new = new.join(sinks["transactions"].read_batches(progress).filter(~F.col("late")), "txn_id", "left_anti")
-        sinks["transactions"].write(new.withColumn("late", F.col("timestamp_ms") < F.lit(before)), batch_id)
+        new = TX.add_flags(TX.enrich_merchant_risk(firsts, lookup)).select(
+            *WINDOW_ROW_COLUMNS, F.pmod(F.xxhash64("customer_id"), F.lit(CUSTOMER_BUCKETS)).cast("int").alias("bucket")).persist()
+
+        def kept(batches, buckets: list[int]) -> DataFrame:
+            rows = sinks["transactions"].read_batches(batches, WINDOW_ROW_SCHEMA)
+            return rows.filter(~F.col("late") & F.col("bucket").isin(buckets))
+
+        unseen = new.join(kept(progress, _buckets(new)), "txn_id", "left_anti") if progress else new
+        sinks["transactions"].write(unseen.withColumn("late", F.col("timestamp_ms") < F.lit(before)).hint("rebalance", "bucket"),
+                                    batch_id, partition_by="bucket")
+        new.unpersist()
 
-        added = sinks["transactions"].read_batches([batch_id]).filter(~F.col("late"))
+        every = list(range(CUSTOMER_BUCKETS))
+        added = kept([batch_id], every)
         newest = added.agg(F.max("timestamp_ms")).first()[0]
         if newest is not None:
             progress[batch_id] = newest
         now = _watermark(progress, spec.watermark_delay)
-        held = (sinks["transactions"].read_batches({*progress, batch_id})
-                .filter(~F.col("late") & (F.col("timestamp_ms") >= F.lit(before - spec.window_ms))))
-        vectors = R.vectors_between(held, before, now, RollingSpec(window_ms=spec.window_ms))
+        passed = F.col("timestamp_ms").between(before, now) | F.col("timestamp_ms").between(before - spec.window_ms, now - spec.window_ms)
+        held = {*progress, batch_id}
+        touched = added.unionByName(kept(held, every).filter(passed)).select("customer_id", "bucket").distinct().persist()
+        reaching = kept(held, _buckets(touched)).filter(F.col("timestamp_ms") >= F.lit(before - spec.window_ms))
+        vectors = R.vectors_between(reaching.join(touched.select("customer_id"), "customer_id", "left_semi"), before, now,
+                                    RollingSpec(window_ms=spec.window_ms))
         sinks["vectors"].write(vectors, batch_id)
+        touched.unpersist()
         newest_settled = F.max_by(F.struct("timestamp_ms", *FEATURE_VECTOR_COLUMNS), F.struct("timestamp_ms", "expiry"))
         settled = sinks["vectors"].read_batches([batch_id]).filter(F.col("timestamp_ms") <= F.lit(now))
         sinks["store"].write(settled.groupBy("customer_id").agg(newest_settled.alias("v")).select("customer_id", "v.*"),
@@ -211,7 +232,7 @@ def read_late(spark: SparkSession, out_dir: str) -> DataFrame:
 
     A late copy of a transaction that was accepted before is not one of them.
     """
-    rows = BatchSink(spark, f"{out_dir}/transactions").read()
+    rows = BatchSink(spark, f"{out_dir}/transactions").read(WINDOW_ROW_SCHEMA)
     accepted = rows.filter(~F.col("late")).select("txn_id")
     return rows.filter("late").join(accepted, "txn_id", "left_anti").dropDuplicates(["txn_id"]).select(
         "customer_id", "txn_id", "timestamp_ms")

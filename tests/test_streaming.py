@@ -17,7 +17,7 @@ from creditpulse.functions import scoring as S
 from creditpulse.schemas import TABLES
 from creditpulse.sources.tables import Tables
 from creditpulse.streaming import jobs as SJ
-from creditpulse.streaming.common import folder_stream, rows_dropped_by_watermark
+from creditpulse.streaming.common import BatchSink, folder_stream, rows_dropped_by_watermark
 from oracle import spark_rows
 from replay import write_chunks
 
@@ -117,6 +117,27 @@ def test_an_event_at_the_watermark_sends_settled_vectors_again(spark, sf001, tmp
     assert [r.txn_id for r in SJ.read_late(spark, out).collect()] == ["late"]
 
 
+def test_a_micro_batch_works_on_the_customers_it_touches(spark, sf001, tmp_path):
+    src, out = str(tmp_path / "topic"), str(tmp_path / "out")
+    t = Tables(spark, sf001)
+    spec = SJ.FeatureStreamSpec(watermark_delay=dt.timedelta(seconds=2), window_ms=20_000)
+    start, seconds = 1_704_067_200, [0, 1, 2, 3, 4, 5, 6, 30]
+    for number, second in enumerate(seconds):  # one transaction per file and customer, made up for this test
+        value = {"txn_id": f"t{number}", "customer_id": f"c{number}", "amount": 1, "txn_timestamp": start + second}
+        rows = [(0, number, None, json.dumps(value), dt.datetime.fromtimestamp(start + second))]
+        spark.createDataFrame(rows, TABLES["txn_messages"]).coalesce(1).write.mode("append").parquet(src)
+        SJ.feature_engineering(folder_stream(spark, src, "txn_messages"), t.merchant_risk, t.customers, out, spec)
+    written = {}
+    for row in BatchSink(spark, f"{out}/vectors").read().select("batch", "customer_id").distinct().collect():
+        written.setdefault(row.batch, set()).add(row.customer_id)
+    # Each batch has its own customer and those whose transaction the watermark, two seconds behind, passes or stands at.
+    assert written[6] == {"c6", "c4", "c3"}
+    # The last one moves the watermark to 28: transactions 4 to 6 are passed, and those up to 8 leave the window.
+    assert written[7] == {f"c{k}" for k in range(8)}
+    store = {r.customer_id: r.total_txn_count_7d for r in SJ.read_store(spark, out).collect()}
+    assert store == {f"c{k}": 0 for k in range(7)}
+
+
 def test_cdc_stream_equals_batch_across_restart(spark, sf001, tmp_path):
     src, out = str(tmp_path / "log"), str(tmp_path / "out")
     _replay(sf001, "cdc_messages", src, 4, MSG_ORDER, 0, 2)
