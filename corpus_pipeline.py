@@ -16,10 +16,17 @@ from creditpulse.operators.common import reusable
 from creditpulse.sources.tables import table_path
 
 SHARDS = 24
+BATCH_BYTES = 8 << 20
+
+
+def with_small_batches(spark: SparkSession) -> None:
+    """Bound the batches of texts that tasks exchange with Python by their size, as texts differ much in length."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents whose text has letters, each with a language; the unlabelled get the one learned from the labelled."""
+    with_small_batches(spark)
     return language_id.identified(docs, language_id.train(docs))
 
 
