@@ -205,9 +205,33 @@ def _newest_vectors(spark: SparkSession, out_dir: str, expiry: bool, keys: list[
 
 
 def read_event_vectors(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Event vectors, the latest emission per txn_id."""
-    best = _newest_vectors(spark, out_dir, False, ["txn_id"])
-    return best.select("customer_id", "txn_id", "timestamp_ms", *FEATURE_VECTOR_COLUMNS)
+    """Event vectors, the latest emission per txn_id; repaired ones take the place of those of the run."""
+    columns = ["customer_id", "txn_id", "timestamp_ms", *FEATURE_VECTOR_COLUMNS]
+    best, repairs = _newest_vectors(spark, out_dir, False, ["txn_id"]).select(*columns), BatchSink(spark, f"{out_dir}/repairs")
+    if not repairs.batches():
+        return best
+    repaired = repairs.newest(["txn_id"], []).select(*columns)
+    return best.join(repaired, "txn_id", "left_anti").select(*columns).unionByName(repaired)
+
+
+def repair_late_vectors(spark: SparkSession, out_dir: str, spec: FeatureStreamSpec = FeatureStreamSpec()) -> int:
+    """Write the event vectors that a finished run lacks or has wrong because it set late transactions aside.
+
+    Only customers with late transactions are computed again, and only vectors
+    that differ from the stored ones are written; returns their number.  A
+    second repair writes none.
+    """
+    late = read_late(spark, out_dir).select("customer_id").distinct()
+    rows = BatchSink(spark, f"{out_dir}/transactions").read(WINDOW_ROW_SCHEMA).join(late, "customer_id", "left_semi")
+    vectors = R.rolling_features(rows.dropDuplicates(["txn_id"]), RollingSpec(window_ms=spec.window_ms))
+    stored = read_event_vectors(spark, out_dir)
+    changed = vectors.join(stored, stored.columns, "left_anti").persist()
+    count = changed.count()
+    if count:
+        repairs = BatchSink(spark, f"{out_dir}/repairs")
+        repairs.write(changed, len(repairs.batches()))
+    changed.unpersist()
+    return count
 
 
 def read_expiry_vectors(spark: SparkSession, out_dir: str) -> DataFrame:

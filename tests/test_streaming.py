@@ -206,6 +206,12 @@ def test_short_watermark_drops_and_counts_late_rows(spark, data_root, tmp_path):
     kept = SJ.read_event_vectors(spark, out).count()
     assert dropped > 0
     assert kept + dropped == PT.parse_transactions(spark, base).count()
+    # The repair adds the missing vectors, corrects those of later transactions, and then has nothing left to do.
+    whole = R.rolling_features(PT.flagged(spark, base))
+    wrong = whole.exceptAll(SJ.read_event_vectors(spark, out).select(*whole.columns)).count()
+    assert SJ.repair_late_vectors(spark, out) == wrong >= dropped
+    assert spark_rows(SJ.read_event_vectors(spark, out)) == spark_rows(whole)
+    assert SJ.repair_late_vectors(spark, out) == 0
 
 
 def test_feature_stream_ignores_arrival_order_within_the_watermark(spark, data_root, tmp_path):
