@@ -52,9 +52,9 @@ class FeatureHistory:
         """The base table and every committed run, in one scan of the run folders."""
         cols = TABLES["feature_history"].fieldNames()
         parts = [] if self.base is None else [self.base.select(*cols)]
-        if self.runs():
+        if committed := self.runs():
             runs = (self.spark.read.option("basePath", self.path).schema(TABLES["feature_history"])
-                    .parquet(f"{self.path}/run=*"))
+                    .parquet(*[f"{self.path}/run={run}" for run in committed]))
             parts.append(runs.select(*cols))
         if not parts:
             return self.spark.createDataFrame([], TABLES["feature_history"])

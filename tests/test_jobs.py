@@ -50,6 +50,25 @@ def test_backfill_rerun_replaces_its_range(spark, sf001, tmp_path):
     assert history.read().count() == PT.backfill_feature_history(spark, sf001, start, end).count()
 
 
+def test_unfinished_runs_are_not_read(spark, sf001, tmp_path):
+    history = J.FeatureHistory(spark, str(tmp_path / "history"))
+    rows = PF._history_with_batch(PF.Tables(spark, sf001), [AS_OF]).limit(10)
+    history.append(rows, "done")
+    history.append(rows, "broken")
+    os.remove(tmp_path / "history" / "run=broken" / "_SUCCESS")
+    assert history.read().count() == 10
+
+
+def test_a_rerun_starts_no_second_intervention(spark, sf001, tmp_path):
+    wh = str(tmp_path / "wh")
+    days = [AS_OF, AS_OF + dt.timedelta(days=1)]
+    expected = sum((spark_rows(PT.interventions_to_trigger(spark, sf001, day)) for day in days), [])
+    for day in (*days, AS_OF):
+        history = J.trigger_interventions_job(spark, sf001, wh, day)
+    rows = history.collect()
+    assert len(rows) == len(expected) == len({r.intervention_id for r in rows}) > 0
+
+
 def test_risk_score_rerun_keeps_one_row_per_customer(spark, sf001, tmp_path):
     wh = str(tmp_path / "wh")
     J.append_risk_scores_job(spark, sf001, wh, AS_OF)
