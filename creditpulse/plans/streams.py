@@ -58,8 +58,9 @@ def stream_feature_engineering(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_account_balances(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running balance per account from the transaction stream; the final state per account."""
     out = work_dir(spark, "balances")
-    SJ.account_balances(table_stream(spark, base_dir, "txn_messages"), out)
-    return SJ.read_account_state(spark, out, Tables(spark, base_dir).accounts)
+    accounts = Tables(spark, base_dir).accounts
+    SJ.account_balances(table_stream(spark, base_dir, "txn_messages"), accounts, out)
+    return SJ.read_account_state(spark, out, accounts)
 
 
 def stream_cdc_current_state(spark: SparkSession, base_dir: str) -> DataFrame:

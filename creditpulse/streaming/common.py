@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 import tempfile
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,6 +68,10 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/{name}-{os.urandom(6).hex()}"
 
 
+# Micro-batches between two snapshots of a keyed sink; a reader merges at most this many with the snapshot.
+SNAPSHOT_EVERY = 32
+
+
 class BatchSink:
     """Micro-batch outputs under ``<path>/batch=<id>``, rewritten whole when a batch is replayed."""
 
@@ -90,24 +94,32 @@ class BatchSink:
             reader = reader.schema(schema)
         return reader.parquet(*[self.folder(b) for b in sorted(batch_ids)]).drop("batch")
 
-    def batches(self) -> list[str]:
-        return [n for n in fs.child_names(self.spark, self.path)
-                if n.startswith("batch=") and fs.committed(self.spark, f"{self.path}/{n}")]
+    def _numbers(self, kind: str) -> list[int]:
+        """Batch ids of the sink's folders of one kind, committed or not, in order."""
+        return sorted(int(n.split("=")[1]) for n in fs.child_names(self.spark, self.path) if n.startswith(f"{kind}="))
+
+    def batches(self, after: int = -1) -> list[str]:
+        """Folders of the committed micro-batches with a greater id than ``after``."""
+        names = [f"batch={b:012d}" for b in self._numbers("batch") if b > after]
+        return [n for n in names if fs.committed(self.spark, f"{self.path}/{n}")]
 
-    def compactions(self) -> list[int]:
-        """Batch ids up to which a compacted snapshot was written, oldest first."""
-        return sorted(int(n.split("=")[1]) for n in fs.child_names(self.spark, self.path)
-                      if n.startswith("compacted=") and fs.committed(self.spark, f"{self.path}/{n}"))
+    def newest_snapshot(self, before: int | None = None) -> int:
+        """The batch id up to which the newest snapshot (older than ``before``) was written; -1 without one."""
+        for upto in reversed(self._numbers("compacted")):
+            if (before is None or upto < before) and fs.committed(self.spark, f"{self.path}/compacted={upto:012d}"):
+                return upto
+        return -1
 
-    def read(self, schema=None) -> DataFrame:
+    def read(self, schema=None, before_snapshot: int | None = None) -> DataFrame:
         """The newest compacted snapshot plus every committed batch after it, with ``batch`` as a column.
 
         A batch folder becomes visible when its write commits; a replayed
-        batch replaces its folder, so no row is read twice.
+        batch replaces its folder, so no row is read twice.  Snapshots from
+        ``before_snapshot`` on are left out.
         """
-        done = self.compactions()
-        upto = done[-1] if done else -1
-        newer = [n for n in self.batches() if int(n.split("=")[1]) > upto]
+        upto = self.newest_snapshot(before_snapshot)
+        done = upto >= 0
+        newer = self.batches(upto)
         parts = []
         if done:
             reader = self.spark.read if schema is None else self.spark.read.schema(schema)
@@ -128,11 +140,17 @@ class BatchSink:
         ``reduce`` keeps the sink's per-key rule (first or newest per key) and
         must keep the sink's columns; the micro-batch folders are left as they are.
         """
-        batches = self.batches()
+        batches = self.batches(self.newest_snapshot() - 1)
         if not batches:
             return
         upto = int(batches[-1].split("=")[1])
-        reduce(self.read()).drop("batch").write.mode("overwrite").parquet(f"{self.path}/compacted={upto:012d}")
+        reduce(self.read(before_snapshot=upto)).drop("batch").write.mode("overwrite").parquet(
+            f"{self.path}/compacted={upto:012d}")
+
+    def fold(self, batch_id: int, reduce: Callable[[DataFrame], DataFrame]) -> None:
+        """Called after each write of a keyed sink: every ``SNAPSHOT_EVERY`` batches, compact it."""
+        if (batch_id + 1) % SNAPSHOT_EVERY == 0:
+            self.compact(reduce)
 
     def newest(self, keys: list[str], order: list[Column | str], schema=None) -> DataFrame:
         """One row per key: the greatest by ``order`` (later batches win ties)."""
@@ -147,6 +165,11 @@ def newest_per_key(rows: DataFrame, keys: list[str], order: list[Column | str])
     return best.select(*keys, *[F.col(f"_b.{c}").alias(c) for c in cols])
 
 
+def keep_newest(keys: list[str], order: list[Column | str]) -> Callable[[DataFrame], DataFrame]:
+    """The rule of ``newest_per_key`` for folding a sink."""
+    return lambda rows: newest_per_key(rows, keys, order)
+
+
 def run_available(writer, checkpoint: str) -> StreamingQuery:
     """Process everything available now, in as many micro-batches as the source allows, then stop."""
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

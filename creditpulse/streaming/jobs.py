@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditpulse.config import WINDOW_MS, RollingSpec
+from creditpulse.config import DAY_MS, WINDOW_MS, RollingSpec
 from creditpulse.functions import scoring as S
 from creditpulse.functions.text import tokens
 from creditpulse.functions.timecols import utc_date_of_millis
@@ -26,7 +26,8 @@ from creditpulse.operators import cdc as C
 from creditpulse.operators import rolling as R
 from creditpulse.operators import transactions as TX
 from creditpulse.schemas import FEATURE_VECTOR_COLUMNS, MONEY, TRANSACTION_COLUMNS
-from creditpulse.streaming.common import BatchSink, newest_per_key, run_available
+from creditpulse.sources import fs
+from creditpulse.streaming.common import BatchSink, keep_newest, newest_per_key, run_available
 
 
 def load_lookup(merchant_risk: DataFrame) -> DataFrame:
@@ -180,6 +181,8 @@ def feature_engineering(messages: DataFrame, merchant_risk: DataFrame, customers
         sinks["store"].write(settled.groupBy("customer_id").agg(newest_settled.alias("v")).select("customer_id", "v.*"),
                              batch_id)
         sinks["scores"].write(score_vectors(sinks["store"].read_batches([batch_id]), salary_days), batch_id)
+        for kind in ("store", "scores"):
+            sinks[kind].fold(batch_id, keep_newest(["customer_id"], ["timestamp_ms"]))
         in_window = [(k, t) for k, t in progress.items() if t >= now - spec.window_ms]
         sinks["progress"].write(spark.createDataFrame(in_window, "batch_id long, newest_ms long").coalesce(1), batch_id)
 
@@ -274,46 +277,85 @@ def store_hashes(spark: SparkSession, out_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- account balances
 
 MOVEMENT_COLUMNS = ("txn_id", "account_id", "txn_timestamp", "amount", "direction", "status")
+MOVEMENT_SCHEMA = ("txn_id string, account_id string, txn_timestamp timestamp, amount decimal(15,2), direction string, "
+                   "status string, day int, batch long")
 
 
-def account_balances(messages: DataFrame, out_dir: str):
-    """Keep every transaction's balance movement, from which balances and their messages are summed.
+def _account_totals(rows: DataFrame) -> DataFrame:
+    """Per account: what all transactions moved, and the time of the last."""
+    return rows.groupBy("account_id").agg(F.sum("moved").cast("decimal(38,2)").alias("moved"),
+                                          F.max("updated_at").alias("updated_at"))
 
-    Sums do not depend on arrival order, so a late transaction counts like any
-    other, a redelivered copy counts once, and a busy account spreads over
-    many tasks.
-    """
-    sink = BatchSink(messages.sparkSession, f"{out_dir}/movements")
 
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        accepted = TX.decode_messages(batch).filter(F.col("reason").isNull())
-        sink.write(TX.dedupe_first_delivery(accepted.select(*MOVEMENT_COLUMNS, *TX.MESSAGE_ORDER)), batch_id)
+def account_balances(messages: DataFrame, accounts: DataFrame, out_dir: str):
+    """Keep each account's balance and publish a balance update message per transaction.
 
-    return run_available(messages.writeStream.foreachBatch(each_batch), f"{out_dir}/checkpoint")
+    - ``totals``: what each account's transactions moved, added up over the micro-batches
+    - ``messages``: the update messages, keyed by customer; a transaction that
+      arrives after later ones of its account makes those be sent again
+    - ``movements``: the transactions by day, from which such corrections are computed
 
+    A micro-batch reads the movements from its earliest day on, so in a topic
+    that is nearly in order it reads the last day only.  Stream state remembers
+    the transaction ids, so a redelivery counts once however late it comes; of
+    copies that differ, the earliest of the first micro-batch counts.
+    """
+    spark = messages.sparkSession
+    totals, sent = BatchSink(spark, f"{out_dir}/totals"), BatchSink(spark, f"{out_dir}/messages")
+    movements = f"{out_dir}/movements"
+    delta = B.signed_settled_amount()
 
-def compact_movements(spark: SparkSession, out_dir: str) -> None:
-    """Fold the movements' batches into one snapshot of first deliveries."""
-    BatchSink(spark, f"{out_dir}/movements").compact(_first_delivery)
+    accepted = TX.decode_messages(messages).filter(F.col("reason").isNull()).withColumn("seen", F.current_timestamp())
+    copies = accepted.groupBy("txn_id").agg(
+        F.min_by(F.struct(*MOVEMENT_COLUMNS[1:]), F.struct(*TX.MESSAGE_ORDER)).alias("first"),
+        F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen"))
 
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        # All records of a micro-batch have one processing time: a transaction is new if no earlier one was seen.
+        day = F.floor(F.unix_millis("txn_timestamp") / F.lit(DAY_MS)).cast("int")
+        new = batch.filter("first_seen = last_seen").select("txn_id", "first.*").filter(
+            F.col("account_id").isNotNull()).withColumn("day", day).persist()
+        new.withColumn("batch", F.lit(batch_id)).hint("rebalance", "day").write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(movements)
+
+        changed = new.groupBy("account_id").agg(F.sum(delta).alias("moved"), F.max("txn_timestamp").alias("updated_at"),
+                                                F.min("txn_timestamp").alias("since"))
+        totals.write(_account_totals(changed), batch_id)
+        totals.fold(batch_id, _account_totals)
+
+        first_day = new.agg(F.min("day")).first()[0]
+        days = [n for n in fs.child_names(spark, movements)
+                if first_day is not None and n.startswith("day=") and int(n.split("=")[1]) >= first_day]
+        kept = spark.read.schema(MOVEMENT_SCHEMA).option("basePath", movements).parquet(
+            *[f"{movements}/{n}" for n in days]) if days else new
+        later = kept.join(changed.select("account_id", "since"), "account_id").filter(
+            F.col("txn_timestamp") >= F.col("since")).select(*MOVEMENT_COLUMNS)
+        moved_later = later.groupBy("account_id").agg(F.sum(delta).alias("moved_later"))
+        opening = accounts.join(_account_totals(totals.read()), "account_id").join(moved_later, "account_id").select(
+            "account_id", "customer_id", "account_type",
+            (F.col("balance") + F.col("moved") - F.col("moved_later")).alias("balance"))
+        sent.write(balance_messages(B.running_balance(later, opening)), batch_id)
+        new.unpersist()
 
-def read_movements(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _first_delivery(BatchSink(spark, f"{out_dir}/movements").read()).select(*MOVEMENT_COLUMNS)
+    return run_available(copies.writeStream.outputMode("update").foreachBatch(each_batch), f"{out_dir}/checkpoint")
 
 
-def read_balance_messages(spark: SparkSession, out_dir: str, accounts: DataFrame) -> DataFrame:
-    """One balance update message per transaction of a known account, keyed by customer."""
-    updates = B.running_balance(read_movements(spark, out_dir), accounts)
+def balance_messages(updates: DataFrame) -> DataFrame:
+    """Running balances as JSON messages for the topic of account updates, keyed by customer."""
     value = F.to_json(F.struct("account_id", "customer_id", "account_type", "balance", "updated_at"),
                       {"ignoreNullFields": "false"})
-    return updates.select(F.lit("account_updates").alias("topic"), F.col("customer_id").alias("key"),
+    return updates.select("txn_id", F.lit("account_updates").alias("topic"), F.col("customer_id").alias("key"),
                           value.alias("value"))
 
 
+def read_balance_messages(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The last message sent per transaction."""
+    return BatchSink(spark, f"{out_dir}/messages").newest(["txn_id"], []).select("txn_id", "topic", "key", "value")
+
+
 def read_account_state(spark: SparkSession, out_dir: str, accounts: DataFrame) -> DataFrame:
     """Per account with transactions: the balance after all of them, and the time of the last."""
-    moved = read_movements(spark, out_dir).groupBy("account_id").agg(
-        F.sum(B.signed_settled_amount()).alias("moved"), F.max("txn_timestamp").alias("updated_at"))
+    moved = _account_totals(BatchSink(spark, f"{out_dir}/totals").read())
     return accounts.dropDuplicates(["account_id"]).join(moved, "account_id").select(
         "account_id", "customer_id", (F.col("balance") + F.col("moved")).cast(MONEY).alias("balance"),
         moved["updated_at"])
@@ -322,24 +364,28 @@ def read_account_state(spark: SparkSession, out_dir: str, accounts: DataFrame) -
 # ---------------------------------------------------------------- change log and app
 
 def cdc_current_state(messages: DataFrame, out_dir: str):
-    """Upsert and delete the customer table from the change-log stream (junk skipped)."""
+    """Upsert and delete the customer table from the change-log stream (junk skipped).
+
+    The sink keeps the last change per id, deletes included, so that a change
+    that arrives after a later one is not applied.
+    """
     spark = messages.sparkSession
     sink = BatchSink(spark, f"{out_dir}/changes")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         ch = C.changes(batch)
         key = F.when(F.col("op") == "d", F.col("before.id")).otherwise(F.col("after.id"))
-        sink.write(ch.select(key.alias("id"), "lsn", "op", "after"), batch_id)
+        sink.write(ch.select(key.alias("id"), "lsn", "op", "after").filter(F.col("id").isNotNull()), batch_id)
+        sink.fold(batch_id, keep_newest(["id"], ["lsn"]))
 
     return run_available(messages.writeStream.foreachBatch(each_batch), f"{out_dir}/checkpoint")
 
 
 def read_cdc_state(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per id the change with the greatest lsn; deleted ids are absent."""
-    rows = BatchSink(spark, f"{out_dir}/changes").read().filter(F.col("id").isNotNull())
-    last = rows.groupBy("id").agg(F.max_by(F.struct("op", "after"), F.col("lsn")).alias("_l"))
-    return last.filter(F.col("_l.op") != "d").select(
-        "id", *[F.col(f"_l.after.{c}").alias(c) for c in ("name", "email", "created_at", "updated_at")])
+    last = BatchSink(spark, f"{out_dir}/changes").newest(["id"], ["lsn"])
+    return last.filter(F.col("op") != "d").select(
+        "id", *[F.col(f"after.{c}").alias(c) for c in ("name", "email", "created_at", "updated_at")])
 
 
 def customers_created_30s(messages: DataFrame, out_dir: str, delay: str = "5 seconds"):
@@ -363,15 +409,24 @@ def read_created_windows(spark: SparkSession, out_dir: str) -> DataFrame:
     return BatchSink(spark, f"{out_dir}/windows").read().drop("batch")
 
 
+def _running_counts(counts: DataFrame, path: str, newest, checkpoint: str):
+    """Write the counts that each micro-batch changed, folded into snapshots by the rule ``newest``."""
+    sink = BatchSink(counts.sparkSession, path)
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        sink.write(batch, batch_id)
+        sink.fold(batch_id, newest)
+
+    return run_available(counts.writeStream.outputMode("update").foreachBatch(each_batch), checkpoint)
+
+
 def customers_per_minute(rows: DataFrame, out_dir: str, time_col: str | None = None):
     """Rows per one-minute window of processing time (or of ``time_col``), running totals per batch."""
-    spark = rows.sparkSession
     stamped = rows.withColumn("_at", F.current_timestamp() if time_col is None else F.col(time_col))
     counts = (stamped.groupBy(F.window("_at", "1 minute").alias("w")).agg(F.count(F.lit(1)).alias("customer_count"))
               .select(F.unix_millis("w.start").alias("window_start_ms"), "customer_count"))
-    sink = BatchSink(spark, f"{out_dir}/minutes")
-    return run_available(counts.writeStream.outputMode("update").foreachBatch(lambda b, i: sink.write(b, i)),
-                         f"{out_dir}/checkpoint")
+    return _running_counts(counts, f"{out_dir}/minutes", keep_newest(["window_start_ms"], ["customer_count"]),
+                           f"{out_dir}/checkpoint")
 
 
 def read_minutes(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -380,12 +435,9 @@ def read_minutes(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def word_count(lines: DataFrame, out_dir: str, text_col: str = "text"):
     """Running word totals; each micro-batch writes the totals it changed."""
-    spark = lines.sparkSession
     counts = lines.select(F.explode(tokens(text_col)).alias("word")).groupBy("word").agg(
         F.count(F.lit(1)).alias("count"))
-    sink = BatchSink(spark, f"{out_dir}/totals")
-    return run_available(counts.writeStream.outputMode("update").foreachBatch(lambda b, i: sink.write(b, i)),
-                         f"{out_dir}/checkpoint")
+    return _running_counts(counts, f"{out_dir}/totals", keep_newest(["word"], []), f"{out_dir}/checkpoint")
 
 
 def read_word_totals(spark: SparkSession, out_dir: str) -> DataFrame:

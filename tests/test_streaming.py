@@ -16,6 +16,7 @@ from creditpulse.plans import transactions as PT
 from creditpulse.functions import scoring as S
 from creditpulse.schemas import TABLES
 from creditpulse.sources.tables import Tables
+from creditpulse.streaming import common
 from creditpulse.streaming import jobs as SJ
 from creditpulse.streaming.common import BatchSink, folder_stream, rows_dropped_by_watermark
 from oracle import spark_rows
@@ -74,27 +75,53 @@ def test_feature_stream_converges_to_batch(spark, sf001, tmp_path):
     flagged.unpersist()
 
 
-def test_balance_stream_equals_batch_whatever_the_arrival_order(spark, data_root, tmp_path):
+def test_balance_stream_equals_batch_whatever_the_arrival_order(spark, data_root, tmp_path, monkeypatch):
+    monkeypatch.setattr(common, "SNAPSHOT_EVERY", 2)
     base = os.path.join(data_root, "sf0.001")
     src, out = str(tmp_path / "topic"), str(tmp_path / "out")
     accounts = Tables(spark, base).accounts
     backwards = ["msg_key", "msg_value"]
     _replay(base, "txn_messages", src, 4, backwards, 0, 2)
-    SJ.account_balances(folder_stream(spark, src, "txn_messages", 1), out)
-    SJ.compact_movements(spark, out)
+    SJ.account_balances(folder_stream(spark, src, "txn_messages", 1), accounts, out)
     _replay(base, "txn_messages", src, 4, backwards, 2, 4)
-    SJ.account_balances(folder_stream(spark, src, "txn_messages", 1), out)
+    SJ.account_balances(folder_stream(spark, src, "txn_messages", 1), accounts, out)
     running = PA.running_balance(spark, base)
     last = (running.groupBy("account_id")
             .agg(F.max_by(F.struct("customer_id", "balance", "updated_at"), F.struct("updated_at", "txn_id")).alias("l"))
             .select("account_id", "l.customer_id", "l.balance", "l.updated_at"))
     assert spark_rows(SJ.read_account_state(spark, out, accounts)) == spark_rows(last)
     fields = "account_id string, customer_id string, account_type string, balance decimal(15,2), updated_at timestamp"
-    sent = SJ.read_balance_messages(spark, out, accounts).select(F.from_json("value", fields).alias("v")).select("v.*")
+    sent = SJ.read_balance_messages(spark, out).select("txn_id", F.from_json("value", fields).alias("v")).select("txn_id", "v.*")
     assert spark_rows(sent) == spark_rows(running.select(*sent.columns).withColumn(
         "updated_at", F.date_trunc("millisecond", "updated_at")))
 
 
+def test_each_micro_batch_publishes_new_and_corrected_balances(spark, tmp_path):
+    src, out = str(tmp_path / "topic"), str(tmp_path / "out")
+    accounts = spark.createDataFrame([("a", "c", "savings", 100), ("b", "c", "savings", 0)],
+                                     "account_id string, customer_id string, account_type string, balance int").withColumn(
+        "balance", F.col("balance").cast("decimal(15,2)"))
+    start, day = 1_704_067_200, 86_400
+
+    def send(number, *transactions):  # transactions made up for this test
+        rows = []
+        for offset, (txn_id, account, amount, second) in enumerate(transactions):
+            value = {"txn_id": txn_id, "customer_id": "c", "account_id": account, "amount": amount, "direction": "credit",
+                     "status": "success", "txn_timestamp": start + second}
+            rows.append((0, 10 * number + offset, "c", json.dumps(value), dt.datetime.fromtimestamp(start + number)))
+        spark.createDataFrame(rows, TABLES["txn_messages"]).coalesce(1).write.mode("append").parquet(src)
+        SJ.account_balances(folder_stream(spark, src, "txn_messages"), accounts, out)
+        batch = BatchSink(spark, f"{out}/messages").read().filter(F.col("batch") == number)
+        return {r.txn_id: r.balance for r in batch.select(
+            "txn_id", F.get_json_object("value", "$.balance").cast("double").alias("balance")).collect()}
+
+    assert send(0, ("t1", "a", 1, 0), ("t3", "a", 4, 2 * day), ("u", "b", 7, 0)) == {"t1": 101, "t3": 105, "u": 7}
+    assert send(1, ("t4", "a", 8, 2 * day + 1), ("t1", "a", 1, 0)) == {"t4": 113}
+    assert send(2, ("t2", "a", 2, day)) == {"t2": 103, "t3": 107, "t4": 115}
+    assert send(3, ("t2", "a", 2, day)) == {}
+    assert {r.account_id: r.balance for r in SJ.read_account_state(spark, out, accounts).collect()} == {"a": 115, "b": 7}
+
+
 def test_an_event_at_the_watermark_sends_settled_vectors_again(spark, sf001, tmp_path):
     src, out = str(tmp_path / "topic"), str(tmp_path / "out")
     t = Tables(spark, sf001)
@@ -138,13 +165,16 @@ def test_a_micro_batch_works_on_the_customers_it_touches(spark, sf001, tmp_path)
     assert store == {f"c{k}": 0 for k in range(7)}
 
 
-def test_cdc_stream_equals_batch_across_restart(spark, sf001, tmp_path):
+def test_cdc_stream_equals_batch_across_restart(spark, sf001, tmp_path, monkeypatch):
+    monkeypatch.setattr(common, "SNAPSHOT_EVERY", 3)
     src, out = str(tmp_path / "log"), str(tmp_path / "out")
     _replay(sf001, "cdc_messages", src, 4, MSG_ORDER, 0, 2)
     SJ.cdc_current_state(folder_stream(spark, src, "cdc_messages", 1), out)
     _replay(sf001, "cdc_messages", src, 4, MSG_ORDER, 2, 4)
     SJ.cdc_current_state(folder_stream(spark, src, "cdc_messages", 1), out)
     assert spark_rows(SJ.read_cdc_state(spark, out)) == spark_rows(PC.cdc_current_state(spark, sf001))
+    changes = BatchSink(spark, f"{out}/changes")
+    assert (changes.newest_snapshot(), len(changes.batches(2))) == (2, 1)
 
 
 def test_created_windows_stream_emits_closed_windows(spark, tmp_path):
@@ -173,7 +203,8 @@ def test_minute_counts_stream_equals_batch(spark, sf001, tmp_path):
     assert spark_rows(SJ.read_minutes(spark, out)) == spark_rows(PC.customers_per_minute(spark, sf001))
 
 
-def test_word_count_stream_counts_each_file_once(spark, data_root, tmp_path):
+def test_word_count_stream_counts_each_file_once(spark, data_root, tmp_path, monkeypatch):
+    monkeypatch.setattr(common, "SNAPSHOT_EVERY", 2)
     base = os.path.join(data_root, "sf0.001")
     src, out = str(tmp_path / "docs"), str(tmp_path / "out")
     _replay(base, "documents", src, 3, ["doc_id"], 0, 2)
