@@ -69,3 +69,24 @@ SELECT c.customer_id,
     AS savings_balance_pct_change_7d
 FROM customers c LEFT JOIN sums s USING (customer_id)
 """
+
+
+RECONCILE_BALANCES_SQL = f"""
+WITH {PARSED_TRANSACTIONS_CTE},
+reports AS (
+  SELECT account_id, updated_at, max(balance) AS balance FROM account_updates WHERE balance IS NOT NULL GROUP BY 1, 2
+),
+changes AS (
+  SELECT account_id, lag(updated_at) OVER w AS previous_at, updated_at, balance - lag(balance) OVER w AS reported
+  FROM reports WINDOW w AS (PARTITION BY account_id ORDER BY updated_at)
+),
+posted AS (
+  SELECT c.*, count(p.txn_id) AS postings, coalesce(sum(CASE p.direction WHEN 'credit' THEN p.amount ELSE -p.amount END), 0) AS moved
+  FROM changes c LEFT JOIN parsed p ON p.account_id = c.account_id AND p.txn_timestamp > c.previous_at
+    AND p.txn_timestamp <= c.updated_at AND p.status = 'success' AND p.direction IN ('credit', 'debit')
+  WHERE c.previous_at IS NOT NULL GROUP BY ALL
+)
+SELECT account_id, previous_at, updated_at, CAST(reported AS DECIMAL(25, 2)) AS reported_change, postings,
+       CAST(moved AS DECIMAL(25, 2)) AS posted_change, CAST(reported - moved AS DECIMAL(25, 2)) AS unexplained
+FROM posted
+"""

@@ -53,6 +53,20 @@ def cumulative_at(rows: DataFrame, key: str, time_col: str, measures: list[str],
                          *[(F.col(m) + F.coalesce(F.col(f"_off_{m}"), F.lit(0))).alias(m) for m in measures])
 
 
+def with_previous(rows: DataFrame, key: str, bucket: str, order: str, values: list[str]) -> DataFrame:
+    """Add ``previous``: the ``values`` of the key's row before this one, NULL on its first.
+
+    ``order`` is unique within a key and ``bucket`` does not decrease along
+    it.  A bucket's first row takes the last one of the bucket before, so a
+    busy key is sorted in as many tasks as it has buckets.
+    """
+    rows = reusable(rows)
+    inside = rows.withColumn("_inside", F.lag(F.struct(*values)).over(Window.partitionBy(key, bucket).orderBy(order)))
+    lasts = rows.groupBy(key, bucket).agg(F.max_by(F.struct(*values), F.col(order)).alias("_last"))
+    earlier = lasts.select(key, bucket, F.lag("_last").over(Window.partitionBy(key).orderBy(bucket)).alias("_earlier"))
+    return inside.join(earlier, [key, bucket]).select(*rows.columns, F.coalesce("_inside", "_earlier").alias("previous"))
+
+
 def running_sum(rows: DataFrame, key: str, bucket: str, order: list[str], measures: list[str]) -> DataFrame:
     """Running totals per key in a strict order, as a prefix sum split by ``bucket``.
 

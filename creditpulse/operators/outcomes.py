@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditpulse.config import DAY_MS
-from creditpulse.functions.timecols import to_millis
+from creditpulse.functions.timecols import to_millis, utc_date
+from creditpulse.operators.common import reusable
 
 DAY_US = DAY_MS * 1000
 
@@ -58,3 +59,29 @@ def intervention_outcomes(interventions: DataFrame, outcomes: DataFrame, days: i
     share = F.col("interventions") / F.sum("interventions").over(Window.partitionBy(*kind))
     return counted.select(*kind, "outcome", "interventions", share.alias("share"), "avg_risk_at_trigger",
                           "avg_days_to_resolve", "went_bad_30d")
+
+
+def intervention_effect(interventions: DataFrame, scored: DataFrame, outcomes: DataFrame, days: int = 30) -> DataFrame:
+    """Per kind of intervention: how many contacted customers went bad, and how many of their peers.
+
+    ``scored`` has every customer's credit_score at the start of each day
+    (score_date) with an intervention.  The peers of a contacted customer have the same
+    score that day and no intervention from ``days`` before it to ``days`` after.
+    Peers are counted per day and score, never paired with the contacted ones.
+    """
+    def near(rows: DataFrame, at: str, first: int, last: int, name: str) -> DataFrame:
+        day = utc_date(at)
+        dates = F.explode(F.sequence(F.date_add(day, first), F.date_add(day, last))).alias("score_date")
+        return rows.select("customer_id", dates).distinct().withColumn(name, F.lit(1))
+
+    judged = reusable(scored.select("customer_id", "score_date", "credit_score")
+                      .join(near(interventions, "triggered_at", -days, days, "contacted"), ["customer_id", "score_date"], "left")
+                      .join(near(outcomes, "occurred_at", -days, -1, "bad"), ["customer_id", "score_date"], "left")
+                      .fillna(0, ["contacted", "bad"]))
+    peers = judged.filter("contacted = 0").groupBy("score_date", "credit_score").agg(F.avg("bad").alias("peers_bad"))
+    contacted = interventions.select("customer_id", "intervention_type", utc_date("triggered_at").alias("score_date")).join(
+        judged, ["customer_id", "score_date"]).join(peers, ["score_date", "credit_score"], "left")
+    return contacted.groupBy("intervention_type").agg(
+        F.count(F.lit(1)).alias("interventions"), F.count("peers_bad").alias("matched"),
+        F.avg(F.when(F.col("peers_bad").isNotNull(), F.col("bad"))).alias("bad_rate"),
+        F.avg("peers_bad").alias("peer_bad_rate"))

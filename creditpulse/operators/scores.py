@@ -52,6 +52,16 @@ def tier_transitions(before: DataFrame, after: DataFrame) -> DataFrame:
     return pairs.groupBy("from_tier", "to_tier").agg(F.count(F.lit(1)).alias("customers"))
 
 
+def moved_scores(current: DataFrame, new: DataFrame) -> DataFrame:
+    """Customers whose probability differs between two scorings, with both probabilities and tiers."""
+    def named(scores: DataFrame, name: str) -> DataFrame:
+        return scores.select("customer_id", F.col("risk_probability").alias(f"{name}_probability"),
+                             F.col("risk_tier").alias(f"{name}_tier"))
+    return named(current, "current").join(named(new, "new"), "customer_id").filter(
+        "current_probability <> new_probability").select(
+        "customer_id", "current_probability", "new_probability", "current_tier", "new_tier")
+
+
 def top_risk_customers(tiers: DataFrame, k: int = 100) -> DataFrame:
     """The k highest probabilities, ties broken by customer_id, ranked 1..k.
 

@@ -22,7 +22,7 @@ ALL_FEATURES = STREAMING_FEATURES + BATCH_FEATURES
 STORE_COLUMNS = ("view", "customer_id", "feature_timestamp") + ALL_FEATURES
 
 
-def _in_view(view: FeatureView) -> Column:
+def in_view(view: FeatureView) -> Column:
     return F.greatest(*[F.col(c).isNotNull() for c in view.features])
 
 
@@ -49,7 +49,7 @@ def view_rows(history: DataFrame, service: FeatureService = SERVICE) -> DataFram
     for v in service.views:
         cols = [F.col(c) if c in v.features else F.lit(None).cast(history.schema[c].dataType).alias(c)
                 for c in ALL_FEATURES]
-        parts.append(F.when(_in_view(v), F.struct(
+        parts.append(F.when(in_view(v), F.struct(
             F.lit(v.name).alias("view"), F.col("feature_timestamp"), *[c for c in cols],
             _rank(v, service).alias("_rank"))))
     exploded = history.select("customer_id", F.explode(F.array(*parts)).alias("_v")).filter(F.col("_v").isNotNull())

@@ -4,6 +4,8 @@ They run over views named like the tables and serve as independent checks of
 the Spark code; they are written for clarity, not speed.
 """
 
+from creditpulse.operators.app_sql import UPSERT_MERCHANT_RISK_SQL
+
 # Accepted records, typed, one per txn_id (earliest delivery wins).
 PARSED_TRANSACTIONS_CTE = r"""
 valid AS (
@@ -360,3 +362,14 @@ SELECT c.customer_id, c.region, c.credit_bureau_score, CAST(coalesce(a.n, 0) AS
        a.total_balance, s.total_txn_count_7d, s.discretionary_spend_7d, t.risk_probability, t.risk_tier
 FROM customers c JOIN t USING (customer_id) JOIN s USING (customer_id) LEFT JOIN a USING (customer_id)
 """
+
+
+def merchant_risk_impact_sql(as_of_ms: int, as_of_day: int) -> str:
+    """Scores under the lookup as it is and under the changed one."""
+    return f"""
+WITH changed AS ({UPSERT_MERCHANT_RISK_SQL}), a AS ({risk_tier_sql(as_of_ms, as_of_day)}),
+b AS (SELECT * FROM (WITH merchant_risk AS (SELECT * FROM changed) SELECT * FROM ({risk_tier_sql(as_of_ms, as_of_day)})))
+SELECT a.customer_id, a.risk_probability AS current_probability, b.risk_probability AS new_probability,
+       a.risk_tier AS current_tier, b.risk_tier AS new_tier
+FROM a JOIN b USING (customer_id) WHERE a.risk_probability <> b.risk_probability
+"""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditpulse.config import DEFAULT_AS_OF, UTC, NightlyRules
+from creditpulse.operators import drift
 from creditpulse.operators import nightly as N
 from creditpulse.operators import scores as SC
 from creditpulse.operators import store as ST
@@ -109,6 +110,11 @@ def score_all_customers(spark: SparkSession, base_dir: str, as_of: dt.datetime =
     return scored.select("customer_id", "risk_probability", "risk_tier", "credit_score", used.alias("features_used"))
 
 
+def feature_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Week by week, how far each stored feature's values moved from those of the four weeks before."""
+    return drift.feature_drift(Tables(spark, base_dir).feature_history)
+
+
 def append_risk_scores(spark: SparkSession, base_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
                        model_version: str = "rule-v1") -> DataFrame:
     """The score-history rows of one scoring run."""

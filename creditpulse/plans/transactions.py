@@ -19,6 +19,7 @@ from creditpulse.operators import rolling as R
 from creditpulse.operators import scores as SC
 from creditpulse.operators import transactions as TX
 from creditpulse.operators.common import reusable
+from creditpulse.operators.lookup import upsert_merchant_risk
 from creditpulse.operators.store import history_rows_from_vectors
 from creditpulse.sources.tables import Tables
 
@@ -143,6 +144,22 @@ def interventions_to_trigger(spark: SparkSession, base_dir: str, as_of: dt.datet
     return SC.new_interventions(before, now, as_of)
 
 
+def merchant_risk_impact(spark: SparkSession, base_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Customers whose risk score the pending changes of the merchant risk lookup would move.
+
+    The lookup itself is only read.
+    """
+    t = Tables(spark, base_dir)
+    recent = reusable(TX.parse_transactions(t.txn_messages).filter(
+        F.unix_millis("txn_timestamp").between(to_millis(as_of) - WINDOW_MS, to_millis(as_of))).select(
+        "customer_id", "txn_id", "txn_timestamp", "amount", "merchant_category_code", "txn_type", "direction", "status"))
+
+    def scored(lookup: DataFrame) -> DataFrame:
+        return SC.risk_tier_as_of(TX.add_flags(TX.enrich_merchant_risk(recent, lookup)), t.customers, as_of)
+
+    return SC.moved_scores(scored(t.merchant_risk), scored(upsert_merchant_risk(t.merchant_risk, t.merchant_risk_updates)))
+
+
 def top_risk_customers(spark: SparkSession, base_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
                        k: int = 100) -> DataFrame:
     """The k customers with the highest probability at a date, ranked."""

@@ -15,6 +15,7 @@ from creditpulse.operators import app_sql as AS
 from creditpulse.operators import balances_sql as BS
 from creditpulse.operators import cdc_sql as CS
 from creditpulse.operators import nightly_sql as NS
+from creditpulse.operators import outcomes_sql as OS
 from creditpulse.operators import quality_sql as QS
 from creditpulse.operators import store_sql as SS
 from creditpulse.operators import transactions_sql as TS
@@ -40,6 +41,8 @@ REFERENCE_SQL: dict[str, str] = {
     "risk_tier_as_of": TS.risk_tier_sql(_AS_OF_MS, _DAY),
     "tier_counts_by_region": TS.tier_counts_sql(_AS_OF_MS, _DAY),
     "tier_transitions": TS.tier_transitions_sql(to_millis(_FROM), _FROM.day, _AS_OF_MS, _DAY),
+    "merchant_risk_impact": TS.merchant_risk_impact_sql(_AS_OF_MS, _DAY),
+    "intervention_effect": OS.intervention_effect_sql("2023-12-31", "2024-04-30"),
     "top_risk_customers": TS.top_risk_sql(_AS_OF_MS, _DAY),
     "daily_category_spend": TS.DAILY_CATEGORY_SPEND_SQL,
     "late_transactions": TS.LATE_TRANSACTIONS_SQL,
@@ -50,6 +53,7 @@ REFERENCE_SQL: dict[str, str] = {
     "materialize_incremental": SS.materialize_sql(_AS_OF_MS),
     "nightly_refresh": SS.nightly_refresh_sql(_AS_OF_MS),
     "daily_refresh_series": SS.daily_refresh_series_sql(_SERIES),
+    "feature_drift": OS.feature_drift_sql(),
     "feature_freshness": SS.freshness_sql(_AS_OF_MS),
     "lookup_online_features": SS.lookup_sql(_AS_OF_MS),
     "point_in_time_features": SS.point_in_time_sql(_PROBES),
@@ -57,6 +61,7 @@ REFERENCE_SQL: dict[str, str] = {
     "customer_accounts": BS.CUSTOMER_ACCOUNTS_SQL,
     "running_balance": BS.RUNNING_BALANCE_SQL,
     "account_balance_as_of": BS.account_balance_sql(_AS_OF_MS),
+    "reconcile_balances": BS.RECONCILE_BALANCES_SQL,
     "savings_balance_pct_change": BS.savings_change_sql(_AS_OF_MS),
     "decode_cdc": CS.DECODE_CDC_SQL,
     "cdc_current_state": CS.CDC_CURRENT_STATE_SQL,

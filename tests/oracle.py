@@ -12,7 +12,7 @@ import pandas as pd
 
 PROJECT_TABLES = ("txn_messages", "customers", "accounts", "account_updates", "feature_history",
                   "merchant_risk", "merchant_risk_updates", "app_customers", "email_changes",
-                  "cdc_messages", "outbox", "documents")
+                  "cdc_messages", "outbox", "documents", "interventions", "credit_outcomes")
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:

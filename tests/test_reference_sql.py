@@ -2,7 +2,7 @@
 
 import pytest
 
-from creditpulse.plans import accounts, changes, checks, features, transactions
+from creditpulse.plans import accounts, changes, checks, features, outcomes, transactions
 from creditpulse.sql_checks import REFERENCE_SQL
 from oracle import assert_same, duck
 
@@ -21,6 +21,8 @@ QUERIES = {
     "risk_tier_as_of": transactions.risk_tier_as_of,
     "tier_counts_by_region": transactions.tier_counts_by_region,
     "tier_transitions": transactions.tier_transitions,
+    "merchant_risk_impact": transactions.merchant_risk_impact,
+    "intervention_effect": outcomes.intervention_effect,
     "top_risk_customers": transactions.top_risk_customers,
     "daily_category_spend": transactions.daily_category_spend,
     "late_transactions": accounts.late_transactions,
@@ -31,6 +33,7 @@ QUERIES = {
     "materialize_incremental": features.materialize_incremental,
     "nightly_refresh": features.nightly_refresh,
     "daily_refresh_series": features.daily_refresh_series,
+    "feature_drift": features.feature_drift,
     "feature_freshness": features.feature_freshness,
     "lookup_online_features": features.lookup_online_features,
     "point_in_time_features": features.point_in_time_features,
@@ -38,6 +41,7 @@ QUERIES = {
     "customer_accounts": accounts.customer_accounts,
     "running_balance": accounts.running_balance,
     "account_balance_as_of": accounts.account_balance_as_of,
+    "reconcile_balances": accounts.reconcile_balances,
     "savings_balance_pct_change": accounts.savings_balance_pct_change,
     "decode_cdc": changes.decode_cdc,
     "cdc_current_state": changes.cdc_current_state,
