@@ -14,11 +14,11 @@ from creditpulse.streaming.common import table_stream, work_dir
 from creditpulse.sources.tables import Tables
 
 
-def _features(spark: SparkSession, base_dir: str) -> str:
+def _features(spark: SparkSession, base_dir: str, alerts: bool = False) -> str:
     out = work_dir(spark, "features")
     t = Tables(spark, base_dir)
     SJ.feature_engineering(table_stream(spark, base_dir, "txn_messages"), t.merchant_risk, t.customers, out,
-                           SJ.FeatureStreamSpec(watermark_delay=SJ.REPLAY_WATERMARK_DELAY))
+                           SJ.FeatureStreamSpec(watermark_delay=SJ.REPLAY_WATERMARK_DELAY, alerts=alerts))
     return out
 
 
@@ -50,6 +50,11 @@ def stream_score_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     return SJ.read_scores(spark, _features(spark, base_dir))
 
 
+def stream_tier_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """An alert for every change of a customer's risk tier, as transactions arrive or leave the window."""
+    return SJ.read_alerts(spark, _features(spark, base_dir, alerts=True))
+
+
 def stream_feature_engineering(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main job end to end; its result is the online store of settled vectors."""
     return SJ.read_store(spark, _features(spark, base_dir))

@@ -110,16 +110,17 @@ class BatchSink:
                 return upto
         return -1
 
-    def read(self, schema=None, before_snapshot: int | None = None) -> DataFrame:
+    def read(self, schema=None, before_snapshot: int | None = None, before: int | None = None) -> DataFrame:
         """The newest compacted snapshot plus every committed batch after it, with ``batch`` as a column.
 
         A batch folder becomes visible when its write commits; a replayed
         batch replaces its folder, so no row is read twice.  Snapshots from
-        ``before_snapshot`` on are left out.
+        ``before_snapshot`` on are left out.  ``before`` leaves out that batch
+        and later ones: what a replayed batch first saw.
         """
-        upto = self.newest_snapshot(before_snapshot)
+        upto = self.newest_snapshot(before_snapshot if before is None else before)
         done = upto >= 0
-        newer = self.batches(upto)
+        newer = [n for n in self.batches(upto) if before is None or int(n.split("=")[1]) < before]
         parts = []
         if done:
             reader = self.spark.read if schema is None else self.spark.read.schema(schema)

@@ -27,6 +27,7 @@ from creditpulse.operators import rolling as R
 from creditpulse.operators import transactions as TX
 from creditpulse.schemas import FEATURE_VECTOR_COLUMNS, MONEY, TRANSACTION_COLUMNS
 from creditpulse.sources import fs
+from creditpulse.streaming.alerts import publish_alerts, standing_alerts
 from creditpulse.streaming.common import BatchSink, keep_newest, newest_per_key, run_available
 
 
@@ -99,6 +100,8 @@ class FeatureStreamSpec:
 
     watermark_delay: dt.timedelta = dt.timedelta(seconds=60)
     window_ms: int = WINDOW_MS
+    # Also publish an alert whenever a customer's risk tier changes.
+    alerts: bool = False
 
 
 # Delay for replaying the stored topic, whose records arrive at most about three days late.
@@ -134,6 +137,7 @@ def feature_engineering(messages: DataFrame, merchant_risk: DataFrame, customers
     - ``vectors``: of the touched customers' transactions since the watermark, and as
       transactions leave the window, once the watermark reaches that time
     - ``store`` and ``scores``: the newest vector the watermark has passed, per customer
+    - ``alerts``, if the spec asks for them: changes of risk tier, see ``streaming.alerts``
 
     A transaction exactly at the watermark is accepted, so vectors of that
     time are sent again; readers keep the latest.  ``progress`` holds the
@@ -142,7 +146,7 @@ def feature_engineering(messages: DataFrame, merchant_risk: DataFrame, customers
     spark = messages.sparkSession
     lookup = load_lookup(merchant_risk)
     sinks = {k: BatchSink(spark, f"{out_dir}/{k}")
-             for k in ("transactions", "vectors", "store", "scores", "progress")}
+             for k in ("transactions", "vectors", "store", "scores", "progress", "alerts", "tiers")}
     salary_days = customers.select("customer_id", "expected_salary_day")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
@@ -183,6 +187,11 @@ def feature_engineering(messages: DataFrame, merchant_risk: DataFrame, customers
         sinks["scores"].write(score_vectors(sinks["store"].read_batches([batch_id]), salary_days), batch_id)
         for kind in ("store", "scores"):
             sinks[kind].fold(batch_id, keep_newest(["customer_id"], ["timestamp_ms"]))
+        if spec.alerts:
+            at_once = F.max_by(F.struct(*FEATURE_VECTOR_COLUMNS), "expiry").alias("v")
+            in_time = sinks["vectors"].read_batches([batch_id]).groupBy("customer_id", "timestamp_ms").agg(at_once)
+            publish_alerts(score_vectors(in_time.select("customer_id", "timestamp_ms", "v.*"), salary_days),
+                           sinks["alerts"], sinks["tiers"], batch_id, now)
         in_window = [(k, t) for k, t in progress.items() if t >= now - spec.window_ms]
         sinks["progress"].write(spark.createDataFrame(in_window, "batch_id long, newest_ms long").coalesce(1), batch_id)
 
@@ -254,6 +263,11 @@ def read_scores(spark: SparkSession, out_dir: str) -> DataFrame:
     return best.select("customer_id", "scored_at", "risk_probability", "credit_score", "risk_tier")
 
 
+def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Changes of risk tier, without the alerts that late transactions disproved."""
+    return standing_alerts(BatchSink(spark, f"{out_dir}/alerts"))
+
+
 def read_late(spark: SparkSession, out_dir: str) -> DataFrame:
     """Transactions the job set aside as behind the watermark, for the batch backfill.
 

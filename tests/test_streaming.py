@@ -122,6 +122,36 @@ def test_each_micro_batch_publishes_new_and_corrected_balances(spark, tmp_path):
     assert {r.account_id: r.balance for r in SJ.read_account_state(spark, out, accounts).collect()} == {"a": 115, "b": 7}
 
 
+def test_tier_alerts_follow_the_vectors_across_restart_and_are_withdrawn_when_wrong(spark, data_root, tmp_path, monkeypatch):
+    monkeypatch.setattr(common, "SNAPSHOT_EVERY", 2)
+    base = os.path.join(data_root, "sf0.001")
+    src, out = str(tmp_path / "topic"), str(tmp_path / "out")
+    t = Tables(spark, base)
+    spec = SJ.FeatureStreamSpec(watermark_delay=SJ.REPLAY_WATERMARK_DELAY, alerts=True)
+    for first, last in ((0, 3), (3, 5)):
+        _replay(base, "txn_messages", src, 5, MSG_ORDER, first, last)
+        SJ.feature_engineering(folder_stream(spark, src, "txn_messages", 1), t.merchant_risk, t.customers, out, spec)
+
+    days = {r.customer_id: r.expected_salary_day for r in t.customers.collect()}
+    vectors = {(r.customer_id, r.timestamp_ms): r for rows in (SJ.read_event_vectors(spark, out), SJ.read_expiry_vectors(spark, out))
+               for r in rows.collect()}
+    tiers, expected = {}, []
+    for (customer, ms), v in sorted(vectors.items(), key=lambda item: item[0]):
+        at = dt.datetime.fromtimestamp(ms / 1000, dt.timezone.utc)
+        p = (0.10 + float(v.weighted_lending_risk_7d) * 0.15 + v.atm_withdrawals_count_7d * 0.02
+             + v.failed_autodebits_count_7d * 0.20 + max(at.day - (days.get(customer) or 31), 0) * 0.05)
+        p = min(max(p, 0.0), 1.0)
+        tier = "critical" if p >= 0.70 else "watch" if p >= 0.50 else "stable"
+        if tier != tiers.get(customer, "stable"):
+            expected.append((customer, ms, tiers.get(customer, "stable"), tier, round(p, 9)))
+        tiers[customer] = tier
+    got = SJ.read_alerts(spark, out).withColumn("changed_at", F.unix_millis("changed_at")).collect()
+    assert sorted((*r[:4], round(r.risk_probability, 9)) for r in got) == sorted(expected)
+    log = BatchSink(spark, f"{out}/alerts").read()
+    assert log.filter("withdrawn").count() > 0
+    assert log.count() == log.distinct().count()
+
+
 def test_an_event_at_the_watermark_sends_settled_vectors_again(spark, sf001, tmp_path):
     src, out = str(tmp_path / "topic"), str(tmp_path / "out")
     t = Tables(spark, sf001)
