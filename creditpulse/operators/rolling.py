@@ -95,6 +95,17 @@ def rolling_features(flagged: DataFrame, spec: RollingSpec = ROLLING) -> DataFra
     return out.select("customer_id", F.col("_tag").alias("txn_id"), "timestamp_ms", *FEATURE_VECTOR_COLUMNS)
 
 
+def late_corrections(flagged: DataFrame, late: DataFrame, spec: RollingSpec = ROLLING) -> DataFrame:
+    """The event vectors that are missing or wrong if the transactions with the ids ``late`` were left out.
+
+    Only customers with late transactions are computed.
+    """
+    customers = flagged.join(late, "txn_id", "left_semi").select("customer_id").distinct()
+    rows = reusable(flagged.join(customers, "customer_id", "left_semi"))
+    right = rolling_features(rows, spec)
+    return right.join(rolling_features(rows.join(late, "txn_id", "left_anti"), spec), right.columns, "left_anti")
+
+
 def expiry_features(flagged: DataFrame, spec: RollingSpec = ROLLING) -> DataFrame:
     """One vector per customer and distinct event time t, at T = t + W over (T - W, T]."""
     m = reusable(event_measures(flagged))

@@ -21,12 +21,14 @@ from creditpulse.operators import lookup as L
 from creditpulse.operators import nightly as N
 from creditpulse.operators import store as ST
 from creditpulse.operators import transactions as TX
+from creditpulse.operators.common import reusable
+from creditpulse.operators.rolling import late_corrections
 from creditpulse.plans import features as PF
 from creditpulse.plans import transactions as PT
 from creditpulse.schemas import RISK_SCORES, TABLES
 from creditpulse.sources import fs
 from creditpulse.sources.tables import Tables
-from creditpulse.streaming.common import work_dir
+from creditpulse.streaming.common import BatchSink, work_dir
 
 
 def _stamp(t: dt.datetime) -> str:
@@ -153,6 +155,24 @@ def trigger_interventions_job(spark: SparkSession, base_dir: str, warehouse: str
     return spark.read.parquet(path).drop("run")
 
 
+def late_repair_job(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Repair what a live run left after its watermark dropped late transactions; returns the online store.
+
+    The vectors of the dropped transactions, and those of later ones whose
+    window holds a dropped one, are written to ``<out_dir>/vectors``.  Vectors
+    that an earlier repair wrote are not written again.
+    """
+    f, late = PT.with_late_transactions(spark, base_dir)
+    repairs = BatchSink(spark, f"{out_dir}/vectors")
+    done, corrections = len(repairs.batches()), late_corrections(f, late)
+    if done:
+        corrections = corrections.join(repairs.newest(["txn_id"], []), corrections.columns, "left_anti")
+    corrections = reusable(corrections)
+    if not done or not corrections.isEmpty():
+        repairs.write(corrections, done)
+    return PT.repaired_store(f, late)
+
+
 def email_change_job(spark: SparkSession, base_dir: str, out_dir: str, run_id: str = "current") -> DataFrame:
     """Write the updated customer table and its outbox events in one commit.
 
@@ -227,3 +247,8 @@ def read_flagged(spark: SparkSession, warehouse: str, first_day: dt.date | None
 def email_changes_applied(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the email change job into a fresh shared folder; returns the updated customer table."""
     return email_change_job(spark, base_dir, work_dir(spark, "email-changes"))
+
+
+def late_transactions_repaired(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the late repair into a fresh shared folder; returns the repaired online store."""
+    return late_repair_job(spark, base_dir, work_dir(spark, "late-repair"))

@@ -175,20 +175,25 @@ def daily_category_spend(spark: SparkSession, base_dir: str) -> DataFrame:
                  F.count_distinct("customer_id").alias("customers")))
 
 
-def repaired_store(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The online store after the transactions that a 60-second watermark dropped are brought back.
+def with_late_transactions(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """All flagged transactions, and the ids of those that a 60-second watermark dropped from the live run."""
+    t = Tables(spark, base_dir)
+    kept = TX.accepted_transactions(t.txn_messages, with_position=True)
+    f = TX.add_flags(TX.enrich_merchant_risk(kept, t.merchant_risk))
+    f = reusable(f.select(*FLAG_INPUTS, "txn_timestamp", *TX.MESSAGE_ORDER))
+    return f, reusable(TX.late_transactions(f).select("txn_id"))
+
+
+def repaired_store(f: DataFrame, late: DataFrame) -> DataFrame:
+    """The online store after the late transactions among ``f`` are brought back.
 
     ``repaired`` marks customers whose vector the live run had missing or wrong.
     The store is computed from all accepted transactions, so a second repair
     changes nothing and no vector gives way to an older one.
     """
-    t = Tables(spark, base_dir)
-    kept = TX.accepted_transactions(t.txn_messages, with_position=True)
-    f = TX.add_flags(TX.enrich_merchant_risk(kept, t.merchant_risk))
-    f = reusable(f.select(*FLAG_INPUTS, "txn_timestamp", *TX.MESSAGE_ORDER))
     last = f.agg(F.max("timestamp_ms")).first()[0] or 0
     as_of = dt.datetime(1970, 1, 1, tzinfo=UTC) + dt.timedelta(milliseconds=last)
-    live = R.latest_features_at(f.join(TX.late_transactions(f).select("txn_id"), "txn_id", "left_anti"), as_of)
+    live = R.latest_features_at(f.join(late, "txn_id", "left_anti"), as_of)
     store = R.latest_features_at(f, as_of)
     values = [c for c in store.columns if c != "customer_id"]
     before = live.select("customer_id", F.struct(*values).alias("_before"))

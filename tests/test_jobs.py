@@ -149,7 +149,7 @@ def test_ingested_table_serves_the_same_features_with_pruning(spark, sf001, tmp_
     assert J.read_flagged(spark, wh).count() == PT.parse_transactions(spark, sf001).count()
 
 
-def test_late_repair_equals_a_run_that_dropped_nothing(spark, data_root):
+def test_late_repair_equals_a_run_that_dropped_nothing(spark, data_root, tmp_path):
     base = os.path.join(data_root, "sf0.001")
     f = PT.flagged(spark, base).cache()
     as_of = dt.datetime.fromtimestamp(f.agg(F.max("timestamp_ms")).first()[0] / 1000, dt.timezone.utc)
@@ -160,7 +160,14 @@ def test_late_repair_equals_a_run_that_dropped_nothing(spark, data_root):
 
     late = PA.late_transactions(spark, base).select("txn_id")
     live, full = store(f.join(late, "txn_id", "left_anti")), store(f)
-    rows = PT.repaired_store(spark, base).collect()
+    rows = J.late_repair_job(spark, base, str(tmp_path)).collect()
     assert {r.customer_id: tuple(r)[:-1] for r in rows} == full
     assert {r.customer_id for r in rows if r.repaired} == {c for c in full if live.get(c) != full[c]}
+
+    # The written vectors are those that the live run lacks or has wrong; a second repair writes none.
+    ran, whole = (set(spark_rows(R.rolling_features(x))) for x in (f.join(late, "txn_id", "left_anti"), f))
+    written = spark.read.parquet(str(tmp_path / "vectors" / "batch=000000000000"))
+    assert set(spark_rows(written)) == whole - ran and late.count() <= written.count()
+    J.late_repair_job(spark, base, str(tmp_path))
+    assert [p.name for p in (tmp_path / "vectors").iterdir()] == ["batch=000000000000"]
     f.unpersist()
