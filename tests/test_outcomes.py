@@ -57,3 +57,35 @@ def test_versions_end_where_the_next_change_begins(spark):
         (1, 7, "n1", 1000, 2000, False), (2, 7, "n2", 2000, 3000, False), (3, 7, "n3", 3000, None, True),
         (4, 8, "n4", 4000, 5000, False), (6, 9, "n6", None, None, True)]
     assert {r.id for r in C.cdc_current_state(log).collect()} == {r.id for r in rows if r.is_current}
+
+
+def test_drift_is_the_greatest_distance_between_two_weeks_distributions(spark):
+    from creditpulse.operators.drift import feature_drift
+    from creditpulse.schemas import TABLES
+    names = TABLES["feature_history"].fieldNames()
+
+    def rows(factor):
+        values = [(0, 1), (0, 2), (0, 3), (0, 4), (7, 3), (7, 4), (7, 4), (7, None), (42, 1)]
+        found = [{"customer_id": f"c{k}", "feature_timestamp": T0 + day * DAY, "salary_delay_days": v and v * factor,
+                  "utility_payment_avg_delay_days": 0} for k, (day, v) in enumerate(values)]
+        typed = spark.createDataFrame(found, "customer_id string, feature_timestamp timestamp, salary_delay_days int, "
+                                             "utility_payment_avg_delay_days int")
+        return spark.createDataFrame([], TABLES["feature_history"]).unionByName(typed, allowMissingColumns=True).select(*names)
+
+    for factor in (1, 10):
+        got = feature_drift(rows(factor)).filter("feature = 'salary_delay_days'").orderBy("week_start").collect()
+        assert [(r.week_start, r.vectors, r.null_share, r.drift) for r in got] == [
+            (T0.date(), 4, 0., None), ((T0 + 7 * DAY).date(), 4, .25, .5), ((T0 + 42 * DAY).date(), 1, 0., None)]
+        assert abs(got[1].mean_value - 11 * factor / 3) < 1e-9
+    assert feature_drift(rows(1).limit(0)).count() == 0
+
+
+def test_contacted_customers_are_held_against_those_left_alone(spark):
+    scored = spark.createDataFrame([(c, T0.date(), 700 if c != "z" else 300) for c in "abcdz"],
+                                   "customer_id string, score_date date, credit_score int")
+    contacts = spark.createDataFrame([("a", "call", T0 + DAY / 2), ("z", "call", T0), ("d", None, T0 + 31 * DAY - US), ("x", "call", T0)],
+                                     "customer_id string, intervention_type string, triggered_at timestamp")
+    bad = _outcomes(spark, [("a", T0 + DAY), ("b", T0 + 31 * DAY - US), ("c", T0 + DAY - US), ("c", T0 + 31 * DAY), ("d", T0 + DAY)])
+    got = O.intervention_effect(contacts, scored, bad).collect()
+    # z has no peer, x is no customer, d was contacted within the month and so is no peer of a.
+    assert [tuple(r) for r in got] == [("call", 2, 1, 1., .5)]
