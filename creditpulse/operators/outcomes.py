@@ -68,11 +68,13 @@ def intervention_effect(interventions: DataFrame, scored: DataFrame, outcomes: D
     (score_date) with an intervention.  The peers of a contacted customer have the same
     score that day and no intervention from ``days`` before it to ``days`` after.
     Peers are counted per day and score, never paired with the contacted ones.
+    The days around contacts and outcomes are many times their rows, so they are
+    joined by a sort in the tasks and never sent whole to each of them.
     """
     def near(rows: DataFrame, at: str, first: int, last: int, name: str) -> DataFrame:
         day = utc_date(at)
         dates = F.explode(F.sequence(F.date_add(day, first), F.date_add(day, last))).alias("score_date")
-        return rows.select("customer_id", dates).distinct().withColumn(name, F.lit(1))
+        return rows.select("customer_id", dates).distinct().withColumn(name, F.lit(1)).hint("merge")
 
     judged = reusable(scored.select("customer_id", "score_date", "credit_score")
                       .join(near(interventions, "triggered_at", -days, days, "contacted"), ["customer_id", "score_date"], "left")

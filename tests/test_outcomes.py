@@ -5,6 +5,8 @@ import json
 
 from creditpulse.operators import cdc as C
 from creditpulse.operators import outcomes as O
+from creditpulse.sources.tables import Tables
+from plan_text import formatted_plan
 
 T0 = dt.datetime(2024, 1, 8, tzinfo=dt.timezone.utc)
 DAY = dt.timedelta(days=1)
@@ -89,3 +91,11 @@ def test_contacted_customers_are_held_against_those_left_alone(spark):
     got = O.intervention_effect(contacts, scored, bad).collect()
     # z has no peer, x is no customer, d was contacted within the month and so is no peer of a.
     assert [tuple(r) for r in got] == [("call", 2, 1, 1., .5)]
+
+
+def test_days_around_contacts_and_outcomes_are_not_sent_whole_to_every_task(spark, sf001, monkeypatch):
+    t, judged = Tables(spark, sf001), []
+    scored = t.customers.selectExpr("customer_id", "DATE'2024-02-01' AS score_date", "500 AS credit_score")
+    monkeypatch.setattr(O, "reusable", lambda df: judged.append(df) or df)
+    O.intervention_effect(t.interventions, scored, t.credit_outcomes)
+    assert "SortMergeJoin" in formatted_plan(judged[0]) and "Broadcast" not in formatted_plan(judged[0])
