@@ -296,3 +296,12 @@ def test_feature_stream_ignores_arrival_order_within_the_watermark(spark, data_r
     SJ.feature_engineering(folder_stream(spark, src, "txn_messages", 1), t.merchant_risk, t.customers, out, spec)
     assert SJ.late_row_count(spark, out) == 0
     assert spark_rows(SJ.read_event_vectors(spark, out)) == spark_rows(PT.rolling_features(spark, base))
+
+
+def test_enriched_stream_keeps_the_raw_text_of_rejected_records_only(spark, data_root, tmp_path, monkeypatch):
+    kept, reusable = [], SJ.reusable
+    monkeypatch.setattr(SJ, "reusable", lambda df: kept.append(reusable(df)) or kept[-1])
+    base = os.path.join(data_root, "sf0.001")
+    SJ.enriched_transactions(common.table_stream(spark, base, "txn_messages"), Tables(spark, base).merchant_risk, str(tmp_path))
+    assert kept[0].filter("reason IS NULL").count() > 0 and kept[0].filter("reason IS NULL AND msg_value IS NOT NULL").count() == 0
+    assert SJ.read_rejected(spark, str(tmp_path)).filter("raw IS NOT NULL").count() > 0
