@@ -1,7 +1,7 @@
 """Seven trailing 7-day features per customer: per event, at expiry, at an instant, per day.
 
-Features of a window (all additive, so windows are differences of cumulative
-totals, see ``cumulative``):
+Features of a window (all additive, so a window's totals are a running sum of
+what enters it less what leaves it):
 
 - discretionary_spend_7d: amount over discretionary rows
 - atm_withdrawals_count_7d, lending_app_txn_count_7d, failed_autodebits_count_7d: flag counts
@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditpulse.config import DAY_MS, ROLLING, RollingSpec
@@ -57,20 +57,41 @@ def vector_columns(spend: Column, atm: Column, lending: Column, risk: Column, fa
     ]
 
 
-def _with_probes(m: DataFrame, probes: list[tuple[Column, int]], tag: Column) -> DataFrame:
-    """Each event row plus its probe rows, from one pass: (time, side) pairs give the probes.
+def _negated(c: str, m: DataFrame) -> Column:
+    return (-F.col(c)).cast(m.schema[c].dataType).alias(c)
 
-    side +1 marks a window's upper end and -1 its lower end; probes carry
-    zero measures.
+
+def _running_windows(m: DataFrame, spec: RollingSpec) -> DataFrame:
+    """Each transaction as it enters a customer's window and as it leaves it, with the window's totals at that time.
+
+    A window's totals are the running sum of what entered less what left, so
+    two rows per transaction give both kinds of vector.  At time x the rows
+    that enter come first and see [x - W, x]; then those of x - W leave and see
+    (x - W, x].  ``again`` marks further rows that leave at the same time.
+
+    Only customers with more than ``spec.busy_rows`` transactions are split by
+    time bucket; the totals of their earlier buckets are added back.
     """
-    zero = {c: F.lit(0).cast(m.schema[c].dataType) for c in MEASURES}
-    event = F.struct(F.col("timestamp_ms").alias("t"), F.lit(False).alias("p"), F.lit(0).alias("side"),
-                     *[F.col(c).alias(c) for c in MEASURES])
-    shapes = [event] + [F.struct(t.alias("t"), F.lit(True).alias("p"), F.lit(side).alias("side"),
-                                 *[zero[c].alias(c) for c in MEASURES]) for t, side in probes]
-    rows = m.select("customer_id", tag.alias("_tag"), F.explode(F.array(*shapes)).alias("_r"))
-    return rows.select("customer_id", F.col("_r.t").alias("timestamp_ms"), F.col("_r.p").alias("_probe"),
-                       "_tag", F.col("_r.side").alias("_side"), *[F.col(f"_r.{c}").alias(c) for c in MEASURES])
+    busy = m.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > F.lit(spec.busy_rows)).select(
+        "customer_id", F.lit(True).alias("_busy"))
+    t, w = F.col("timestamp_ms"), F.lit(spec.window_ms)
+    enters = F.struct((t * 2).alias("_at"), F.col("txn_id").alias("txn_id"), *[F.col(c).alias(c) for c in MEASURES])
+    leaves = F.struct(((t + w) * 2 + 1).alias("_at"), F.lit(None).cast("string").alias("txn_id"), *[_negated(c, m) for c in MEASURES])
+    rows = m.join(F.broadcast(busy), "customer_id", "left").select("customer_id", "_busy", F.explode(F.array(enters, leaves)).alias("_r")).select(
+        "customer_id", "_r.*",
+        F.when(F.col("_busy"), F.floor(F.shiftright("_r._at", 1) / F.lit(spec.bucket_ms)).cast("long")).alias("_bucket"))
+
+    in_order = Window.partitionBy("customer_id", "_bucket").orderBy("_at")
+    upto = in_order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    local = rows.select("customer_id", "_bucket", "_at", "txn_id", F.lag("_at").over(in_order).eqNullSafe(F.col("_at")).alias("again"),
+                        *[F.sum(c).over(upto).alias(c) for c in MEASURES])
+    totals = rows.filter(F.col("_bucket").isNotNull()).groupBy("customer_id", "_bucket").agg(*[F.sum(c).alias(c) for c in MEASURES])
+    before = Window.partitionBy("customer_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = totals.select("customer_id", "_bucket", *[F.sum(c).over(before).alias(f"_before{c}") for c in MEASURES])
+    zero = F.lit(0)
+    return local.join(earlier, ["customer_id", "_bucket"], "left").select(
+        "customer_id", "txn_id", F.shiftright("_at", 1).alias("timestamp_ms"), (F.col("_at") % 2 != 0).alias("expiry"), "again",
+        *vector_columns(*[F.coalesce(F.col(c), zero) + F.coalesce(F.col(f"_before{c}"), zero) for c in MEASURES]))
 
 
 def _window_difference(rows: DataFrame, spec: RollingSpec) -> DataFrame:
@@ -88,11 +109,8 @@ def _window_difference(rows: DataFrame, spec: RollingSpec) -> DataFrame:
 
 def rolling_features(flagged: DataFrame, spec: RollingSpec = ROLLING) -> DataFrame:
     """One vector per transaction over [t - W, t], both ends inclusive."""
-    m = reusable(event_measures(flagged))
-    t = F.col("timestamp_ms")
-    rows = _with_probes(m, [(t, 1), (t - F.lit(spec.window_ms + 1), -1)], F.col("txn_id"))
-    out = _window_difference(rows, spec)
-    return out.select("customer_id", F.col("_tag").alias("txn_id"), "timestamp_ms", *FEATURE_VECTOR_COLUMNS)
+    entered = _running_windows(reusable(event_measures(flagged)), spec).filter(~F.col("expiry"))
+    return entered.select("customer_id", "txn_id", "timestamp_ms", *FEATURE_VECTOR_COLUMNS)
 
 
 def late_corrections(flagged: DataFrame, late: DataFrame, spec: RollingSpec = ROLLING) -> DataFrame:
@@ -108,11 +126,8 @@ def late_corrections(flagged: DataFrame, late: DataFrame, spec: RollingSpec = RO
 
 def expiry_features(flagged: DataFrame, spec: RollingSpec = ROLLING) -> DataFrame:
     """One vector per customer and distinct event time t, at T = t + W over (T - W, T]."""
-    m = reusable(event_measures(flagged))
-    t = F.col("timestamp_ms")
-    rows = _with_probes(m, [(t + F.lit(spec.window_ms), 1), (t, -1)], t)
-    out = _window_difference(rows, spec)
-    return out.select("customer_id", "timestamp_ms", *FEATURE_VECTOR_COLUMNS)
+    left = _running_windows(reusable(event_measures(flagged)), spec).filter(F.col("expiry") & ~F.col("again"))
+    return left.select("customer_id", "timestamp_ms", *FEATURE_VECTOR_COLUMNS)
 
 
 def vectors_between(flagged: DataFrame, since_ms: int, until_ms: int, spec: RollingSpec = ROLLING) -> DataFrame:
@@ -121,18 +136,10 @@ def vectors_between(flagged: DataFrame, since_ms: int, until_ms: int, spec: Roll
     ``flagged`` must hold the transactions from since_ms - W on.  ``expiry``
     tells the two kinds apart; an expiry vector has no txn_id.
     """
-    m = event_measures(flagged)
-    t, w = F.col("timestamp_ms"), F.lit(spec.window_ms)
-
-    def tag(expiry: bool, txn_id: Column, at: Column) -> Column:
-        return F.struct(F.lit(expiry).alias("expiry"), txn_id.alias("txn_id"), at.alias("at"))
-
-    events = _with_probes(m, [(t, 1), (t - w - F.lit(1), -1)], tag(False, F.col("txn_id"), t)).filter(
-        ~F.col("_probe") | (F.col("_tag.at") >= F.lit(since_ms)))
-    expiries = _with_probes(m, [(t + w, 1), (t, -1)], tag(True, F.lit(None).cast("string"), t + w)).filter(
-        F.col("_probe") & F.col("_tag.at").between(since_ms, until_ms))
-    return _window_difference(events.unionByName(expiries), spec).select(
-        "customer_id", "_tag.expiry", "_tag.txn_id", "timestamp_ms", *FEATURE_VECTOR_COLUMNS)
+    at = F.col("timestamp_ms")
+    wanted = F.when(F.col("expiry"), ~F.col("again") & at.between(since_ms, until_ms)).otherwise(at >= F.lit(since_ms))
+    return _running_windows(event_measures(flagged), spec).filter(wanted).select(
+        "customer_id", "expiry", "txn_id", "timestamp_ms", *FEATURE_VECTOR_COLUMNS)
 
 
 def _window_aggregate(m: DataFrame) -> list[Column]:

@@ -90,3 +90,13 @@ def test_results_ignore_partitioning(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert base == again
+
+
+@SETTINGS
+@given(rows=st.lists(txn, min_size=1, max_size=25), bucket_h=st.sampled_from([1, 24, 24 * 30]), busy_rows=st.sampled_from([0, 4]))
+def test_busy_customers_split_by_time_equal_brute_force(spark, rows, bucket_h, busy_rows):
+    txns, flagged = _build(spark, rows)
+    spec = RollingSpec(bucket_ms=bucket_h * 3_600_000, busy_rows=busy_rows)
+    assert {r.txn_id: _vec(r) for r in R.rolling_features(flagged, spec).collect()} == brute.rolling(txns)
+    exp = [((r.customer_id, r.timestamp_ms), _vec(r)) for r in R.expiry_features(flagged, spec).collect()]
+    assert dict(exp) == brute.expiry(txns) and len(exp) == len(dict(exp))
