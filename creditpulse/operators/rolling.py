@@ -175,26 +175,32 @@ def daily_feature_panel(flagged: DataFrame, customers: DataFrame, first_day: dt.
                         spec: RollingSpec = ROLLING) -> DataFrame:
     """feature_snapshot at every midnight from first_day to last_day, for every customer.
 
-    Each transaction is added to the (at most eight) daily snapshots whose
-    window holds it, then summed per (customer, day) with map-side combining;
-    a generated customer x day grid supplies the zero rows.
+    A transaction is added on the first midnight whose window holds it and
+    taken off after the last one.  These changes are summed per customer and
+    day, and their running totals hold until the customer's next change; every
+    customer starts with an empty change on the first day.
     """
     first_ms = to_millis(dt.datetime.combine(first_day, dt.time(), dt.timezone.utc))
     last_ms = to_millis(dt.datetime.combine(last_day, dt.time(), dt.timezone.utc))
+    first, last = first_ms // DAY_MS, last_ms // DAY_MS
     m = event_measures(flagged)
-    lo_day = F.greatest(F.ceil(F.col("timestamp_ms") / F.lit(DAY_MS)).cast("long"), F.lit(first_ms // DAY_MS))
-    hi_day = F.least(F.floor((F.col("timestamp_ms") + F.lit(spec.window_ms)) / F.lit(DAY_MS)).cast("long"),
-                     F.lit(last_ms // DAY_MS))
-    spread = (m.filter(lo_day <= hi_day)
-              .select("customer_id", F.explode(F.sequence(lo_day, hi_day)).alias("_day"), *MEASURES))
-    totals = spread.groupBy("customer_id", "_day").agg(*_window_aggregate(spread))
-    grid = (customers.select("customer_id").distinct()
-            .select("customer_id", F.explode(F.sequence(F.lit(first_ms // DAY_MS), F.lit(last_ms // DAY_MS)))
-                    .alias("_day")))
-    joined = grid.join(totals, ["customer_id", "_day"], "left")
-    filled = [F.coalesce(F.col(c), F.lit(0)) for c in MEASURES]
-    return joined.select("customer_id", F.date_from_unix_date(F.col("_day").cast("int")).alias("snapshot_date"),
-                         *vector_columns(*filled))
+    enters = F.greatest(F.ceil(F.col("timestamp_ms") / F.lit(DAY_MS)).cast("long"), F.lit(first))
+    leaves = F.floor((F.col("timestamp_ms") + F.lit(spec.window_ms)) / F.lit(DAY_MS)).cast("long") + 1
+    both = F.array(F.struct(enters.alias("_day"), *[F.col(c).alias(c) for c in MEASURES]),
+                   F.struct(leaves.alias("_day"), *[_negated(c, m) for c in MEASURES]))
+    changes = m.filter(enters < leaves).select("customer_id", F.explode(both).alias("_c")).select(
+        "customer_id", "_c.*", F.lit(0).alias("_known")).filter(F.col("_day") <= F.lit(last))
+    starts = customers.select("customer_id").distinct().select(
+        "customer_id", F.lit(first).cast("long").alias("_day"), *[F.lit(0).cast(m.schema[c].dataType).alias(c) for c in MEASURES],
+        F.lit(1).alias("_known"))
+    daily = changes.unionByName(starts).groupBy("customer_id", "_day").agg(*[F.sum(c).alias(c) for c in (*MEASURES, "_known")])
+    in_order = Window.partitionBy("customer_id").orderBy("_day")
+    upto = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    held = daily.select("customer_id", "_day", F.lead("_day", 1, last + 1).over(in_order).alias("_next"),
+                        *[F.sum(c).over(upto).alias(c) for c in (*MEASURES, "_known")]).filter(F.col("_known") > 0)
+    vectors = held.select("customer_id", "_day", "_next", *vector_columns(*[F.coalesce(F.col(c), F.lit(0)) for c in MEASURES]))
+    return vectors.select("customer_id", F.explode(F.sequence("_day", F.col("_next") - 1)).alias("_day"), *FEATURE_VECTOR_COLUMNS).select(
+        "customer_id", F.date_from_unix_date(F.col("_day").cast("int")).alias("snapshot_date"), *FEATURE_VECTOR_COLUMNS)
 
 
 def latest_features_at(flagged: DataFrame, as_of: dt.datetime, spec: RollingSpec = ROLLING) -> DataFrame:

@@ -12,6 +12,7 @@ from creditpulse.config import RollingSpec
 from creditpulse.functions.timecols import to_millis
 from creditpulse.operators import rolling as R
 from creditpulse.operators import transactions as TX
+from plan_text import formatted_plan
 
 MCCS = ["5812", "6011", "6051", "6012", "7801", "4900", "5411", "9999", None]
 RISK = {"5812": (Decimal("0.10"), "low"), "6011": (Decimal("0.55"), "high"), "6051": (Decimal("0.90"), "critical"),
@@ -100,3 +101,14 @@ def test_busy_customers_split_by_time_equal_brute_force(spark, rows, bucket_h, b
     assert {r.txn_id: _vec(r) for r in R.rolling_features(flagged, spec).collect()} == brute.rolling(txns)
     exp = [((r.customer_id, r.timestamp_ms), _vec(r)) for r in R.expiry_features(flagged, spec).collect()]
     assert dict(exp) == brute.expiry(txns) and len(exp) == len(dict(exp))
+
+
+def test_daily_panel_adds_up_changes_instead_of_joining_a_grid(spark):
+    _, flagged = _build(spark, [{"customer_id": c, "ms": ms, "amount": Decimal(1), "direction": "debit", "status": "success",
+                                 "mcc": "5812", "txn_type": "UPI"} for c in "AX" for ms in (0, 1)])
+    rows = spark.createDataFrame(flagged.collect(), flagged.schema)
+    panel = R.daily_feature_panel(rows, spark.createDataFrame([("A",), ("B",), ("B",)], "customer_id string"),
+                                  T0.date() - dt.timedelta(1), T0.date() + dt.timedelta(9))
+    assert "Join" not in formatted_plan(panel)
+    got = {c: [r.total_txn_count_7d for r in panel.filter(panel.customer_id == c).orderBy("snapshot_date").collect()] for c in "ABX"}
+    assert got == {"A": [0, 1, 2, 2, 2, 2, 2, 2, 2, 0, 0], "B": [0] * 11, "X": []}
