@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditpulse.config import SERVICE, FeatureService
@@ -20,8 +20,8 @@ def feature_drift(history: DataFrame, baseline_weeks: int = 4, service: FeatureS
 
     Drift is the greatest distance between the cumulative distributions of
     the week's values and those of the ``baseline_weeks`` before it.  Rows are
-    counted per distinct value first; each count then serves its own week and,
-    as baseline, the weeks after it.
+    counted per distinct value first.  A value's counts of all weeks are then
+    brought together, and give its count in each week and in the weeks before.
     """
     values = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("decimal(38,10)").alias("value"),
                                 in_view(v).alias("counts")) for v in service.views for c in v.features])
@@ -36,12 +36,19 @@ def feature_drift(history: DataFrame, baseline_weeks: int = 4, service: FeatureS
 
     cuts = counts.groupBy("feature").agg(
         F.percentile_approx("value", [k / STRETCHES for k in range(1, STRETCHES)]).alias("cuts"))
-    ahead = F.explode(F.sequence(F.lit(0), F.lit(baseline_weeks))).alias("ahead")
-    used = counts.filter(F.col("value").isNotNull()).select("*", ahead).select(
-        F.struct("feature", F.date_add("week_start", F.col("ahead") * 7).alias("week_start")).alias("at"), "feature", "value",
-        F.when(F.col("ahead") == 0, F.col("n")).otherwise(0).alias("now"),
-        F.when(F.col("ahead") > 0, F.col("n")).otherwise(0).alias("before"))
-    per_value = used.groupBy("at", "feature", "value").agg(F.sum("now").alias("now"), F.sum("before").alias("before")).join(
+    reach = F.sequence(F.lit(0), F.lit(baseline_weeks))
+    served = F.array_distinct(F.flatten(F.transform("weeks", lambda w: F.transform(reach, lambda k: F.date_add(w.week_start, k * 7)))))
+
+    def rows_in(first: int, last: int) -> Column:
+        """The value's rows from ``first`` to ``last`` weeks before the week at hand."""
+        used = F.filter("weeks", lambda w: w.week_start.between(F.date_sub("week_start", last * 7), F.date_sub("week_start", first * 7)))
+        return F.aggregate(used, F.lit(0).cast("long"), lambda total, w: total + w.n)
+
+    per_value = counts.filter(F.col("value").isNotNull()).groupBy("feature", "value").agg(
+        F.collect_list(F.struct("week_start", "n")).alias("weeks")).select(
+        "*", F.explode(served).alias("week_start")).select(
+        F.struct("feature", "week_start").alias("at"), "feature", "value", rows_in(0, 0).alias("now"),
+        rows_in(1, baseline_weeks).alias("before")).join(
         cuts, "feature").withColumn("stretch", F.size(F.filter("cuts", lambda c: c < F.col("value")))).drop("cuts", "feature")
     running = running_sum(per_value, "at", "stretch", ["value"], ["now", "before"])
     sizes = per_value.groupBy("at").agg(F.sum("now").alias("all_now"), F.sum("before").alias("all_before")).filter(

@@ -99,3 +99,12 @@ def test_days_around_contacts_and_outcomes_are_not_sent_whole_to_every_task(spar
     monkeypatch.setattr(O, "reusable", lambda df: judged.append(df) or df)
     O.intervention_effect(t.interventions, scored, t.credit_outcomes)
     assert "SortMergeJoin" in formatted_plan(judged[0]) and "Broadcast" not in formatted_plan(judged[0])
+
+
+def test_drift_brings_the_counts_of_a_value_together_before_they_serve_several_weeks(spark, sf001, monkeypatch):
+    from creditpulse.operators import drift
+    counted, running_sum = [], drift.running_sum
+    monkeypatch.setattr(drift, "running_sum", lambda rows, *a: counted.append(rows) or running_sum(rows, *a))
+    drift.feature_drift(Tables(spark, sf001).feature_history)
+    assert "hashpartitioning(feature" in formatted_plan(counted[0]) and "hashpartitioning(at" not in formatted_plan(counted[0])
+    assert counted[0].count() == counted[0].select("at", "value").distinct().count()
