@@ -72,8 +72,8 @@ def _running_windows(m: DataFrame, spec: RollingSpec) -> DataFrame:
     Only customers with more than ``spec.busy_rows`` transactions are split by
     time bucket; the totals of their earlier buckets are added back.
     """
-    busy = m.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > F.lit(spec.busy_rows)).select(
-        "customer_id", F.lit(True).alias("_busy"))
+    busy = reusable(m.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > F.lit(spec.busy_rows)).select(
+        "customer_id", F.lit(True).alias("_busy")))
     t, w = F.col("timestamp_ms"), F.lit(spec.window_ms)
     enters = F.struct((t * 2).alias("_at"), F.col("txn_id").alias("txn_id"), *[F.col(c).alias(c) for c in MEASURES])
     leaves = F.struct(((t + w) * 2 + 1).alias("_at"), F.lit(None).cast("string").alias("txn_id"), *[_negated(c, m) for c in MEASURES])
