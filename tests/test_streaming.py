@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import os
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -122,6 +123,22 @@ def test_each_micro_batch_publishes_new_and_corrected_balances(spark, tmp_path):
     assert {r.account_id: r.balance for r in SJ.read_account_state(spark, out, accounts).collect()} == {"a": 115, "b": 7}
 
 
+def test_balance_stream_counts_a_topic_sent_twice_once_without_stream_state(spark, data_root, tmp_path, monkeypatch):
+    monkeypatch.setattr(common, "SNAPSHOT_EVERY", 2)
+    base = os.path.join(data_root, "sf0.001")
+    accounts = Tables(spark, base).accounts
+    src, out = str(tmp_path / "topic"), str(tmp_path / "out")
+    _replay(base, "txn_messages", src, 1, MSG_ORDER, 0, 1)
+    SJ.account_balances(folder_stream(spark, src, "txn_messages"), accounts, out)
+    once = spark_rows(SJ.read_account_state(spark, out, accounts))
+    for copy in ("again", "later"):
+        shutil.copy(f"{src}/part-00000.parquet", f"{src}/{copy}.parquet")
+        SJ.account_balances(folder_stream(spark, src, "txn_messages"), accounts, out)
+    assert spark_rows(SJ.read_account_state(spark, out, accounts)) == once
+    assert BatchSink(spark, f"{out}/messages").read().filter("batch > 0").count() == 0
+    assert not os.path.exists(f"{out}/checkpoint/state")
+
+
 def test_tier_alerts_follow_the_vectors_across_restart_and_are_withdrawn_when_wrong(spark, data_root, tmp_path, monkeypatch):
     monkeypatch.setattr(common, "SNAPSHOT_EVERY", 2)
     base = os.path.join(data_root, "sf0.001")
