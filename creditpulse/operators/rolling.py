@@ -26,8 +26,8 @@ from creditpulse.schemas import FEATURE_VECTOR_COLUMNS, MONEY
 MEASURES = ["_spend", "_atm", "_lending", "_risk", "_failed", "_total", "_amount"]
 
 
-def event_measures(flagged: DataFrame) -> DataFrame:
-    """Per transaction: customer, epoch ms and the additive contributions to each feature."""
+def event_measures(flagged: DataFrame, *keep: str) -> DataFrame:
+    """Per transaction: customer, epoch ms and the additive contributions to each feature; ``keep`` names further columns."""
     zero = F.lit(0).cast(MONEY)
     return flagged.select(
         "customer_id", "timestamp_ms", "txn_id",
@@ -37,7 +37,7 @@ def event_measures(flagged: DataFrame) -> DataFrame:
         F.when(F.col("lending"), F.col("merchant_risk_score").cast(MONEY)).otherwise(zero).alias("_risk"),
         F.col("failed_autodebit").cast("long").alias("_failed"),
         F.lit(1).cast("long").alias("_total"),
-        F.col("amount").alias("_amount"),
+        F.col("amount").alias("_amount"), *keep,
     )
 
 
@@ -61,7 +61,7 @@ def _negated(c: str, m: DataFrame) -> Column:
     return (-F.col(c)).cast(m.schema[c].dataType).alias(c)
 
 
-def _running_windows(m: DataFrame, spec: RollingSpec) -> DataFrame:
+def _running_windows(m: DataFrame, spec: RollingSpec, also: tuple[str, ...] = ()) -> DataFrame:
     """Each transaction as it enters a customer's window and as it leaves it, with the window's totals at that time.
 
     A window's totals are the running sum of what entered less what left, so
@@ -70,13 +70,15 @@ def _running_windows(m: DataFrame, spec: RollingSpec) -> DataFrame:
     (x - W, x].  ``again`` marks further rows that leave at the same time.
 
     Only customers with more than ``spec.busy_rows`` transactions are split by
-    time bucket; the totals of their earlier buckets are added back.
+    time bucket; the totals of their earlier buckets are added back.  ``also``
+    names further columns whose window totals are wanted as they are.
     """
+    summed = [*MEASURES, *also]
     busy = reusable(m.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > F.lit(spec.busy_rows)).select(
         "customer_id", F.lit(True).alias("_busy")))
     t, w = F.col("timestamp_ms"), F.lit(spec.window_ms)
-    enters = F.struct((t * 2).alias("_at"), F.col("txn_id").alias("txn_id"), *[F.col(c).alias(c) for c in MEASURES])
-    leaves = F.struct(((t + w) * 2 + 1).alias("_at"), F.lit(None).cast("string").alias("txn_id"), *[_negated(c, m) for c in MEASURES])
+    enters = F.struct((t * 2).alias("_at"), F.col("txn_id").alias("txn_id"), *[F.col(c).alias(c) for c in summed])
+    leaves = F.struct(((t + w) * 2 + 1).alias("_at"), F.lit(None).cast("string").alias("txn_id"), *[_negated(c, m) for c in summed])
     rows = m.join(F.broadcast(busy), "customer_id", "left").select("customer_id", "_busy", F.explode(F.array(enters, leaves)).alias("_r")).select(
         "customer_id", "_r.*",
         F.when(F.col("_busy"), F.floor(F.shiftright("_r._at", 1) / F.lit(spec.bucket_ms)).cast("long")).alias("_bucket"))
@@ -84,14 +86,14 @@ def _running_windows(m: DataFrame, spec: RollingSpec) -> DataFrame:
     in_order = Window.partitionBy("customer_id", "_bucket").orderBy("_at")
     upto = in_order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     local = rows.select("customer_id", "_bucket", "_at", "txn_id", F.lag("_at").over(in_order).eqNullSafe(F.col("_at")).alias("again"),
-                        *[F.sum(c).over(upto).alias(c) for c in MEASURES])
-    totals = rows.filter(F.col("_bucket").isNotNull()).groupBy("customer_id", "_bucket").agg(*[F.sum(c).alias(c) for c in MEASURES])
+                        *[F.sum(c).over(upto).alias(c) for c in summed])
+    totals = rows.filter(F.col("_bucket").isNotNull()).groupBy("customer_id", "_bucket").agg(*[F.sum(c).alias(c) for c in summed])
     before = Window.partitionBy("customer_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = totals.select("customer_id", "_bucket", *[F.sum(c).over(before).alias(f"_before{c}") for c in MEASURES])
-    zero = F.lit(0)
+    earlier = totals.select("customer_id", "_bucket", *[F.sum(c).over(before).alias(f"_before{c}") for c in summed])
+    total = {c: F.coalesce(F.col(c), F.lit(0)) + F.coalesce(F.col(f"_before{c}"), F.lit(0)) for c in summed}
     return local.join(earlier, ["customer_id", "_bucket"], "left").select(
         "customer_id", "txn_id", F.shiftright("_at", 1).alias("timestamp_ms"), (F.col("_at") % 2 != 0).alias("expiry"), "again",
-        *vector_columns(*[F.coalesce(F.col(c), zero) + F.coalesce(F.col(f"_before{c}"), zero) for c in MEASURES]))
+        *vector_columns(*[total[c] for c in MEASURES]), *[total[c].alias(c) for c in also])
 
 
 def _window_difference(rows: DataFrame, spec: RollingSpec) -> DataFrame:
@@ -116,12 +118,16 @@ def rolling_features(flagged: DataFrame, spec: RollingSpec = ROLLING) -> DataFra
 def late_corrections(flagged: DataFrame, late: DataFrame, spec: RollingSpec = ROLLING) -> DataFrame:
     """The event vectors that are missing or wrong if the transactions with the ids ``late`` were left out.
 
+    These are the vectors whose window holds a late transaction: every
+    transaction counts in total_txn_count_7d, so leaving one out always shows.
     Only customers with late transactions are computed.
     """
-    customers = flagged.join(late, "txn_id", "left_semi").select("customer_id").distinct()
-    rows = reusable(flagged.join(customers, "customer_id", "left_semi"))
-    right = rolling_features(rows, spec)
-    return right.join(rolling_features(rows.join(late, "txn_id", "left_anti"), spec), right.columns, "left_anti")
+    marked = flagged.join(late.select("txn_id").distinct().withColumn("_late", F.lit(1).cast("long")), "txn_id", "left")
+    customers = marked.filter("_late = 1").select("customer_id").distinct()
+    rows = marked.join(customers, "customer_id", "left_semi")
+    m = reusable(event_measures(rows, "_late").fillna(0, ["_late"]))
+    held = _running_windows(m, spec, ("_late",)).filter(~F.col("expiry") & (F.col("_late") > 0))
+    return held.select("customer_id", "txn_id", "timestamp_ms", *FEATURE_VECTOR_COLUMNS)
 
 
 def expiry_features(flagged: DataFrame, spec: RollingSpec = ROLLING) -> DataFrame:
@@ -215,7 +221,7 @@ def latest_features_at(flagged: DataFrame, as_of: dt.datetime, spec: RollingSpec
     """
     as_of_ms = to_millis(as_of)
     w = spec.window_ms
-    m = reusable(event_measures(flagged).filter(F.col("timestamp_ms") <= F.lit(as_of_ms)))
+    m = reusable(event_measures(flagged).drop("txn_id").filter(F.col("timestamp_ms") <= F.lit(as_of_ms)))
     last = m.groupBy("customer_id").agg(
         F.max("timestamp_ms").alias("_last"),
         F.max(F.when(F.col("timestamp_ms") <= F.lit(as_of_ms - w), F.col("timestamp_ms"))).alias("_old"))

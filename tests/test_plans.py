@@ -2,6 +2,7 @@
 
 import pytest
 
+from creditpulse.operators import rolling as R
 from creditpulse.plans import accounts, changes, checks, features, transactions
 from plan_text import formatted_plan
 
@@ -64,3 +65,14 @@ def test_rolling_window_is_split_by_customer_and_time_bucket(spark, sf001):
     # The only exchange on the customer alone carries the per-bucket totals (one row per bucket).
     alone = [k for k in keys if re.fullmatch(r"customer_id#\d+, \d+", k)]
     assert len(alone) <= 1
+
+
+def test_late_corrections_compute_the_windows_once(spark, sf001):
+    import re
+    f = transactions.flagged(spark, sf001)
+    late = f.select("txn_id").limit(5)
+
+    def windows(df):
+        return len(re.findall(r"\bWindow \(\d+\)", plan(df)))
+
+    assert windows(R.late_corrections(f, late)) == windows(R.rolling_features(f)) > 0
