@@ -76,3 +76,10 @@ def test_late_corrections_compute_the_windows_once(spark, sf001):
         return len(re.findall(r"\bWindow \(\d+\)", plan(df)))
 
     assert windows(R.late_corrections(f, late)) == windows(R.rolling_features(f)) > 0
+
+
+def test_records_are_shuffled_before_they_are_sorted(spark, sf001):
+    tree = plan(transactions.parse_transactions(spark, sf001)).split("\n\n")[0].splitlines()
+    shuffles = [i for i, line in enumerate(tree) if "Exchange" in line]
+    assert len(shuffles) == 1
+    assert not any("Sort" in line for line in tree[shuffles[0]:])
